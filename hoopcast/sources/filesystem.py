@@ -1,0 +1,99 @@
+"""Path operations on the file systems that the session is configured for."""
+
+from collections.abc import Sequence
+from contextlib import closing
+
+from pyspark.errors import UnsupportedOperationException
+from pyspark.sql import SparkSession
+
+COPY_BUFFER_BYTES = 1 << 20
+
+
+class SharedPath:
+    """A path that every executor can reach, handled by Hadoop's file system client."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(location)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, f"{self}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "SharedPath":
+        return SharedPath(self._spark, self._fs.makeQualified(self._path).getParent().toString())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def file_size(self) -> int:
+        """The length of a file in bytes; 0 for a folder."""
+        status = self._fs.getFileStatus(self._path)
+        return 0 if status.isDirectory() else status.getLen()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def folders_holding(self, pattern: str, file_name: str) -> list[str]:
+        """The names of the subfolders that match a glob `pattern` and hold `file_name`."""
+        found = self._fs.globStatus(self._hadoop.fs.Path(self._path, f"{pattern}/{file_name}"))
+        return [status.getPath().getParent().getName() for status in found or ()]
+
+    def write_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path)) as sink:
+            sink.write(text.encode())
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename to a path that does not exist yet."""
+        target.parent.make_folder()
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
+    def replace_file(self, target: "SharedPath") -> None:
+        """Rename this file over `target`, so that readers never see a half-written file."""
+        rename = getattr(self._hadoop.fs, "Options$Rename")
+        context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path, target._path, self._array(rename, [rename.OVERWRITE]))
+
+    def extend_with(self, parts: Sequence["SharedPath"]) -> "SharedPath":
+        """One file holding this file's bytes and then those of `parts`, which it may use up.
+
+        File systems that can relink blocks do so without moving any data. On the others the bytes
+        are streamed through a small buffer.
+        """
+        if not parts:
+            return self
+        try:
+            self._fs.concat(self._path, self._array(self._hadoop.fs.Path, [p._path for p in parts]))
+            return self
+        except UnsupportedOperationException:
+            joined = self.parent / f"{self.name}.joined"
+            with closing(self._fs.create(joined._path)) as sink:
+                for part in (self, *parts):
+                    with closing(self._fs.open(part._path)) as source:
+                        self._hadoop.io.IOUtils.copyBytes(source, sink, COPY_BUFFER_BYTES)
+            return joined
+
+    def _array(self, kind, items: Sequence):
+        array = self._spark.sparkContext._gateway.new_array(kind, len(items))
+        for index, item in enumerate(items):
+            array[index] = item
+        return array

@@ -1,0 +1,82 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hoopcast.sources.filesystem import SharedPath
+
+SHARED_FOLDER = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="hoopcast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of an unused folder inside the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/hoopcast/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and keep them in the shared folder, for plans that read them again."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def spool(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but as Parquet, whose readers prune columns and know the true size."""
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def staging_folder(beside: SharedPath) -> Iterator[SharedPath]:
+    """A new hidden folder on the same file system as `beside`, which is removed on leaving."""
+    folder = beside.parent / f"_staging-{uuid4().hex}"
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+class PassState:
+    """The table that an iterative job hands from pass to pass. Only the last two are kept."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = SharedPath(spark, new_folder(spark, label))
+        self._passes = 0
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and return them without their lineage."""
+        self._passes += 1
+        kept = _write_and_read(rows, str(self._folder / f"pass-{self._passes}"))
+        if self._passes > 2:
+            (self._folder / f"pass-{self._passes - 2}").remove()
+        return kept
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
