@@ -18,4 +18,4 @@ def to_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> Da
 
 def column_name(columns: Sequence[str], position: str = "position") -> Column:
     """The name of the column that a cell came from."""
-    return F.array(*map(F.lit, columns))[F.col(position)]
+    return F.expr(f"array({', '.join(map(repr, columns))})")[F.col(position)]

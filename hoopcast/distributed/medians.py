@@ -1,80 +1,163 @@
-"""Exact medians of many columns, without gathering any column in one place.
+"""Exact medians of many columns, without gathering a large column in one place.
 
-Spark's `median` holds every distinct value of a column in one task. Here each pass instead counts
-the values of a narrowing band in equal-width buckets and keeps the bucket that holds the middle.
-A pass shuffles only bucket counts and shrinks the band about a thousandfold.
+Spark's `median` holds every distinct value of a column in one task. Here a column has a band of
+values that is known to hold its middle. While the band is large, a pass counts its values in
+equal-width buckets and keeps the middle bucket. Only a band that is small enough is gathered.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.distributed.cells import column_name, to_cells
+from hoopcast.distributed.cells import as_doubles, column_name, to_cells
 from hoopcast.functions.numbers import denoise, floor_div
+from hoopcast.session import rows_per_window, small_table
 
-BUCKETS = 1024
+BUCKETS = 256
 
+# A group's number and a column's position.
+Cell = tuple[int, int]
 
-def column_medians(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), buckets: int = BUCKETS
-) -> DataFrame:
+
+class Band(NamedTuple):
+    """At most `size` values from `low` to `high`, with `below` smaller ones outside.
+
+    A size of 0 means that `low` and `high` are the two middle values themselves.
+    """
+
+    size: int
+    low: float = -math.inf
+    high: float = math.inf
+    below: int = 0
+    known: int | None = None
+
+    def pick(self, values: np.ndarray) -> np.ndarray:
+        return values[(values >= self.low) & (values <= self.high) & (self.size > 0)]
+
+    def narrowed(self, buckets: pd.DataFrame) -> "Band":
+        """The middle bucket, given the `size`, `low` and `high` of all filled ones in order."""
+        ends = self.below + buckets["size"].cumsum().to_numpy()
+        known = self.known or int(ends[-1])
+        first, second = np.searchsorted(ends, [(known + 1) // 2, known // 2 + 1])
+        size, low, high = (buckets[name].iloc[first].item() for name in ("size", "low", "high"))
+        if first != second or low == high:
+            return Band(0, high, buckets["low"].iloc[second].item())
+        return Band(size, low, high, int(ends[first]) - size, known)
+
+
+def column_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per `by` group and column (`feature`): its `known` and `missing` counts and its `median`.
 
     An even count averages the two middle values, and a column without values has a null median.
-    `rows` is read once per pass, so it should be stored. One row per group and column is broadcast
-    between passes, which suits groups such as leagues or model fits.
+    `rows` is read once per pass, so it should be stored. A fixed number of counts per group and
+    column is collected between passes, which suits groups such as leagues or model fits.
     """
-    keys = [*by, "position"]
-    cells = to_cells(rows, columns, keep=by)
-    bands = cells.groupBy(*keys).agg(
-        F.count("value").alias("known"),
-        (F.count("*") - F.count("value")).alias("missing"),
-        F.lit(0).cast("bigint").alias("below"),
-        F.count("value").alias("inside"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.coalesce(F.min("value") < F.max("value"), F.lit(False)).alias("is_open"),
+    spark = rows.sparkSession
+    groups = [group for group in rows.groupBy(*by).count().collect() if group["count"]]
+    key_types = [f"`{name}` {kind}" for name, kind in rows.select(*by).dtypes]
+    keys = small_table(
+        spark,
+        ((*group[:-1], number, group[-1]) for number, group in enumerate(groups)),
+        ", ".join([*key_types, "group int", "rows bigint"]),
     )
-    while True:
-        state = bands.toArrow()
-        bands = rows.sparkSession.createDataFrame(state, bands.schema)
-        if not any(state["is_open"].to_pylist()):
-            break
-        narrowed = _narrow(cells, bands.where("is_open"), keys, buckets)
-        bands = bands.where("not is_open").unionByName(narrowed)
-    median = denoise((F.col("low") + F.col("high")) / 2)
-    return bands.select(
-        *by, column_name(columns).alias("feature"), "known", "missing", median.alias("median")
+    numbered = rows.join(F.broadcast(keys), list(by)) if by else rows.withColumn("group", F.lit(0))
+    table = numbered.select("group", as_doubles(columns).alias("values"))
+
+    bands = {
+        (number, position): Band(group["count"])
+        for number, group in enumerate(groups)
+        for position in range(len(columns))
+    }
+    limit = rows_per_window(spark)
+    while large := {cell: band for cell, band in bands.items() if band.size > limit}:
+        bands |= dict.fromkeys(large, Band(0)) | _narrow(table, large)
+    return (
+        _gather(table, bands)
+        .join(F.broadcast(keys), "group")
+        .withColumns({"feature": column_name(columns), "missing": F.col("rows") - F.col("known")})
+        .select(*by, "feature", "known", "missing", "median")
     )
 
 
-def _narrow(cells: DataFrame, bands: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    """Shrink each band to its middle bucket, or close it on the two middle values."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    by_width = F.floor((value - low) / (high - low) * buckets)
-    bucket = F.when(F.col("inside") <= buckets, value).otherwise(by_width)
-    counts = (
-        cells.join(F.broadcast(bands), keys)
-        .where(value.between(low, high))
-        .groupBy(*keys, "known", "missing", "below", bucket.alias("bucket"))
-        .agg(F.count("*").alias("inside"), F.min(value).alias("low"), F.max(value).alias("high"))
+def _known_values(
+    batches: Iterator[pa.RecordBatch], bands: dict[Cell, Band]
+) -> Iterator[tuple[Cell, Band, np.ndarray]]:
+    """Batch by batch, the non-null values of every group and column that has a band."""
+    for batch in batches:
+        groups = batch["group"].to_numpy()
+        matrix = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(groups), -1)
+        for group in np.unique(groups).tolist():
+            for position, values in enumerate(matrix[groups == group].T):
+                if band := bands.get((group, position)):
+                    yield (group, position), band, values[~np.isnan(values)]
+
+
+def _narrow(table: DataFrame, bands: dict[Cell, Band]) -> dict[Cell, Band]:
+    """One pass of counting. An unbounded band has one bucket, which finds the column's range."""
+    cells = np.array(list(bands), dtype=np.int32)
+    index_of = {cell: index for index, cell in enumerate(bands)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, low, high = (np.full((len(cells), BUCKETS + 1), x) for x in (0, np.inf, -np.inf))
+        for cell, band, values in _known_values(batches, bands):
+            index, inside, width = index_of[cell], band.pick(values), band.high - band.low
+            share = (inside - band.low) / width if width < math.inf else np.zeros(len(inside))
+            buckets = (share * BUCKETS).astype(np.int64)
+            np.add.at(size[index], buckets, 1)
+            np.minimum.at(low[index], buckets, inside)
+            np.maximum.at(high[index], buckets, inside)
+        filled = np.nonzero(size)
+        counts = (*cells[filled[0]].T, filled[1], size[filled], low[filled], high[filled])
+        yield pa.record_batch(list(counts), ["group", "position", "bucket", "size", "low", "high"])
+
+    schema = "group int, position int, bucket bigint, size bigint, low double, high double"
+    totals = (
+        table.mapInArrow(count, schema)
+        .groupBy("group", "position", "bucket")
+        .agg(F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .toArrow()
+        .to_pandas()
     )
-    through = F.col("below") + F.sum("inside").over(Window.partitionBy(*keys).orderBy("bucket"))
-    placed = counts.withColumn("below", through - F.col("inside"))
+    if not np.isfinite(totals[["low", "high"]].to_numpy()).all():
+        raise ValueError("Medians need finite values")
+    by_cell = totals.sort_values("bucket").groupby(["group", "position"])
+    return {cell: bands[cell].narrowed(buckets) for cell, buckets in by_cell}
 
-    def holds(place: Column) -> Column:
-        return (F.col("below") < place) & (place <= F.col("below") + F.col("inside"))
 
+def _gather(table: DataFrame, bands: dict[Cell, Band]) -> DataFrame:
+    """Sort what is left of each band and read off the middle."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, counts, pieces = zip(
+                *((c, len(x), band.pick(x)) for c, band, x in _known_values([batch], bands))
+            )
+            columns = [*np.array(cells, np.int32).T, counts, pa.array(pieces, pa.list_(pa.float64()))]
+            yield pa.record_batch(columns, ["group", "position", "known", "inside"])
+
+    ends = small_table(
+        table.sparkSession,
+        ((*cell, band.below, band.low, band.high) for cell, band in bands.items()),
+        "group int, position int, below bigint, low double, high double",
+    )
+    pieces = F.collect_list(F.when(F.size("inside") > 0, F.col("inside")))
     known = F.col("known")
-    middle = placed.where(holds(floor_div(known + 1, 2)) | holds(floor_div(known, 2) + 1))
-    straddles = F.count("*") == 2
-    return middle.groupBy(*keys, "known", "missing").agg(
-        F.min("below").alias("below"),
-        F.sum("inside").alias("inside"),
-        F.when(straddles, F.min(high)).otherwise(F.min(low)).alias("low"),
-        F.when(straddles, F.max(low)).otherwise(F.max(high)).alias("high"),
-        (~straddles & (F.min(low) < F.max(high))).alias("is_open"),
+    lower, upper = (
+        F.coalesce(F.get("inside", (floor_div(place, 2) - F.col("below")).try_cast("int")), end)
+        for place, end in ((known - 1, "low"), (known, "high"))
+    )
+    return (
+        table.mapInArrow(cut, "group int, position int, known bigint, inside array<double>")
+        .groupBy("group", "position")
+        .agg(F.sum("known").alias("known"), F.sort_array(F.flatten(pieces)).alias("inside"))
+        .join(F.broadcast(ends), ["group", "position"])
+        .withColumn("median", F.when(known > 0, denoise((lower + upper) / 2)))
     )
 
 

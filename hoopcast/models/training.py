@@ -46,7 +46,7 @@ class TreeSettings:
 
 
 # For studies that fit many models. MLlib gives the first tree full weight, so few more are needed.
-SHORT_RUN = TreeSettings(trees=40)
+SHORT_RUN = TreeSettings(trees=20)
 
 
 def filled_inputs(medians: dict[str, float]) -> dict[str, str]:

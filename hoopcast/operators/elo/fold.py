@@ -1,5 +1,6 @@
 """The sequential step of Elo, which runs inside a task on a bounded group of games."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -66,7 +67,7 @@ def play(
     outcomes = np.empty((games.num_rows, len(OUTCOME_COLUMNS)))
     for first in range(0, games.num_rows, GAMES_PER_SLICE):
         part = slice(first, first + GAMES_PER_SLICE)
-        outcomes[part] = _settle(ratings, zip(*(column[part].tolist() for column in columns)))
+        outcomes[part].flat = _settle(ratings, zip(*(column[part].tolist() for column in columns)))
     return Played(games, outcomes, team_ids, np.array(ratings[: len(team_ids)]))
 
 
@@ -77,18 +78,18 @@ def _look_up(refs: np.ndarray, known: pa.Table | None, default: float) -> list[f
     return [ratings.get(ref, default) for ref in refs.tolist()]
 
 
-def _settle(ratings: list[float], games) -> list[tuple[float, float, float]]:
-    """Move points from loser to winner, game after game, updating `ratings` in place."""
+def _settle(ratings: list[float], games: Iterable[tuple]) -> list[float]:
+    """Move points from loser to winner in `ratings`, and list each game's `OUTCOME_COLUMNS`."""
     outcomes = []
     try:
         for winner, loser, home_edge, stake in games:
             w_before, l_before = ratings[winner], ratings[loser]
             lead = w_before - l_before
-            surprise = 1 / (1 + 10 ** ((lead + home_edge) / ELO_SCALE))
-            shift = stake * surprise * DAMPING / (DAMPING + LEAD_DAMPING * lead)
+            odds = 10.0 ** ((lead + home_edge) / ELO_SCALE)
+            shift = stake / (1.0 + odds) * DAMPING / (DAMPING + LEAD_DAMPING * lead)
             ratings[winner] = w_before + shift
             ratings[loser] = l_before - shift
-            outcomes.append((w_before, l_before, shift))
+            outcomes += (w_before, l_before, shift)
     except (ZeroDivisionError, OverflowError) as error:
         raise ValueError("Elo ratings ran out of range; choose a smaller step size k") from error
     return outcomes

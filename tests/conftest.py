@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hoopcast.session import build_session
+from hoopcast.streaming.job import FeedJob
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -49,3 +51,27 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def crash_once(monkeypatch, configure):
+    """Make a job fail after it has written its second batch, before Spark has recorded that."""
+    configure({"spark.sql.shuffle.partitions": 2})
+    catch_up, stored = FeedJob.catch_up, []
+
+    def catch_up_after_a_crash(job, *sources):
+        def store(batch, batch_id):
+            type(job).store(job, batch, batch_id)
+            stored.append(batch_id)
+            if stored == [0, 1]:
+                raise OSError("a stop that is made up for the test")
+
+        job.store = store
+        if stored == [0]:
+            with pytest.raises(StreamingQueryException, match="made up for the test"):
+                catch_up(job, *sources)
+        catch_up(job, *sources)
+
+    monkeypatch.setattr(FeedJob, "catch_up", catch_up_after_a_crash)
+    yield
+    assert stored == [0, 1, 1, 2]

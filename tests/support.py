@@ -1,5 +1,6 @@
 """Building small inputs and comparing tables."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -8,7 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from hoopcast.schemas import BOX_COUNTS, TABLES, ddl
+from hoopcast.schemas import BOX_COLUMNS, BOX_COUNTS, TABLES, TEAM_SEASON, ddl
+from hoopcast.sources.csv_format import HEADERS
+from hoopcast.sources.input_folder import INPUT_FILES
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -22,6 +25,7 @@ ARROW_TYPES = {
 # The counts of a clean 80-70 game, in the order of BOX_COUNTS.
 WINNER_BOX = (30, 60, 6, 18, 14, 20, 10, 25, 15, 12, 7, 3, 16)
 LOSER_BOX = (25, 58, 8, 22, 12, 16, 8, 20, 12, 14, 5, 2, 18)
+BOX_OF_ZEROS = dict.fromkeys(BOX_COLUMNS, 0)
 
 
 def game(winner: int, loser: int, **values) -> dict:
@@ -64,6 +68,21 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def write_plain_csv_folder(data_dir: str, folder: Path) -> str:
+    """Ten single CSV files with no GameSeq or ReportedAt, their columns reversed, plus a spare."""
+    for file in INPUT_FILES:
+        left_out = ("league", "game_seq", "reported_at")
+        columns = [name for name in reversed(TABLES[file.table]) if name not in left_out]
+        with open(folder / file.name, "w", newline="", encoding="utf-8") as text:
+            writer = csv.writer(text)
+            writer.writerow(["Spare", *(HEADERS[name] for name in columns)])
+            rows = sorted(read_rows(data_dir, file.table), key=lambda row: row.get("game_seq", 0))
+            for row in rows:
+                if row.get("league", file.league) == file.league:
+                    writer.writerow(["x", *(row[name] for name in columns)])
+    return str(folder)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the input tables as views."""
     with duckdb.connect() as database:
@@ -80,6 +99,10 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def values_by_team(rows: DataFrame, column: str) -> dict:
+    return {team: row[column] for team, row in by_key(rows, *TEAM_SEASON).items()}
+
+
 def assert_same_table(actual, expected, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows in any order, with doubles equal within `tolerance`."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -1,4 +1,4 @@
-"""Every job that has a SQL definition returns exactly what that definition says."""
+"""Every batch job that has a SQL definition returns exactly what that definition says."""
 
 import pytest
 
@@ -6,7 +6,6 @@ from hoopcast.plans.charts import queries as charts
 from hoopcast.plans.definitions import sql_definition
 from hoopcast.plans.elo import queries as elo
 from hoopcast.plans.features import queries as features
-from hoopcast.plans.feeds import queries as feeds
 from hoopcast.plans.forecast import queries as forecast
 from hoopcast.plans.ingest import queries as ingest
 from hoopcast.plans.matchups import queries as matchups
@@ -75,21 +74,22 @@ DEFINED_JOBS = [
     ingest.apply_corrections,
     ingest.elo_after_corrections,
     ingest.refresh_feature_store,
-    feeds.stream_season_profile,
-    feeds.stream_recent_form,
-    feeds.stream_elo_ratings,
-    feeds.stream_corrected_standings,
-    feeds.stream_distinct_games,
-    feeds.stream_box_score_match,
-    feeds.stream_feed_monitor,
-    feeds.stream_ranking_consensus,
 ]
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
+def assert_matches_definition(spark, job, data_dir):
     expected = run_sql(sql_definition(job.__name__), data_dir)
     assert expected.num_rows
     assert_same_table(job(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("job", DEFINED_JOBS)
+def test_on_awkward_tables(spark, awkward_dir, job):
+    assert_matches_definition(spark, job, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "job", [matchups.training_matchups, features.pregame_matchups, elo.elo_trajectories]
+)
+def test_on_realistic_tables(spark, medium_dir, job):
+    assert_matches_definition(spark, job, medium_dir)
