@@ -35,7 +35,7 @@ def join_team(
     copies = table.toDF(*(renamed.get(name, name) for name in table.columns)).withColumn(
         "salt", F.explode(F.sequence(F.lit(0), last_salt))
     )
-    return rows.withColumn("salt", salt).join(copies, [*on, team, "salt"], how).drop("salt")
+    return rows.withColumn("salt", salt).join(copies, [team, *on, "salt"], how).drop("salt")
 
 
 def join_both_teams(pairs: DataFrame, table: DataFrame, on: Sequence[str] = SEASON) -> DataFrame:

@@ -138,7 +138,8 @@ def _gather(table: DataFrame, bands: dict[Cell, Band]) -> DataFrame:
             cells, counts, pieces = zip(
                 *((c, len(x), band.pick(x)) for c, band, x in _known_values([batch], bands))
             )
-            columns = [*np.array(cells, np.int32).T, counts, pa.array(pieces, pa.list_(pa.float64()))]
+            inside = pa.array(pieces, pa.list_(pa.float64()))
+            columns = [*np.array(cells, np.int32).T, counts, inside]
             yield pa.record_batch(columns, ["group", "position", "known", "inside"])
 
     ends = small_table(

@@ -38,7 +38,7 @@ def totals_before(
 
     The caller picks `chunk` columns that bound the size of a chunk. `rows` is read twice.
     """
-    keys = [*group, *chunk]
+    keys = [*chunk, *group]
     totals = (
         (F.col(f"{name}_offset") + _sum_before(name, keys, order)).alias(f"{name}_before")
         for name in amounts
@@ -68,4 +68,4 @@ def with_count_below(rows: DataFrame, group: Sequence[str], value: Column, name:
     keyed = rows.withColumn("rung", value)
     ladder = value_ladder(keyed, group, "rung", rows_at=F.count("*"))
     below = ladder.select(*group, "rung", F.col("rows_at_before").alias(name))
-    return keyed.join(below, [*group, "rung"]).drop("rung")
+    return keyed.join(below, ["rung", *group]).drop("rung")

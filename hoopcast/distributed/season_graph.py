@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.distributed.lookup import join_team
 from hoopcast.distributed.seasons import Season, route_by_size
-from hoopcast.schemas import SEASON, TEAM_SEASON, ddl
+from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON, ddl
 from hoopcast.sources.scratch import PassState, spool
 
 # Maps a team's or a link's values, looked up by name, to new values by name.
@@ -57,8 +57,8 @@ class JoinedGraph:
         if using:
             values = self.teams.select(*TEAM_SEASON, *using)
             links = join_team(links, values, "opp_team_id", "team_id", prefix="opp_")
-        sums = links.groupBy(*TEAM_SEASON).agg(*(F.sum(x).alias(n) for n, x in amounts.items()))
-        self.teams = self._team_state.keep(self.teams.drop(*amounts).join(sums, list(TEAM_SEASON)))
+        sums = links.groupBy(*BY_TEAM).agg(*(F.sum(x).alias(n) for n, x in amounts.items()))
+        self.teams = self._team_state.keep(self.teams.drop(*amounts).join(sums, BY_TEAM))
 
     def over_seasons(self, name: str, how: str, formula: Callable) -> np.ndarray:
         """Give every team its season's "sum" or "max" of `formula`, and return one per season."""

@@ -17,7 +17,7 @@ from hoopcast.sources.parquet import publish
 from hoopcast.sources.scratch import materialize
 
 # A fit runs thousands of short jobs, so its tasks should be neither tiny nor large.
-FEWEST_ROWS_PER_TASK = 2_000
+FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 250_000
 
 INPUTS_SCHEMA = "position int, input string, median double"
@@ -49,16 +49,13 @@ class TreeSettings:
 SHORT_RUN = TreeSettings(trees=20)
 
 
-def filled_inputs(medians: dict[str, float]) -> dict[str, str]:
-    """For each input, the SQL of its value with the median in place of null."""
-    return {
-        name: f"coalesce(double(`{name}`), double('{median!r}'))" for name, median in medians.items()
-    }
-
-
 def input_array(medians: dict[str, float]) -> Column:
-    """The filled inputs as one array. Without any, a constant lets the model learn a base rate."""
-    return F.expr(f"array({', '.join(filled_inputs(medians).values()) or '0d'})")
+    """The inputs as one array, with each one's median in place of null.
+
+    If there are no inputs, a single constant lets a model learn the base rate.
+    """
+    filled = (f"coalesce(double(`{name}`), {median!r}d)" for name, median in medians.items())
+    return F.expr(f"array({', '.join(filled) or '0d'})")
 
 
 @dataclass(frozen=True)
@@ -83,7 +80,7 @@ class MatchupModel:
         """Store the predictor, with its settings, next to its inputs and medians."""
         self.predictor.write().overwrite().save(f"{path}/predictor")
         inputs = [(position, *item) for position, item in enumerate(self.medians.items())]
-        publish(small_table(spark, inputs, INPUTS_SCHEMA), f"{path}/inputs")
+        publish(small_table(spark, inputs, INPUTS_SCHEMA), path, "inputs")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, kind=GBTClassificationModel) -> "MatchupModel":
@@ -114,7 +111,7 @@ class TrainingSet:
         return replace(self, medians=kept)
 
     def fit(self, estimator: Estimator, label: str = "target") -> MatchupModel:
-        """Fit on rows laid out by `game_seq`, so that the stored order does not affect the model."""
+        """Fit on rows laid out by `game_seq`, so that their stored order does not matter."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(
             min(math.ceil(self.games / FEWEST_ROWS_PER_TASK), cores),

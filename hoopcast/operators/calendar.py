@@ -16,8 +16,8 @@ def game_date(season: Column, day_num: Column) -> Column:
     return F.date_add(F.make_date(season - 1, F.lit(11), F.lit(1)), day_num)
 
 
-def at_checkpoints(rows: DataFrame, keys: Sequence[str], day: str, newest: Column) -> DataFrame:
-    """For each key and weekly `checkpoint_day`, the value in force then.
+def weekly_spans(rows: DataFrame, keys: Sequence[str], day: str, newest: Column) -> DataFrame:
+    """Each key's values, with the first (`since`) and last (`until`) checkpoint they hold for.
 
     `newest` is an aggregate that picks the deciding value among one week's rows. That value
     carries over until the key's next week with a row, so the window sees one row per week.
@@ -29,6 +29,10 @@ def at_checkpoints(rows: DataFrame, keys: Sequence[str], day: str, newest: Colum
         .agg(newest)
     )
     replaced = F.lead("since").over(Window.partitionBy(*keys).orderBy("since"))
-    spans = weeks.withColumn("until", F.coalesce(replaced - WEEK, F.lit(SELECTION_DAY)))
+    return weeks.withColumn("until", F.coalesce(replaced - WEEK, F.lit(SELECTION_DAY)))
+
+
+def at_checkpoints(spans: DataFrame) -> DataFrame:
+    """One row of `weekly_spans` for every `checkpoint_day` that it covers."""
     days = F.explode(F.sequence("since", "until", F.lit(WEEK)))
     return spans.withColumn("checkpoint_day", days).drop("since", "until")

@@ -97,7 +97,7 @@ def _play_until_settled(games, keys, start, openings, report, schema) -> DataFra
 
 
 def _outbox(played: Played, block: list[str]) -> pa.Table:
-    """What a block tells others: its teams' ratings going into games with guests, and at its end."""
+    """What a block tells others: its teams' ratings before games with guests, and at its end."""
     guest_side = played.games["guest_side"].to_numpy()
     hosted = guest_side > 0
     hosts = np.where(guest_side == 1, played.outcomes[:, 1], played.outcomes[:, 0])[hosted]

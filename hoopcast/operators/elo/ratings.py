@@ -19,7 +19,7 @@ from hoopcast.functions.teams import venue_sign
 from hoopcast.operators.elo.blocks import games_in_blocks, ratings_in_blocks
 from hoopcast.operators.elo.fold import GAME_COLUMNS, OUTCOME_COLUMNS, play
 from hoopcast.operators.games import both_sides, victory_margin
-from hoopcast.schemas import SEASON, TEAM_SEASON
+from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON
 from hoopcast.session import empty_table
 from hoopcast.sources.scratch import materialize, spool
 
@@ -67,7 +67,7 @@ def final_ratings(
     `openings` may give team-seasons a `start_elo` of their own.
     """
     if openings is not None:
-        openings = openings.join(_rated_teams(results), list(TEAM_SEASON), "semi")
+        openings = openings.join(_rated_teams(results), BY_TEAM, "semi")
     return _finish(results, settings, openings, oversized_seasons(results))
 
 
@@ -79,7 +79,7 @@ def carried_ratings(
     A team keeps the share `carryover` of its distance from the starting rating, however many
     seasons it sat out. Years are rated one after the other, each as a job of its own.
     """
-    career = Window.partitionBy("league", "team_id").orderBy("season")
+    career = Window.partitionBy("team_id", "league").orderBy("season")
     entrants = materialize(_rated_teams(results).withColumn("prior", F.lag("season").over(career)))
     oversized = oversized_seasons(results)
 
@@ -91,7 +91,7 @@ def carried_ratings(
     for year in sorted({year for _, year in seasons_of(entrants)}):
         this_year = F.col("season") == year
         history = rated.withColumnRenamed("season", "prior")
-        returning = entrants.where(this_year).join(history, ["league", "prior", "team_id"])
+        returning = entrants.where(this_year).join(history, ["team_id", "prior", "league"])
         openings = returning.select(*TEAM_SEASON, shrunk(F.col("elo")))
         large = [season for season in oversized if season[1] == year]
         closing = _finish(results.where(this_year), settings, openings, large)

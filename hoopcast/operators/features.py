@@ -13,7 +13,7 @@ from hoopcast.operators.games import measured_games
 from hoopcast.operators.rankings import consensus
 from hoopcast.operators.schedule import schedule_strength
 from hoopcast.operators.summaries import PROFILE_COLUMNS, RECORD_COLUMNS, summarise_seasons
-from hoopcast.schemas import TEAM_SEASON
+from hoopcast.schemas import BY_TEAM, TEAM_SEASON
 
 SOURCE_TABLES = ("detailed_results", "compact_results", "system_rankings")
 
@@ -58,7 +58,7 @@ def playing_features(
         schedule_strength(games),
         final_ratings(compact, settings.elo),
     ):
-        features = features.join(part, list(TEAM_SEASON), "left")
+        features = features.join(part, BY_TEAM, "left")
     return features.select(*TEAM_SEASON, *(name for name in FEATURES if name not in RANK_FEATURES))
 
 
@@ -72,6 +72,6 @@ def team_features(
     ranks = consensus(rankings, settings.ranking_day).withColumn("league", F.lit(MEN))
     return (
         playing_features(detailed, compact, settings)
-        .join(ranks, list(TEAM_SEASON), "left")
+        .join(ranks, BY_TEAM, "left")
         .select(*TEAM_SEASON, *FEATURES)
     )

@@ -3,14 +3,13 @@
 A team's games are ordered by day. Within a day wins come before losses, then lower `game_seq`.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoopcast.distributed.running import totals_before
 from hoopcast.functions.numbers import denoise, floor_div, mean
-from hoopcast.schemas import TEAM_SEASON
+from hoopcast.operators.teams import per_team
+from hoopcast.schemas import BY_TEAM, TEAM_SEASON
 from hoopcast.session import rows_per_window
 from hoopcast.sources.scratch import materialize
 
@@ -35,7 +34,7 @@ def last_games(games: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
 
     Spark applies the limit before the shuffle too, so each map task sends `length` rows per team.
     """
-    newest_first = Window.partitionBy(*TEAM_SEASON).orderBy(
+    newest_first = Window.partitionBy(*BY_TEAM).orderBy(
         F.desc("day_num"), "win", F.desc("game_seq")
     )
     numbered = games.withColumn("recency", F.row_number().over(newest_first))
@@ -54,7 +53,7 @@ def form_measures() -> list[Column]:
 
 def recent_form(games: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
     """The `form_measures` of each team-season of `measured_games`."""
-    return last_games(games, length).groupBy(*TEAM_SEASON).agg(*form_measures())
+    return per_team(last_games(games, length), *form_measures())
 
 
 def rolling_form(games: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
@@ -67,29 +66,27 @@ def rolling_form(games: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
     limit = max(rows_per_window(spark), length)
     rows = games.select(*TEAM_SEASON, "day_num", "game_seq", *ROLLING_SOURCES.values())
     rows = rows.withColumn("loss", 1 - F.col("win"))
-    sizes = rows.groupBy(*TEAM_SEASON).count().where(F.col("count") > limit)
+    sizes = rows.groupBy(*BY_TEAM).count().where(F.col("count") > limit)
     busiest = sizes.orderBy(F.desc("count")).limit(MAX_BUSY_TEAMS).drop("count").toArrow()
     if not busiest.num_rows:
         return _roll_whole(rows, length)
     busy = F.broadcast(spark.createDataFrame(busiest))
-    ordinary = _roll_whole(rows.join(busy, list(TEAM_SEASON), "anti"), length)
-    return ordinary.unionByName(
-        _roll_in_blocks(rows.join(busy, list(TEAM_SEASON), "semi"), length, limit)
-    )
+    ordinary = _roll_whole(rows.join(busy, BY_TEAM, "anti"), length)
+    return ordinary.union(_roll_in_blocks(rows.join(busy, BY_TEAM, "semi"), length, limit))
 
 
-def _in_game_order(group: Sequence[str]):
-    return Window.partitionBy(*group).orderBy("day_num", "loss", "game_seq")
+def _in_game_order(*block: str) -> WindowSpec:
+    return Window.partitionBy(*BY_TEAM, *block).orderBy("day_num", "loss", "game_seq")
 
 
 def _rolled(rows: DataFrame, length: int, *block: str) -> DataFrame:
-    span = _in_game_order([*TEAM_SEASON, *block]).rowsBetween(1 - length, 0)
+    span = _in_game_order(*block).rowsBetween(1 - length, 0)
     means = (denoise(F.avg(of).over(span)).alias(name) for name, of in ROLLING_SOURCES.items())
     return rows.select("game_seq", "win", *TEAM_SEASON, "game_no", *means, *block)
 
 
 def _roll_whole(rows: DataFrame, length: int) -> DataFrame:
-    game_no = F.row_number().over(_in_game_order(TEAM_SEASON)).cast("bigint")
+    game_no = F.row_number().over(_in_game_order()).cast("bigint")
     return _rolled(rows.withColumn("game_no", game_no), length)
 
 
@@ -112,15 +109,15 @@ def win_streaks(sides: DataFrame) -> DataFrame:
     A day's wins are adjacent and so are its losses. They are counted first, which leaves the
     window at most two rows per day however many games a team has.
     """
-    spells = sides.groupBy(*TEAM_SEASON, "day_num", "win").agg(F.count("*").alias("games"))
-    so_far = Window.partitionBy(*TEAM_SEASON).orderBy("day_num", F.desc("win"))
+    spells = sides.groupBy(*BY_TEAM, "day_num", "win").agg(F.count("*").alias("games"))
+    so_far = Window.partitionBy(*BY_TEAM).orderBy("day_num", F.desc("win"))
     won = F.col("win") == 1
     played = F.sum("games").over(so_far)
     wins = F.sum(F.col("games") * F.col("win")).over(so_far)
     # Throughout a streak, the number of results of the other kind so far stays the same.
     streaks = (
         spells.withColumns({"played": played, "streak": F.when(won, played - wins).otherwise(wins)})
-        .groupBy(*TEAM_SEASON, "win", "streak")
+        .groupBy(*BY_TEAM, "win", "streak")
         .agg(
             F.sum("games").alias("length"),
             F.min("day_num").alias("start_day"),
@@ -129,7 +126,8 @@ def win_streaks(sides: DataFrame) -> DataFrame:
     )
     length = F.col("length")
     longest_first = F.struct((-length).alias("shortness"), "start_day")
-    return streaks.groupBy(*TEAM_SEASON).agg(
+    return per_team(
+        streaks,
         F.max(F.when(won, length).otherwise(0)).alias("longest_win_streak"),
         F.max(F.when(won, 0).otherwise(length)).alias("longest_loss_streak"),
         F.min(F.when(won, longest_first))["start_day"].alias("best_start_day"),

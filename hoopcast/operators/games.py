@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.functions import box_score
 from hoopcast.functions.teams import VENUES, opposite_venue
-from hoopcast.schemas import BOX_COUNTS, SEASON, TEAM_SEASON
+from hoopcast.schemas import BOX_COUNTS, BY_TEAM, SEASON
 
 EFFICIENCY_COLUMNS = (
     "poss",
@@ -109,7 +109,7 @@ def schedule_links(sides: DataFrame, **totals: Column) -> DataFrame:
 
     However often two teams met, later joins see one row in each direction.
     """
-    return sides.groupBy(*TEAM_SEASON, "opp_team_id").agg(
+    return sides.groupBy(*BY_TEAM, "opp_team_id").agg(
         F.count("*").alias("games"),
         F.sum("win").alias("wins"),
         *(total.alias(name) for name, total in totals.items()),

@@ -17,7 +17,7 @@ from hoopcast.operators.games import (
     schedule_links,
     victory_margin,
 )
-from hoopcast.schemas import SEASON, TEAM_SEASON
+from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON
 from hoopcast.sources.scratch import materialize
 
 # Keeps a ratio defined in a season that has converged while others go on.
@@ -129,7 +129,8 @@ def _fit_strengths(graph: SeasonGraph) -> None:
         graph.sum_links(lambda link: {name: link[name] for name in ("expected", "variance")})
         graph.update_teams(with_imagined_games)
         _solve(graph, weight="variance", tolerance=min(0.1, longest))
-        longest = graph.over_seasons("longest", "max", lambda t: graph.abs(t["step"])).max(initial=0)
+        steps = graph.over_seasons("longest", "max", lambda team: graph.abs(team["step"]))
+        longest = steps.max(initial=0)
         graph.update_teams(damped_step)
     graph.update_teams(lambda team: {"strength": graph.exp(team["level"])})
 
@@ -179,7 +180,7 @@ def schedule_components(results: DataFrame) -> DataFrame:
     labelled = materialize(
         members.select(*TEAM_SEASON)
         .distinct()
-        .join(labels.withColumnRenamed("node", "team_id"), list(TEAM_SEASON), "left")
+        .join(labels.withColumnRenamed("node", "team_id"), BY_TEAM, "left")
         .withColumn("label", F.coalesce("label", "team_id"))
     )
     # Stored, so that it is shuffled afresh and adaptive execution can split a giant component.

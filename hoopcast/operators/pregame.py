@@ -9,12 +9,12 @@ from hoopcast.functions.teams import venue_sign
 from hoopcast.operators.elo import EloSettings, rate_games
 from hoopcast.operators.games import both_sides, measured_games
 from hoopcast.operators.matchups import for_team1, label_games
-from hoopcast.schemas import SEASON, TEAM_SEASON
+from hoopcast.schemas import BY_TEAM, SEASON
 from hoopcast.sources.scratch import materialize
 
 PREGAME_FEATURES = ("games", "win_pct", "net_rtg", "rest_days", "elo")
 
-TEAM_DAY = [*TEAM_SEASON, "day_num"]
+TEAM_DAY = [*BY_TEAM, "day_num"]
 
 
 def morning_standing(
@@ -39,7 +39,7 @@ def morning_standing(
         .groupBy(*TEAM_DAY)
         .agg(F.max_by("after", "game_seq").alias("closing_elo"))
     )
-    earlier = Window.partitionBy(*TEAM_SEASON).orderBy("day_num")
+    earlier = Window.partitionBy(*BY_TEAM).orderBy("day_num")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     played, won, net_total, net_known = (
         F.sum(name).over(earlier) for name in ("played", "won", "net_total", "net_known")

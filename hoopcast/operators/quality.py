@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hoopcast.distributed.seasons import in_seasons, seasons_of
 from hoopcast.functions.teams import MEN, VENUES
 from hoopcast.operators.games import both_sides
-from hoopcast.schemas import BOX_COLUMNS, GAME_KEY, TEAM_SEASON
+from hoopcast.schemas import BOX_COLUMNS, BY_GAME, GAME_KEY, TEAM_SEASON
 
 # Each count of shots made and the count of attempts that it cannot exceed.
 ATTEMPTS = {"fgm": "fga", "fgm3": "fga3", "ftm": "fta"}
@@ -57,7 +57,7 @@ def reconcile(compact: DataFrame, detailed: DataFrame) -> DataFrame:
 
     def reports(results: DataFrame, source: str) -> DataFrame:
         first = F.min(F.struct("game_seq", "w_score", "l_score", "w_loc"))
-        return results.groupBy(*GAME_KEY).agg(
+        return results.groupBy(*BY_GAME).agg(
             F.count("*").alias(f"{source}_rows"), first.alias(source)
         )
 
@@ -75,7 +75,7 @@ def reconcile(compact: DataFrame, detailed: DataFrame) -> DataFrame:
     comparable = compact.where(in_seasons(seasons_of(detailed)))
     return (
         reports(comparable, "compact")
-        .join(reports(detailed, "detailed"), list(GAME_KEY), "full")
+        .join(reports(detailed, "detailed"), BY_GAME, "full")
         .fillna(0, counts)
         .select(*GAME_KEY, *counts, issue.alias("issue"))
         .where("issue is not null")

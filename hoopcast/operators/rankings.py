@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from hoopcast.distributed.lookup import join_team
 from hoopcast.functions.numbers import correlation
 from hoopcast.functions.teams import MEN, circuit_of
-from hoopcast.operators.calendar import SELECTION_DAY, at_checkpoints
+from hoopcast.operators.calendar import SELECTION_DAY, at_checkpoints, weekly_spans
+from hoopcast.operators.teams import key_first
 
-RANKED_TEAM = ("season", "team_id")
+RANKED_TEAM = ("team_id", "season")
 SYSTEM_RANK = (*RANKED_TEAM, "system_name")
 
 # Sketches keep 2^14 hashes: exact up to that many teams, with a standard error of 0.8% beyond.
@@ -41,17 +42,20 @@ def consensus_measures(count_as: str) -> list[Column]:
 def consensus(rankings: DataFrame, day: int = SELECTION_DAY) -> DataFrame:
     """Each team's consensus over all ranks published on exactly `day`."""
     edition = rankings.where(F.col("ranking_day_num") == day)
-    return edition.groupBy(*RANKED_TEAM).agg(*consensus_measures("ranks"))
+    return key_first(edition.groupBy(*RANKED_TEAM).agg(*consensus_measures("ranks")))
 
 
 def weekly_consensus(rankings: DataFrame) -> DataFrame:
     """Each team's consensus at every checkpoint, over each system's most recent rank for it."""
-    current = at_checkpoints(known_ranks(rankings), SYSTEM_RANK, "ranking_day_num", newest_rank())
-    return current.groupBy(*RANKED_TEAM, "checkpoint_day").agg(
+    spans = weekly_spans(known_ranks(rankings), SYSTEM_RANK, "ranking_day_num", newest_rank())
+    # A team has at most one span per system and week. They are fewer to move than its weeks.
+    current = at_checkpoints(spans.repartition(*RANKED_TEAM))
+    weekly = current.groupBy(*RANKED_TEAM, "checkpoint_day").agg(
         *consensus_measures("systems"),
         F.min("ordinal_rank").alias("best_rank"),
         F.max("ordinal_rank").alias("worst_rank"),
     )
+    return key_first(weekly)
 
 
 def system_accuracy(rankings: DataFrame, results: DataFrame) -> DataFrame:

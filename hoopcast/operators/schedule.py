@@ -7,7 +7,8 @@ from hoopcast.distributed.lookup import join_both_teams, join_team
 from hoopcast.functions.numbers import mean, weighted_mean
 from hoopcast.operators.games import between_two_teams, both_sides, schedule_links, victory_margin
 from hoopcast.operators.matchups import label_games, team1_margin
-from hoopcast.schemas import SEASON, TEAM_SEASON
+from hoopcast.operators.teams import key_first, per_team
+from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON
 from hoopcast.sources.scratch import materialize
 
 # What a team's own, its opponents' and their opponents' win rates weigh in its index.
@@ -19,19 +20,14 @@ def _join_opponent(links: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _records(links: DataFrame) -> DataFrame:
-    return links.groupBy(*TEAM_SEASON).agg(
-        F.sum("games").alias("games"), F.sum("wins").alias("wins")
-    )
+    return per_team(links, F.sum("games").alias("games"), F.sum("wins").alias("wins"))
 
 
 def schedule_strength(sides: DataFrame) -> DataFrame:
     """`sos_win_pct`: the mean, over a team's games, of its opponent's win rate in that season."""
-    win_rates = sides.groupBy(*TEAM_SEASON).agg(F.avg("win").alias("win_pct"))
-    return (
-        _join_opponent(sides.select(*TEAM_SEASON, "opp_team_id"), win_rates)
-        .groupBy(*TEAM_SEASON)
-        .agg(F.avg("opp_win_pct").alias("sos_win_pct"))
-    )
+    win_rates = per_team(sides, F.avg("win").alias("win_pct"))
+    faced = _join_opponent(sides.select(*TEAM_SEASON, "opp_team_id"), win_rates)
+    return per_team(faced, F.avg("opp_win_pct").alias("sos_win_pct"))
 
 
 def rating_percentage_index(results: DataFrame) -> DataFrame:
@@ -46,7 +42,7 @@ def rating_percentage_index(results: DataFrame) -> DataFrame:
     )
     one_step = materialize(
         _join_opponent(links, _records(links))
-        .groupBy(*TEAM_SEASON)
+        .groupBy(*BY_TEAM)
         .agg(
             (F.sum("wins") / F.sum(games)).alias("win_pct"),
             weighted_mean(against_others, games).alias("opp_win_pct"),
@@ -54,11 +50,11 @@ def rating_percentage_index(results: DataFrame) -> DataFrame:
     )
     two_steps = (
         _join_opponent(links, one_step.drop("win_pct"))
-        .groupBy(*TEAM_SEASON)
+        .groupBy(*BY_TEAM)
         .agg(weighted_mean(F.col("opp_opp_win_pct"), games).alias("opp_opp_win_pct"))
     )
     index = sum(weight * F.col(name) for name, weight in RPI_WEIGHTS.items())
-    return one_step.join(two_steps, list(TEAM_SEASON)).withColumn("rpi", index)
+    return key_first(one_step.join(two_steps, BY_TEAM)).withColumn("rpi", index)
 
 
 def common_opponents(requests: DataFrame, results: DataFrame) -> DataFrame:
@@ -67,14 +63,14 @@ def common_opponents(requests: DataFrame, results: DataFrame) -> DataFrame:
     A request walks the schedule of whichever team has fewer opponents and looks each one up in the
     other's, so a team that has met everyone costs no more than its counterpart.
     """
-    request = [*SEASON, "team1", "team2"]
+    request = ["team1", "team2", *SEASON]
     scored = both_sides(between_two_teams(results).where(victory_margin().isNotNull()))
     margins = materialize(
-        scored.groupBy(*TEAM_SEASON, "opp_team_id").agg(
+        scored.groupBy(*BY_TEAM, "opp_team_id").agg(
             F.avg(F.col("score") - F.col("opp_score")).alias("margin")
         )
     )
-    reach = margins.groupBy(*TEAM_SEASON).agg(F.count("*").alias("reach"))
+    reach = margins.groupBy(*BY_TEAM).agg(F.count("*").alias("reach"))
     pairs = materialize(join_both_teams(requests.select(*request).distinct(), reach))
     from_first = F.col("t1_reach") <= F.col("t2_reach")
 
@@ -85,10 +81,8 @@ def common_opponents(requests: DataFrame, results: DataFrame) -> DataFrame:
         {"walker": either("team1", "team2"), "other": either("team2", "team1")}
     )
     met = join_team(walks, margins, "walker", spread_by="other", how="inner")
-    shared = met.join(
-        margins.toDF(*SEASON, "other", "opp_team_id", "other_margin"),
-        [*SEASON, "other", "opp_team_id"],
-    )
+    also_met = margins.withColumnsRenamed({"team_id": "other", "margin": "other_margin"})
+    shared = met.join(also_met, ["other", "opp_team_id", *SEASON])
     compared = shared.groupBy(*request).agg(
         F.count("*").alias("opponents"),
         mean(either("margin", "other_margin")).alias("t1_margin"),
@@ -107,9 +101,9 @@ def head_to_head(regular: DataFrame, tourney: DataFrame) -> DataFrame:
         tourney.withColumn("is_tourney", F.lit(True))
     )
     latest = F.max(F.struct("season", "day_num", "is_tourney", "game_seq", "w_team_id"))
-    return (
+    return key_first(
         label_games(between_two_teams(games))
-        .groupBy("league", "team1", "team2")
+        .groupBy("team1", "team2", "league")
         .agg(
             F.count("*").alias("meetings"),
             F.count_if("is_tourney").alias("tourney_meetings"),

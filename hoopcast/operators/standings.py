@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from hoopcast.distributed.running import with_count_below
 from hoopcast.functions.numbers import millionths
 from hoopcast.functions.teams import is_catch_all
-from hoopcast.operators.calendar import at_checkpoints
+from hoopcast.operators.calendar import at_checkpoints, weekly_spans
 from hoopcast.operators.games import both_sides
-from hoopcast.schemas import SEASON, TEAM_SEASON
+from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON
 from hoopcast.sources.scratch import materialize
 
 LEADERBOARD_COLUMNS = (
@@ -30,9 +30,9 @@ def closing_elo() -> Column:
 def weekly_standings(rated_games: DataFrame) -> DataFrame:
     """Every team's rating, place in its league and places gained at each weekly checkpoint."""
     table = [*SEASON, "checkpoint_day"]
-    weekly = at_checkpoints(both_sides(rated_games), TEAM_SEASON, "day_num", closing_elo())
-    placed = with_count_below(materialize(weekly), table, -millionths(F.col("elo")), "ahead")
-    ahead_before = F.lag("ahead").over(Window.partitionBy(*TEAM_SEASON).orderBy("checkpoint_day"))
+    spans = materialize(weekly_spans(both_sides(rated_games), BY_TEAM, "day_num", closing_elo()))
+    placed = with_count_below(at_checkpoints(spans), table, -millionths(F.col("elo")), "ahead")
+    ahead_before = F.lag("ahead").over(Window.partitionBy(*BY_TEAM).orderBy("checkpoint_day"))
     return placed.select(
         *table,
         "team_id",

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hoopcast.functions.numbers import mean
 from hoopcast.functions.teams import VENUES
-from hoopcast.schemas import SEASON, TEAM_SEASON
+from hoopcast.operators.teams import per_team
+from hoopcast.schemas import SEASON
 
 RECORD_COLUMNS = ("games", "wins", "losses", "win_pct")
 
@@ -68,7 +69,7 @@ def summarise_seasons(games: DataFrame, *measures: str) -> DataFrame:
 
     Rates are means of per-game ratios, and every mean skips its own nulls.
     """
-    return games.groupBy(*TEAM_SEASON).agg(*(_measure(name).alias(name) for name in measures))
+    return per_team(games, *(_measure(name).alias(name) for name in measures))
 
 
 def venue_splits(games: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def venue_splits(games: DataFrame) -> DataFrame:
             F.count_if(here & (F.col("win") == 1)).alias(f"{name}_wins"),
             mean(F.when(here, F.col("net_rtg"))).alias(f"{name}_net_rtg"),
         ]
-    return games.groupBy(*TEAM_SEASON).agg(*splits)
+    return per_team(games, *splits)
 
 
 def with_period(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from hoopcast.operators import charts
 from hoopcast.operators.elo import final_ratings
 from hoopcast.operators.games import both_sides, measured_games
 from hoopcast.operators.summaries import summarise_seasons
-from hoopcast.schemas import TEAM_SEASON
+from hoopcast.schemas import BY_TEAM, TEAM_SEASON
 from hoopcast.sources.parquet import publish
 from hoopcast.sources.scratch import new_folder
 from hoopcast.sources.tables import read_table, read_tables
@@ -24,7 +24,7 @@ def elo_histogram(spark: SparkSession, data_dir: str, chart_dir: str | None = No
     detailed, compact = read_tables(spark, data_dir, "detailed_results", "compact_results")
     is_latest = in_seasons(latest_seasons(detailed))
     teams = both_sides(detailed.where(is_latest)).select(*TEAM_SEASON).distinct()
-    ratings = final_ratings(compact.where(is_latest)).join(teams, list(TEAM_SEASON))
+    ratings = final_ratings(compact.where(is_latest)).join(teams, BY_TEAM)
     return _publish_chart(charts.elo_histogram(ratings), chart_dir, "elo_histogram")
 
 
@@ -50,4 +50,4 @@ def publish_charts(compact: DataFrame, features: DataFrame, chart_dir: str) -> N
 
 
 def _publish_chart(table: DataFrame, chart_dir: str | None, name: str) -> DataFrame:
-    return publish(table, f"{chart_dir or new_folder(table.sparkSession, 'charts')}/{name}")
+    return publish(table, chart_dir or new_folder(table.sparkSession, "charts"), name)

@@ -23,7 +23,8 @@ WITH RECURSIVE scored AS (
         run, turn, rw, rl, e,
         list_transform(
             ratings,
-            lambda r, slot: CASE slot WHEN l_slot THEN r - delta WHEN w_slot THEN r + delta ELSE r END
+            lambda r, slot:
+                CASE slot WHEN l_slot THEN r - delta WHEN w_slot THEN r + delta ELSE r END
         )
     FROM (
         SELECT

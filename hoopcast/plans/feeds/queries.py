@@ -93,8 +93,7 @@ def stream_request_scoring(
 ) -> DataFrame:
     """Forecasts for arriving requests, from features and models that are stored beforehand."""
     folder = new_folder(spark, "request-scoring")
-    features_path, model_dir = f"{folder}/features", f"{folder}/models"
-    features = publish(team_features(spark, data_dir), features_path)
-    save_final_models(spark, data_dir, features, model_dir, settings)
-    job = RequestScoring(spark, folder, model_dir, features_path)
+    features = publish(team_features(spark, data_dir), folder, "features")
+    save_final_models(spark, data_dir, features, f"{folder}/models", settings)
+    job = RequestScoring(spark, folder, f"{folder}/models", f"{folder}/features")
     return replay(job, _playback(spark, data_dir, "matchup_requests"))

@@ -64,7 +64,7 @@ def score_all_pairs(
     save_final_models(spark, data_dir, features, f"{out_dir}/models", settings)
     pairs = possible_matchups(read_table(spark, data_dir, "compact_results"))
     forecasts = LeagueModels.load(spark, f"{out_dir}/models").forecast(pairs, features)
-    return publish(forecasts, f"{out_dir}/forecasts")
+    return publish(forecasts, out_dir, "forecasts")
 
 
 def prediction_explanations(

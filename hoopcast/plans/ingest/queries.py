@@ -9,7 +9,7 @@ from hoopcast.operators.elo import final_ratings
 from hoopcast.operators.features import FEATURES, SOURCE_TABLES, team_features
 from hoopcast.operators.games import both_sides
 from hoopcast.plans.ingest.refresh import refresh_features, restate_ratings
-from hoopcast.schemas import GAME, SEASON, TEAM_SEASON
+from hoopcast.schemas import BY_TEAM, GAME, SEASON, TEAM_SEASON
 from hoopcast.session import together
 from hoopcast.sources.input_folder import (
     INPUT_TABLES,
@@ -37,12 +37,10 @@ def load_input_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_files(read_input_folder(spark, export_input_folder(spark, data_dir)))
 
 
-def parse_result_files(
-    spark: SparkSession, data_dir: str, quarantine_path: str | None = None
-) -> DataFrame:
+def parse_result_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The games in the delivered result files. Bad lines go to quarantine with their reason."""
     lines = spool(parse_lines(read_table(spark, data_dir, "result_files")), "lines")
-    publish(rejected_lines(lines), quarantine_path or new_folder(spark, "quarantine"))
+    publish(rejected_lines(lines), out_dir or new_folder(spark, "result-files"), "quarantine")
     return accepted_games(lines)
 
 
@@ -53,7 +51,7 @@ def backfill_archive(spark: SparkSession, data_dir: str, store_dir: str | None =
     _, archive = together(
         spark,
         lambda: store.start_with(read_table(spark, data_dir, "compact_results")),
-        lambda: parse_result_files(spark, data_dir, f"{store_dir}/quarantine"),
+        lambda: parse_result_files(spark, data_dir, store_dir),
     )
     store.add_archive(archive)
     seasons = (
@@ -100,9 +98,8 @@ def elo_after_corrections(
     after = restate_ratings(
         path, touched_seasons(results, changes), corrected_games(results, changes)
     )
-    return before.withColumnRenamed("elo", "elo_before").join(
-        after.withColumnRenamed("elo", "elo_after"), list(TEAM_SEASON), "full"
-    )
+    both = before.withColumnRenamed("elo", "elo_before").join(after, BY_TEAM, "full")
+    return both.select(*TEAM_SEASON, "elo_before", F.col("elo").alias("elo_after"))
 
 
 def refresh_feature_store(
@@ -125,6 +122,6 @@ def refresh_feature_store(
     before = materialize(first_version.select(*TEAM_SEASON, F.col("games").alias("games_before")))
     arrivals = detailed.where(is_new).select(*SEASON).union(compact.where(is_new).select(*SEASON))
     refreshed = refresh_features(path, seasons_of(arrivals), detailed, compact, rankings)
-    return refreshed.join(before, list(TEAM_SEASON), "left").select(
+    return refreshed.join(before, BY_TEAM, "left").select(
         *TEAM_SEASON, F.zeroifnull("games_before").alias("games_before"), *FEATURES
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from hoopcast.distributed.seasons import Season, in_seasons
 from hoopcast.operators.elo import EloSettings, final_ratings
 from hoopcast.operators.features import FeatureSettings, team_features
-from hoopcast.schemas import TEAM_SEASON
+from hoopcast.schemas import BY_TEAM, TEAM_SEASON
 from hoopcast.sources.parquet import publish_seasons
 from hoopcast.sources.scratch import materialize
 
@@ -43,4 +43,4 @@ def restate_ratings(
     ratings = final_ratings(results.where(touched), settings)
     stored = results.sparkSession.read.schema(ratings.schema).parquet(path)
     rated_before = materialize(stored.where(touched).select(*TEAM_SEASON))
-    return publish_seasons(ratings.join(rated_before, list(TEAM_SEASON), "full"), path)
+    return publish_seasons(ratings.join(rated_before, BY_TEAM, "full"), path)

@@ -10,4 +10,5 @@ SELECT
     coalesce(early_games, 0) AS games_before,
     team_features.* EXCLUDE (league, season, team_id)
 FROM team_features
-LEFT JOIN (SELECT *, count(*) AS early_games FROM early GROUP BY ALL) USING (league, season, team_id)
+LEFT JOIN (SELECT *, count(*) AS early_games FROM early GROUP BY ALL)
+    USING (league, season, team_id)

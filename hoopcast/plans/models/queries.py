@@ -78,14 +78,12 @@ def feature_group_ablation(
     return validation.ablate(stored_matchups(spark, data_dir), settings=settings)
 
 
-def logistic_baseline(
-    spark: SparkSession, data_dir: str, weights_path: str | None = None
-) -> DataFrame:
+def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Held-out predictions of a four-weight model, the bar that the trees have to clear."""
     features = playing_features(spark, data_dir).select(*TEAM_SEASON, *linear.BASELINE_UNITS)
     matchups = stored_matchups(spark, data_dir, spool(features, "features"))
     predictions, weights = linear.logistic_baseline(matchups)
-    publish(weights, weights_path or new_folder(spark, "baseline-weights"))
+    publish(weights, out_dir or new_folder(spark, "logistic-baseline"), "weights")
     return predictions
 
 

@@ -12,10 +12,10 @@ WITH RECURSIVE sides AS MATERIALIZED (
     UNION ALL
     SELECT
         pass + 1, s.league, s.season, s.team_id, s.losses,
-        0.15 / n + 0.85 * (sum(if(win = 1, credit / o.losses, 0)) + min(unbeaten_credit) / n)
+        0.15 / n + 0.85 * (sum(if(win = 1, credit / o.losses, 0)) + min(unbeaten) / n)
     FROM sides AS s
     JOIN (
-        SELECT *, sum(if(losses = 0, credit, 0)) OVER (PARTITION BY league, season) AS unbeaten_credit
+        SELECT *, sum(if(losses = 0, credit, 0)) OVER (PARTITION BY league, season) AS unbeaten
         FROM passes
     ) AS o ON o.league = s.league AND o.season = s.season AND o.team_id = s.opp_team_id
     WHERE pass < 20

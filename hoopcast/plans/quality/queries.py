@@ -20,8 +20,8 @@ def validate_box_scores(
     clean, failing = quality.split_box_scores(read_table(spark, data_dir, "detailed_results"))
     _, quarantine = together(
         spark,
-        lambda: publish(clean, f"{out_dir}/clean"),
-        lambda: publish(failing, f"{out_dir}/quarantine"),
+        lambda: publish(clean, out_dir, "clean"),
+        lambda: publish(failing, out_dir, "quarantine"),
     )
     return quarantine.select("game_seq", F.explode("broken_rules").alias("rule"), *SEASON)
 

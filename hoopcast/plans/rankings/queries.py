@@ -32,7 +32,7 @@ def ranking_system_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ranking_coverage(
-    spark: SparkSession, data_dir: str, sketch_path: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """About how many teams each system ranks, per season and over all of them.
 
@@ -40,5 +40,5 @@ def approx_ranking_coverage(
     seasons without reading the rankings again.
     """
     sketches = rankings.coverage_sketches(read_table(spark, data_dir, "system_rankings"))
-    stored = publish(sketches, sketch_path or new_folder(spark, "coverage"))
+    stored = publish(sketches, out_dir or new_folder(spark, "coverage"), "coverage_sketches")
     return rankings.estimate_coverage(with_period(stored), "system_name", "period")

@@ -3,8 +3,9 @@
 WITH numbered AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY league, season, team_id ORDER BY day_num, win DESC, game_seq)
-            AS game_no,
+        row_number() OVER (
+            PARTITION BY league, season, team_id ORDER BY day_num, win DESC, game_seq
+        ) AS game_no,
         row_number() OVER (PARTITION BY league, season, team_id, win ORDER BY day_num, game_seq)
             AS result_no
     FROM result_sides

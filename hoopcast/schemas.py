@@ -4,6 +4,11 @@ SEASON = ("league", "season")
 TEAM_SEASON = (*SEASON, "team_id")
 GAME_KEY = (*SEASON, "day_num", "w_team_id", "l_team_id")
 
+# The same keys for grouping, joining and sorting. Spark compares the first key far faster than the
+# others, so the one with the most distinct values leads.
+BY_TEAM = list(reversed(TEAM_SEASON))
+BY_GAME = list(reversed(GAME_KEY))
+
 # Box-score counts: the suffix of the stored w_ and l_ columns, and the name from a team's own side.
 BOX_COUNTS = {
     "fgm": "fgm",

@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 from hoopcast.schemas import SEASON
 from hoopcast.session import empty_table
 from hoopcast.sources.filesystem import SharedPath
+from hoopcast.sources.scratch import materialize
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as the table at `path` and return that table."""
+def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write `rows` as the table `name` inside `folder` and return that table.
+
+    It takes the place of an earlier table of that name, but never of anything else.
+    """
+    path = f"{folder}/{name}"
+    entries = SharedPath(rows.sparkSession, path).names()
+    if not all(entry.startswith(("part-", "_", ".")) for entry in entries):
+        raise FileExistsError(f"{path} exists and is not a published table")
     rows.write.parquet(path, mode="overwrite")
     return _read_like(rows, path)
 
@@ -46,8 +54,8 @@ class AppendTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the finished folders, in rising order."""
-        root = SharedPath(self.spark, self.path)
-        numbers = (int(name.split("=")[1]) for name in root.folders_holding("version=*", "_SUCCESS"))
+        finished = SharedPath(self.spark, self.path).folders_holding("version=*", "_SUCCESS")
+        numbers = (int(name.removeprefix("version=")) for name in finished)
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, rows: DataFrame, version: int) -> None:
@@ -92,7 +100,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert, replace or delete the keys in `changes`, which holds one row for each."""
         if version and version % self.snapshot_every == 0:
-            changes = self._overlay(self.read(before=version), changes)
+            changes = self._overlay(self.read(before=version), materialize(changes))
         self.log.write(changes, version)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hoopcast.distributed.seasons import in_seasons, seasons_of
 from hoopcast.operators.corrections import PRECEDENCE, deciding_changes
-from hoopcast.schemas import GAME, GAME_KEY, SEASON, TABLES, ddl
+from hoopcast.schemas import BY_GAME, GAME, GAME_KEY, SEASON, TABLES, ddl
 from hoopcast.sources.parquet import AppendTable, KeyedTable
 from hoopcast.sources.result_files import LINE
 from hoopcast.sources.scratch import materialize
+from hoopcast.sources.tables import conform
 
 # `origin` is where a game first came from: the "feed", an "archive" or a "correction".
 COLUMNS = TABLES["compact_results"] | {
@@ -47,9 +48,9 @@ class ResultsStore:
         stored = self.table.read()
         values = [name for name in GAME if name not in GAME_KEY]
         first = F.min(F.struct(*LINE, *values)).alias("first")
-        offered = lines.groupBy(*GAME_KEY).agg(first).select(*GAME_KEY, "first.*")
+        offered = lines.groupBy(*BY_GAME).agg(first).select(*GAME_KEY, "first.*")
         known = stored.where(in_seasons(seasons_of(lines))).select(*GAME_KEY).distinct()
-        new = materialize(materialize(offered).join(known, list(GAME_KEY), "anti").orderBy(*LINE))
+        new = materialize(materialize(offered).join(known, BY_GAME, "anti").orderBy(*LINE))
         last_seq = stored.agg(F.max("game_seq")).first()[0] or 0
         numbered = new.withColumn("game_seq", F.monotonically_increasing_id() + last_seq + 1)
         self.table.upsert(_completed(numbered, origin="archive"), self.table.next_version())
@@ -75,5 +76,5 @@ class ResultsStore:
 
 
 def _completed(games: DataFrame, origin: str) -> DataFrame:
-    absent = {name: F.lit(None).cast(COLUMNS[name]) for name in COLUMNS if name not in games.columns}
-    return games.withColumns(absent | {"origin": F.lit(origin), "is_void": F.lit(False)})
+    marked = games.withColumns({"origin": F.lit(origin), "is_void": F.lit(False)})
+    return conform(marked, COLUMNS)

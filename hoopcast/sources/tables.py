@@ -13,3 +13,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def conform(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Exactly `columns`, in order. Those that `rows` lacks are null."""
+    nulls = {name: f"cast(null as {kind}) as {name}" for name, kind in columns.items()}
+    return rows.selectExpr(*(name if name in rows.columns else nulls[name] for name in columns))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.operators.calendar import game_date
 from hoopcast.operators.games import total_points
-from hoopcast.schemas import GAME, GAME_KEY, SEASON, ddl
+from hoopcast.schemas import BY_GAME, GAME, GAME_KEY, SEASON, ddl
 from hoopcast.sources.scratch import cached
 from hoopcast.streaming.job import FeedJob
 
@@ -27,7 +27,7 @@ class DistinctGames(FeedJob):
         # In a stream this is the time of the batch, which is logged and kept when it is retried.
         stamped = results.withColumn("batch_time", F.current_timestamp())
         values = [name for name in GAME if name not in GAME_KEY]
-        return stamped.groupBy(*GAME_KEY).agg(
+        return stamped.groupBy(*BY_GAME).agg(
             F.min(F.struct("batch_time", "game_seq", *values)).alias("first"),
             F.max("batch_time").alias("last_batch_time"),
         )
@@ -73,7 +73,7 @@ class BoxScoreMatch(FeedJob):
         arrivals = reports(results, "result")
         delay = (F.col("box_at") - F.col("result_at")).cast("decimal(24, 6)")
         pairs = (
-            arrivals.join(reports(box_scores, "box"), list(GAME_KEY))
+            arrivals.join(reports(box_scores, "box"), BY_GAME)
             .where(delay.between(*self.seconds_allowed))
             .select(
                 "result_seq",
@@ -106,7 +106,9 @@ class FeedMonitor(FeedJob):
     """The volume, scoring and lateness of the results feed, over a week that slides by a day."""
 
     output_mode = "update"
-    SCHEMA = "league string, start_date date, reports bigint, avg_points double, late_reports bigint"
+    SCHEMA = (
+        "league string, start_date date, reports bigint, avg_points double, late_reports bigint"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -8,7 +8,7 @@ from hoopcast.operators.elo import EloSettings, final_ratings
 from hoopcast.operators.form import FORM_LENGTH, RECENT_SOURCES, form_measures, last_games
 from hoopcast.operators.games import both_sides, measured_games, victory_margin
 from hoopcast.operators.summaries import summarise_seasons
-from hoopcast.schemas import GAME, SEASON, TEAM_SEASON, ddl
+from hoopcast.schemas import BY_TEAM, GAME, SEASON, TEAM_SEASON, ddl
 from hoopcast.sources.results_store import ResultsStore
 from hoopcast.sources.scratch import cached
 from hoopcast.streaming.job import FeedJob
@@ -77,11 +77,11 @@ class LiveRecentForm(FeedJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(last_games(batch, self.length).drop("recency")) as arrived:
-            stored = self.form.read(before=batch_id).join(arrived, list(TEAM_SEASON), "semi")
+            stored = self.form.read(before=batch_id).join(arrived, BY_TEAM, "semi")
             contenders = stored.select(*TEAM_SEASON, F.inline("kept")).unionByName(arrived)
             form = (
                 last_games(contenders, self.length)
-                .groupBy(*TEAM_SEASON)
+                .groupBy(*BY_TEAM)
                 .agg(*form_measures(), F.collect_list(F.struct(*self.KEPT)).alias("kept"))
             )
             self.form.upsert(form, batch_id)
@@ -111,7 +111,7 @@ class LiveElo(FeedJob):
         touched = seasons_of(self.games.read_versions([batch_id]))
         games = self.games.read().where(in_seasons(touched))
         played = summarise_seasons(both_sides(games), "games")
-        ratings = final_ratings(games, self.settings).join(played, list(TEAM_SEASON))
+        ratings = final_ratings(games, self.settings).join(played, BY_TEAM)
         self.ratings.upsert(ratings, batch_id)
 
     def result(self) -> DataFrame:
@@ -147,7 +147,7 @@ class CorrectedStandings(FeedJob):
         added = self._contributions(changes.where("not is_void"), sign=1)
         withdrawn = self._contributions(changes.select("old.*").where("not is_void"), sign=-1)
         moves = added.union(withdrawn)
-        affected = self.standings.read(before=version).join(moves, list(TEAM_SEASON), "semi")
+        affected = self.standings.read(before=version).join(moves, BY_TEAM, "semi")
         self.standings.upsert(self._summed(affected.unionByName(moves)), version)
 
     def result(self) -> DataFrame:
@@ -159,4 +159,4 @@ class CorrectedStandings(FeedJob):
         return both_sides(games.select(*GAME)).select(*TEAM_SEASON, *signed)
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*TEAM_SEASON).agg(*(F.sum(name).alias(name) for name in self.TOTALS))
+        return rows.groupBy(*BY_TEAM).agg(*(F.sum(name).alias(name) for name in self.TOTALS))

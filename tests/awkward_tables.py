@@ -90,13 +90,13 @@ RESULT_FILES = {
     "W_null.csv": None,
 }
 
-TEAM_NAMES = (None, "", " Padded ", 'Say "Hi", Tech', "Žilina Üni", "Two\nLines", "#1\\", "x" * 1200)
+TEAM_NAMES = (None, "", " Padded ", 'Say "Hi", Tech', "Žilina", "Two\nLines", "#1\\", "x" * 1200)
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     rng = random.Random(seed)
     seasons = [(league, year) for league, years in SEASONS.items() for year in years]
-    played = [_random_game(rng, *season, rng.randrange(133)) for season in seasons for _ in range(90)]
+    played = [_random_game(rng, *season, rng.randrange(133)) for season in sorted(seasons * 90)]
     played += [game(1101, 1102, season=2025, day_num=60, reported_at=datetime(2025, 1, 1))] * 25
     played += [game(21101, 1000, season=2025), game(21102, 21102, season=2025)]
     compact = _reported(rng, played)
@@ -144,7 +144,8 @@ def _random_game(rng: random.Random, league: str, season: int, day: int) -> dict
     for side in "wl":
         row[f"{side}_score"] = 2 * row[f"{side}_fgm"] + row[f"{side}_fgm3"] + row[f"{side}_ftm"]
     filed = datetime(season - 1, 11, 1) + timedelta(days=row["day_num"])
-    return row | {"w_loc": rng.choice("HHAN"), "num_ot": rng.choice((0, 0, 1)), "reported_at": filed}
+    venue, overtimes = rng.choice("HHAN"), rng.choice((0, 0, 1))
+    return row | {"w_loc": venue, "num_ot": overtimes, "reported_at": filed}
 
 
 def _reported(rng: random.Random, games: list[dict]) -> list[dict]:

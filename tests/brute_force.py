@@ -46,7 +46,8 @@ def elo(games: list[dict], k=20, start=1500, home=70, carryover=0.0) -> dict[tup
             a, b = game["w_team_id"], game["l_team_id"]
             gap = now[a] - now[b]
             upset = 1 / (1 + 10 ** ((gap + home * VENUE_SIGNS.get(game["w_loc"], 0)) / 400))
-            points = k * upset * math.log1p(abs(game["w_score"] - game["l_score"])) / (1 + gap / 2200)
+            margin = abs(game["w_score"] - game["l_score"])
+            points = k * upset * math.log1p(margin) / (1 + gap / 2200)
             now[a], now[b] = now[a] + points, now[b] - points
         for team in teams:
             latest[league, team] = now[team]
@@ -60,7 +61,7 @@ def margin_ratings(games: list[dict]) -> dict[tuple, float]:
     for season, played in by_season(two_sided(scored(games))).items():
         teams = sorted({game[side] for game in played for side in ("w_team_id", "l_team_id")})
         design = np.array(
-            [[(team == g["w_team_id"]) - (team == g["l_team_id"]) for team in teams] for g in played]
+            [[(t == g["w_team_id"]) - (t == g["l_team_id"]) for t in teams] for g in played]
         )
         margins = [g["w_score"] - g["l_score"] - 3 * VENUE_SIGNS.get(g["w_loc"], 0) for g in played]
         solved = np.linalg.solve(design.T @ design + np.eye(len(teams)), design.T @ margins)

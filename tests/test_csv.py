@@ -28,7 +28,8 @@ def test_any_line_break_survives_inside_a_cell(spark, tmp_path):
 
 
 def test_plain_files_bind_by_name_and_keep_their_order(spark, small_dir, tmp_path):
-    loaded = read_input_folder(spark, write_plain_csv_folder(small_dir, tmp_path))["compact_results"]
+    folder = write_plain_csv_folder(small_dir, tmp_path)
+    loaded = read_input_folder(spark, folder)["compact_results"]
     assert len(by_key(loaded, "game_seq")) == len(read_rows(small_dir, "compact_results"))
     actual, expected = (
         rows.orderBy("league", "game_seq").drop("game_seq", "reported_at").collect()
@@ -52,7 +53,7 @@ def test_result_files_match_a_plain_parser(spark, request, tables, tmp_path):
         games, bad_lines = brute_force.parse_file(file["file_name"], file["csv_text"])
         accepted |= {(row["file_name"], row["line_no"]): row for row in games}
         rejected |= {(file["file_name"], number) for number in bad_lines}
-    parsed = by_key(parse_result_files(spark, data_dir, quarantine), "file_name", "line_no")
+    parsed = by_key(parse_result_files(spark, data_dir, str(tmp_path)), "file_name", "line_no")
     assert {line: row.asDict() for line, row in parsed.items()} == accepted
     assert by_key(spark.read.parquet(quarantine), "file_name", "line_no").keys() == rejected
 
@@ -66,8 +67,8 @@ def test_quarantine_says_why(spark, tmp_path):
         "1,,3,4": "missing_key",
     }
     file = {"file_name": "M", "csv_text": "\n".join(["Season,DayNum,WTeamID,LTeamID", *reasons])}
-    quarantine = str(tmp_path / "quarantine")
-    assert parse_result_files(spark, write_tables(tmp_path, result_files=[file]), quarantine).isEmpty()
+    data_dir, quarantine = write_tables(tmp_path, result_files=[file]), str(tmp_path / "quarantine")
+    assert parse_result_files(spark, data_dir, str(tmp_path)).isEmpty()
     assert {row.line: row.reason for row in spark.read.parquet(quarantine).collect()} == reasons
 
 

@@ -22,7 +22,8 @@ from tests.support import assert_same_table, by_key, game, read_rows, table, val
 def test_a_first_ten_point_win(spark, venue, points):
     games = table(spark, "compact_results", [game(1, 2, w_loc=venue)])
     ratings = by_key(final_ratings(games), "team_id")
-    assert (ratings[1].elo, ratings[2].elo) == pytest.approx((1500 + points, 1500 - points), abs=1e-6)
+    assert ratings[1].elo == pytest.approx(1500 + points, abs=1e-6)
+    assert ratings[2].elo == pytest.approx(1500 - points, abs=1e-6)
 
 
 def test_games_count_in_order_of_day_not_of_arrival(spark):
@@ -52,7 +53,8 @@ def assert_carried_over(ratings, games):
 
 
 def test_carryover_matches_a_plain_loop(spark, awkward_dir):
-    assert_carried_over(elo_carryover(spark, awkward_dir), read_rows(awkward_dir, "compact_results"))
+    games = read_rows(awkward_dir, "compact_results")
+    assert_carried_over(elo_carryover(spark, awkward_dir), games)
 
 
 def test_blocks_give_the_ratings_of_one_task(spark, configure, medium_dir):
@@ -64,7 +66,7 @@ def test_blocks_give_the_ratings_of_one_task(spark, configure, medium_dir):
 
 def test_lanes_cut_in_time_carry_ratings_across_cuts_and_seasons(spark, configure, awkward_dir):
     games = read_rows(awkward_dir, "compact_results")
-    games = [row for row in games if row["season"] == 2025 or row["day_num"] < 12 < row["game_seq"]]
+    games = [row for row in games if row["season"] == 2025 or row["day_num"] < 12]
     configure({GAMES_PER_TASK: 40})
     assert_carried_over(carried_ratings(table(spark, "compact_results", games)), games)
 

@@ -20,7 +20,7 @@ def test_quantiles_of_game_measures(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     games = run_sql(sql_definition("game_efficiency"), data_dir).to_pandas()
     rows = by_key(approx_efficiency_quantiles(spark, data_dir), "league", "period", "metric", "pct")
-    periods = {(league, str(year)): part for (league, year), part in games.groupby(["league", "season"])}
+    periods = dict(iter(games.groupby(["league", games["season"].astype(str)])))
     periods |= {(league, "all"): part for league, part in games.groupby("league")}
     assert len(rows) == len(periods) * 4 * 7
     for (league, period, metric, pct), row in rows.items():
@@ -49,10 +49,10 @@ def test_coverage_of_ranking_systems(spark, awkward_dir, tmp_path):
         GROUP BY GROUPING SETS ((system_name, season), (system_name))
     """
     expected = {tuple(row.values()) for row in run_sql(exact, awkward_dir).to_pylist()}
-    estimates = approx_ranking_coverage(spark, awkward_dir, str(tmp_path / "sketches"))
+    estimates = approx_ranking_coverage(spark, awkward_dir, str(tmp_path))
     assert set(map(tuple, estimates.collect())) == expected
 
-    two_seasons = spark.read.parquet(str(tmp_path / "sketches")).where("season <= 2022")
+    two_seasons = spark.read.parquet(str(tmp_path / "coverage_sketches")).where("season <= 2022")
     assert estimate_coverage(two_seasons).first().approx_teams == 17
 
 

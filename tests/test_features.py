@@ -78,17 +78,18 @@ def test_a_days_win_comes_before_its_loss(spark):
 
 def test_schedule_strength_counts_every_meeting(spark):
     games = table(spark, "compact_results", [game(1, 2), game(1, 2), game(3, 1)])
-    strength = {row.team_id: row.sos_win_pct for row in schedule_strength(both_sides(games)).collect()}
+    strength = dict(schedule_strength(both_sides(games)).select("team_id", "sos_win_pct").collect())
     assert strength == pytest.approx({1: 1 / 3, 2: 2 / 3, 3: 2 / 3})
 
 
 def test_settings_choose_the_ranking_day_and_the_form_length(spark):
     games = [game(1101, 1102), game(1102, 1101, day_num=2)]
     edition = {"season": 2024, "ranking_day_num": 132, "system_name": "A", "team_id": 1101}
+    ranks = [edition | {"ordinal_rank": rank} for rank in (1, 2, 3, 10, None)]
     tables = (
         table(spark, "detailed_results", games),
         table(spark, "compact_results", games),
-        table(spark, "system_rankings", [edition | {"ordinal_rank": n} for n in (1, 2, 3, 10, None)]),
+        table(spark, "system_rankings", ranks),
     )
     usual = by_key(team_features(*tables), "team_id")[1101]
     settings = FeatureSettings(form_length=1, ranking_day=132)
@@ -100,7 +101,8 @@ def test_settings_choose_the_ranking_day_and_the_form_length(spark):
 def test_features_do_not_depend_on_how_rows_are_stored(spark, awkward_dir):
     shuffled = (rows.repartition(5) for rows in read_tables(spark, awkward_dir, *SOURCE_TABLES))
     assert len(FEATURES) == 37
-    assert_same_table(team_features(*shuffled), run_sql(sql_definition("team_features"), awkward_dir))
+    expected = run_sql(sql_definition("team_features"), awkward_dir)
+    assert_same_table(team_features(*shuffled), expected)
 
 
 def test_any_extra_feature_becomes_three_model_inputs(spark):
@@ -118,7 +120,12 @@ def test_any_extra_feature_becomes_three_model_inputs(spark):
 
 
 def test_the_first_team_decides_a_requests_league(spark):
-    leagues = {"2024_2999_3001": "M", "2024_71101_71102": "M", "2024_3000_3001": "W", "2024_x_1": None}
+    leagues = {
+        "2024_2999_3001": "M",
+        "2024_71101_71102": "M",
+        "2024_3000_3001": "W",
+        "2024_x_1": None,
+    }
     requests = table(spark, "matchup_requests", [{"matchup_id": text} for text in leagues])
     assert {row.matchup_id: row.league for row in parse_requests(requests).collect()} == leagues
 

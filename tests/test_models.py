@@ -33,7 +33,8 @@ def predictions(matchups):
 
 
 def brier_by_league(predicted) -> dict:
-    return ((predicted["pred"] - predicted["target"]) ** 2).groupby(predicted["league"]).mean().to_dict()
+    errors = (predicted["pred"] - predicted["target"]) ** 2
+    return errors.groupby(predicted["league"]).mean().to_dict()
 
 
 def test_the_full_model_has_the_documented_settings(spark):
@@ -145,9 +146,8 @@ def test_calibration_bins_hold_their_lower_edge_and_the_last_holds_one(spark):
 
 
 def test_logistic_baseline_is_at_the_minimum(spark, awkward_dir, tmp_path):
-    path = str(tmp_path / "weights")
-    predicted = by_key(models.logistic_baseline(spark, awkward_dir, path), "game_seq")
-    weights = by_key(spark.read.parquet(path), "league", "feature")
+    predicted = by_key(models.logistic_baseline(spark, awkward_dir, str(tmp_path)), "game_seq")
+    weights = by_key(spark.read.parquet(str(tmp_path / "weights")), "league", "feature")
     games = run_sql(sql_definition("training_matchups"), awkward_dir).to_pandas()
     expected = {}
     for league, rows in games.groupby("league"):

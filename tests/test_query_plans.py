@@ -53,7 +53,8 @@ def test_a_record_reads_no_box_counts(spark, small_dir):
 
 
 def test_the_ranking_day_reaches_the_scan(spark, small_dir):
-    assert "EqualTo(ranking_day_num,133)" in final_plan(rankings.ranking_consensus(spark, small_dir))
+    plan = final_plan(rankings.ranking_consensus(spark, small_dir))
+    assert "EqualTo(ranking_day_num,133)" in plan
 
 
 def test_last_games_are_cut_before_the_shuffle(spark, small_dir):

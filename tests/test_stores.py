@@ -13,7 +13,7 @@ from hoopcast.plans.definitions import sql_definition
 from hoopcast.plans.ingest.queries import apply_corrections, backfill_archive
 from hoopcast.plans.ingest.refresh import refresh_features, restate_ratings
 from hoopcast.schemas import GAME_KEY
-from hoopcast.sources.parquet import AppendTable, KeyedTable, publish_seasons
+from hoopcast.sources.parquet import AppendTable, KeyedTable, publish, publish_seasons
 from hoopcast.sources.results_store import ResultsStore
 from hoopcast.sources.scratch import SHARED_FOLDER, new_folder, shared_folder
 from hoopcast.sources.tables import read_tables
@@ -50,10 +50,13 @@ def test_backfill_adds_each_missing_game_once(spark, awkward_dir, tmp_path):
         for season, games in brute_force.by_season(stored).items()
     }
 
-    assert set(map(tuple, backfill_archive(spark, awkward_dir, str(tmp_path)).collect())) == expected
+    def backfill() -> set[tuple]:
+        return set(map(tuple, backfill_archive(spark, awkward_dir, str(tmp_path)).collect()))
+
+    assert backfill() == expected
     files = data_files(tmp_path / "results")
     assert {path.parts[2] for path in files if path.parts[0] == "version=1"} == {"season=2015"}
-    assert set(map(tuple, backfill_archive(spark, awkward_dir, str(tmp_path)).collect())) == expected
+    assert backfill() == expected
     assert files <= data_files(tmp_path / "results")
 
 
@@ -72,7 +75,8 @@ def test_corrections_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path)
 def test_feature_refresh_leaves_other_seasons_alone(spark, small_dir, tmp_path):
     detailed, compact, rankings = read_tables(spark, small_dir, *SOURCE_TABLES)
     early = "league = 'W' or season < 2025 or day_num < 60"
-    publish_seasons(team_features(detailed.where(early), compact.where(early), rankings), str(tmp_path))
+    first_version = team_features(detailed.where(early), compact.where(early), rankings)
+    publish_seasons(first_version, str(tmp_path))
     before = data_files(tmp_path)
     refreshed = refresh_features(str(tmp_path), [("M", 2025)], detailed, compact, rankings)
     assert {str(path.parent) for path in before ^ data_files(tmp_path)} == {"league=M/season=2025"}
@@ -114,6 +118,14 @@ def test_keyed_table_through_updates_deletes_and_snapshots(spark, tmp_path):
     }
 
 
+def test_publishing_replaces_its_own_table_and_nothing_else(spark, tmp_path):
+    publish(spark.range(5), str(tmp_path), "numbers")
+    assert publish(spark.range(2), str(tmp_path), "numbers").count() == 2
+    (tmp_path / "numbers" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(3), str(tmp_path), "numbers")
+
+
 def test_scratch_space_is_inside_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert folder == spark.conf.get(SHARED_FOLDER, folder)
