@@ -2,36 +2,55 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.sources.scratch import spool
+from hoopcast.scratch import materialize, spool
 
 
-def label_components(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+def label_components(edges: DataFrame, group: Sequence[str], edges_per_task: int) -> DataFrame:
     """A `label` per `node` of `edges` (`node`, `other`), shared by exactly the connected nodes.
 
     `edges` must hold both directions. In each pass every node merges into the neighbour with the
     lowest hash. That shrinks any graph geometrically, so even a long chain takes few passes, and
-    it needs only partial aggregates and joins, so a node with very many edges is no obstacle.
+    it needs only partial aggregates and joins, so a node with very many edges is no obstacle. Once
+    no group has more than `edges_per_task` edges left, one task each merges the rest.
     """
-    node_key = [*group, "node"]
+    node_key = ["node", *group]
     merges = []
-    edges = spool(edges.where("node != other").select(*node_key, "other").distinct(), "edges")
-    while not edges.isEmpty():
+    while not edges.groupBy(*group).count().where(F.col("count") > edges_per_task).isEmpty():
         own, theirs = (F.xxhash64(F.lit(len(merges)), name) for name in ("node", "other"))
         label = F.when(F.min(theirs) < own, F.min_by("other", theirs)).otherwise(F.col("node"))
-        merge = spool(edges.groupBy(*node_key).agg(label.alias("label")), "merges")
-        merges.append(merge)
-        for _ in ("one end", "the other end"):
-            edges = edges.join(merge, node_key).select(*group, "other", "label")
-            edges = edges.toDF(*node_key, "other")
-        edges = spool(edges.where("node != other").distinct(), "edges")
-
-    labels = edges.withColumnRenamed("other", "label")
+        merges.append(materialize(edges.groupBy(*node_key).agg(label.alias("label"))))
+        merged = _relabel_and_turn(_relabel_and_turn(edges, merges[-1], group), merges[-1], group)
+        edges = spool(merged.where("node != other").distinct(), "edges")
+
+    schema = f"{edges.select(*group).schema.toDDL()}, node bigint, label bigint"
+    labels = edges.groupBy(*group).applyInArrow(_merge_in_task, schema)
     for merge in reversed(merges):
-        later = labels.toDF(*group, "label", "final")
-        labels = merge.join(later, [*group, "label"], "left").select(
+        later = labels.withColumnRenamed("label", "final").withColumnRenamed("node", "label")
+        labels = merge.join(later, ["label", *group], "left").select(
             *node_key, F.coalesce("final", "label").alias("label")
         )
     return labels
+
+
+def _relabel_and_turn(edges: DataFrame, merge: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Replace each edge's `node` by its label and reverse the edge, so its other end is next."""
+    labelled = edges.join(merge, ["node", *group])
+    return labelled.select(*group, F.col("other").alias("node"), F.col("label").alias("other"))
+
+
+def _merge_in_task(edges: pa.Table) -> pa.Table:
+    """Hook each tree's root onto the lowest root next to it, and flatten, until none differ."""
+    nodes, first_edges, ends = np.unique(edges["node"], return_index=True, return_inverse=True)
+    other_ends = np.searchsorted(nodes, edges["other"])
+    root = np.arange(len(nodes))
+    while (root[ends] != root[other_ends]).any():
+        np.minimum.at(root, root[ends], root[other_ends])
+        while (root != root[root]).any():
+            root = root[root]
+    one_per_node = edges.drop(["other"]).take(first_edges)
+    return one_per_node.append_column("label", pa.array(nodes[root]))

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopcast.scratch import materialize, spool
 from hoopcast.session import shuffle_width
-from hoopcast.sources.scratch import materialize, spool
 
 CELL_SIZE = 16_384
 QUERIES_PER_PRODUCT = 256
@@ -98,21 +98,17 @@ def _tiles(rows: DataFrame, name: str) -> DataFrame:
     shards = rows.groupBy(*CELL).agg(F.ceil(F.count("*") / CELL_SIZE).alias("shards"))
     return (
         rows.join(materialize(shards), CELL)
-        .groupBy(*CELL, F.pmod(F.xxhash64("id"), "shards").alias("shard"))
+        .groupBy(*CELL, F.pmod(F.xxhash64("id"), "shards").alias(f"{name}_shard"))
         .agg(F.collect_list(F.struct("id", "point")).alias(name))
-        .drop("shard")
     )
 
 
 def _search(visits: DataFrame, tiles: DataFrame, k: int) -> DataFrame:
     """The best `k` candidates of each query over all the cells that it visits."""
     meetings = _tiles(visits, "queries").join(tiles, CELL)
-    first_ids = {"query": F.col("queries")[0]["id"], "candidate": F.col("candidates")[0]["id"]}
-    schema = (
-        meetings.withColumns({**first_ids, "distance": F.lit(None).cast("double")})
-        .select("space", *first_ids, "distance")
-        .schema
-    )
+    ids = ("queries[0].id as query", "candidates[0].id as candidate")
+    schema = meetings.selectExpr("space", *ids, "double(null) as distance").schema
+    tasks = shuffle_width(visits.sparkSession)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +116,7 @@ def _search(visits: DataFrame, tiles: DataFrame, k: int) -> DataFrame:
                 yield from _closest(space, queries.values, candidates.values, k)
 
     closest = (
-        meetings.repartition(shuffle_width(visits.sparkSession), "space", *first_ids.values())
+        meetings.repartition(tasks, *CELL, "queries_shard", "candidates_shard")
         .select("space", "queries", "candidates")
         .mapInArrow(compare, schema)
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hoopcast.distributed.lookup import join_team
 from hoopcast.distributed.seasons import Season, route_by_size
 from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON, ddl
-from hoopcast.sources.scratch import PassState, spool
+from hoopcast.scratch import PassState, spool
 
 # Maps a team's or a link's values, looked up by name, to new values by name.
 Formulas = Callable[[Any], dict[str, Any]]

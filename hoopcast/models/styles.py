@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hoopcast.distributed.seasons import latest_seasons
 from hoopcast.operators.similarity import standardised_points
 from hoopcast.schemas import TEAM_SEASON
+from hoopcast.scratch import materialize
 from hoopcast.session import concurrently, stack
-from hoopcast.sources.scratch import materialize
 
 STYLE_FEATURES = ("avg_poss", "or_pct", "to_pct", "ft_rate")
 

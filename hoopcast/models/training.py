@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from hoopcast.distributed.medians import column_medians
 from hoopcast.operators.matchups import feature_of, input_names
+from hoopcast.scratch import materialize
 from hoopcast.session import small_table
 from hoopcast.sources.parquet import publish
-from hoopcast.sources.scratch import materialize
 
 # A fit runs thousands of short jobs, so its tasks should be neither tiny nor large.
 FEWEST_ROWS_PER_TASK = 10_000

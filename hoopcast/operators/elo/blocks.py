@@ -7,12 +7,17 @@ once it knows two kinds of ratings from other blocks:
 * a guest's rating going into a game between lanes, which both lanes play, and
 * the rating that one of its own teams brings from the lane's previous block.
 
-These ratings start as guesses. Every pass plays all blocks in parallel and passes the results on,
+These ratings start as guesses. Every pass plays blocks in parallel and passes the results on,
 until none changes. A game depends only on earlier games, so the passes end at the very ratings
 that a single run in order would give. They end quickly, because only a few percent of an error in
 an opponent's rating carries over into a team's own.
 """
 
+import math
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import cycle
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,8 +28,8 @@ from hoopcast.distributed.running import chunk_offsets
 from hoopcast.functions.numbers import floor_div
 from hoopcast.functions.teams import IDS_PER_CIRCUIT, is_catch_all
 from hoopcast.operators.elo.fold import Played, play
+from hoopcast.scratch import PassState, cached, materialize, spool
 from hoopcast.session import games_per_task, shuffle_width
-from hoopcast.sources.scratch import PassState, spool
 
 # Passes stop once no exchanged rating moves by more than this many Elo points.
 TOLERANCE = 1e-10
@@ -34,14 +39,16 @@ TASK_GAMES_PER_CIRCUIT = 50_000
 
 BLOCK = ("lane", "part")
 
+Report = Callable[[Played], pa.Table]
+
 
-def games_in_blocks(games: DataFrame, keys: list[str], start: float, schema) -> DataFrame:
+def games_in_blocks(games: DataFrame, keys: list[str], start: float, schema: str) -> DataFrame:
     """`Played.rated_games` of all games. The winner's lane reports a game between lanes."""
 
     def report(played: Played) -> pa.Table:
         return played.rated_games(keys).filter(pc.not_equal(played.games["guest_side"], 1))
 
-    return _play_until_settled(games, keys, start, None, report, schema)
+    return Blocks(games, keys, start).settled(report, schema)
 
 
 def ratings_in_blocks(
@@ -53,47 +60,69 @@ def ratings_in_blocks(
         return played.labelled([*keys, "part"], team_id=played.team_ids, elo=played.ratings)
 
     schema = f"{games.select(*keys).schema.toDDL()}, part bigint, team_id bigint, elo double"
-    closings = _play_until_settled(games, keys, start, openings, report, schema)
+    closings = Blocks(games, keys, start, openings).settled(report, schema)
     return closings.groupBy(*keys, "team_id").agg(F.max_by("elo", "part").alias("elo"))
 
 
-def _play_until_settled(games, keys, start, openings, report, schema) -> DataFrame:
-    spark = games.sparkSession
-    block = [*keys, *BLOCK]
-    address = [*block, "is_guest", "ref"]
-    dealt = spool(_deal(games, keys), "elo-blocks")
-    # Cached in the layout of the cogroup, so that a pass shuffles only the exchanged ratings.
-    seated = dealt.drop("to_lane", "to_part").repartition(shuffle_width(spark), *block)
-    seated = seated.sortWithinPartitions(*block).persist()
-    stays = _stays(dealt, keys)
-    first_ratings = None if openings is None else spool(_first(stays, openings, keys), "elo-starts")
+class Blocks:
+    """Games dealt into blocks. `keys` name the groups, such as seasons, that share no ratings.
 
-    def run(mail: DataFrame, emit, emitted_schema) -> DataFrame:
-        def play_block(block_games: pa.Table, inbox: pa.Table) -> pa.Table:
+    The ratings that blocks exchange are called mail. A row of it names the block that sends it,
+    the block that it goes to, what it is about (`is_guest`, `ref`) and the `rating`.
+    """
+
+    def __init__(
+        self, games: DataFrame, keys: list[str], start: float, openings: DataFrame | None = None
+    ):
+        self._spark, self._start = games.sparkSession, start
+        self._keys, self._block = keys, [*keys, *BLOCK]
+        dealt = spool(_deal(games, keys), "elo-blocks")
+        stays = _stays(dealt, keys)
+        self._routes = spool(_routes(dealt, stays, keys), "elo-routes")
+        self._openings = [] if openings is None else [materialize(_first(stays, openings, keys))]
+        seated = dealt.drop("to_lane", "to_part")
+        seated = seated.repartition(shuffle_width(self._spark), *self._block)
+        self._games = seated.sortWithinPartitions(*self._block)
+
+    def settled(self, report: Report, schema: str) -> DataFrame:
+        """What `report` makes of every block, once the mail has stopped changing.
+
+        Nearly all mail goes between circuits and catch-all ids. The two take turns, so that each
+        plays with the other's newest ratings, which halves the work.
+        """
+        turns = [~is_catch_all(F.col("lane")), is_catch_all(F.col("lane"))]
+        states = [PassState(self._spark, "elo-mail") for _ in turns]
+        mail = [self._routes.where(turn).withColumn("rating", F.lit(self._start)) for turn in turns]
+        moved = [math.inf for _ in turns]
+        # The games stay in the layout of the cogroup, so that a pass shuffles only mail.
+        with cached(self._games):
+            for side, turn in cycle(enumerate(turns)):
+                mail[side] = states[side].keep(self._resend(mail[side], turn, mail))
+                moved[side] = mail[side].agg(F.max("moved")).first()[0] or 0.0
+                if max(moved) <= TOLERANCE:
+                    return spool(self._play(F.lit(True), mail, report, schema), "elo-results")
+
+    def _resend(self, sent: DataFrame, turn: Column, mail: list[DataFrame]) -> DataFrame:
+        """The mail of the blocks in `turn` after they play again, and how far each row `moved`."""
+        address = ["ref", "is_guest", *self._block]
+        schema = sent.select(*address, F.col("rating").alias("update")).schema.toDDL()
+        outbox = self._play(turn, mail, partial(_outbox, block=self._block), schema)
+        changes = {"moved": F.abs(F.col("update") - F.col("rating")), "rating": F.col("update")}
+        return sent.join(outbox, address).withColumns(changes).drop("update")
+
+    def _play(self, turn: Column, mail: list[DataFrame], report: Report, schema: str) -> DataFrame:
+        """Play each block in `turn` with the mail that is addressed to it."""
+        start = self._start
+
+        def play_block(games: pa.Table, inbox: pa.Table) -> pa.Table:
             for_guests = inbox["is_guest"]
-            own = inbox.filter(pc.invert(for_guests))
-            return emit(play(block_games, start, own, inbox.filter(for_guests)))
-
-        inbox = mail.select(*keys, "to_lane", "to_part", "is_guest", "ref", "rating")
-        inbox = inbox.toDF(*address, "rating")
-        if first_ratings is not None:
-            inbox = inbox.unionByName(first_ratings)
-        blocks = seated.groupBy(*block).cogroup(inbox.groupBy(*block))
-        return blocks.applyInArrow(play_block, emitted_schema)
-
-    state = PassState(spark, "elo-passes")
-    try:
-        mail = state.keep(_routes(dealt, stays, keys).withColumn("rating", F.lit(start)))
-        outbox_schema = mail.select(*address, F.col("rating").alias("sent")).schema
-        moved = float("inf")
-        while moved > TOLERANCE:
-            outbox = run(mail, lambda played: _outbox(played, block), outbox_schema)
-            updates = {"moved": F.abs(F.col("sent") - F.col("rating")), "rating": F.col("sent")}
-            mail = state.keep(mail.join(outbox, address).withColumns(updates).drop("sent"))
-            moved = mail.agg(F.max("moved")).first()[0] or 0.0
-        return spool(run(mail, report, schema), "elo-results")
-    finally:
-        seated.unpersist()
+            for_members = pc.invert(for_guests)
+            return report(play(games, start, inbox.filter(for_members), inbox.filter(for_guests)))
+
+        fields = (*self._keys, "to_lane as lane", "to_part as part", "is_guest", "ref", "rating")
+        inbox = reduce(DataFrame.union, (x.selectExpr(*fields) for x in mail + self._openings))
+        games, inbox = (rows.where(turn).groupBy(*self._block) for rows in (self._games, inbox))
+        return games.cogroup(inbox).applyInArrow(play_block, schema)
 
 
 def _outbox(played: Played, block: list[str]) -> pa.Table:
@@ -105,7 +134,7 @@ def _outbox(played: Played, block: list[str]) -> pa.Table:
         block,
         is_guest=np.repeat([True, False], [len(hosts), len(played.team_ids)]),
         ref=np.concatenate([played.games["game_seq"].to_numpy()[hosted], played.team_ids]),
-        sent=np.concatenate([hosts, played.ratings]),
+        update=np.concatenate([hosts, played.ratings]),
     )
 
 
@@ -175,12 +204,12 @@ def _routes(dealt: DataFrame, stays: DataFrame, keys: list[str]) -> DataFrame:
         "to_lane",
         "to_part",
     )
-    next_part = F.lead("part").over(Window.partitionBy(*keys, "ref").orderBy("part"))
+    next_part = F.lead("part").over(Window.partitionBy("ref", *keys).orderBy("part"))
     handovers = stays.withColumns({"to_lane": F.col("lane"), "to_part": next_part})
     return visits.unionByName(handovers.where(F.col("to_part").isNotNull()))
 
 
 def _first(stays: DataFrame, openings: DataFrame, keys: list[str]) -> DataFrame:
     """Opening ratings, addressed to the first block in which each team plays."""
-    first = stays.groupBy(*keys, "lane", "is_guest", "ref").agg(F.min("part").alias("part"))
-    return first.join(openings, [*keys, "ref"])
+    first = stays.groupBy(*keys, "lane", "is_guest", "ref").agg(F.min("part").alias("to_part"))
+    return first.withColumnRenamed("lane", "to_lane").join(openings, ["ref", *keys])

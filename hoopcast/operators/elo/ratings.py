@@ -20,8 +20,8 @@ from hoopcast.operators.elo.blocks import games_in_blocks, ratings_in_blocks
 from hoopcast.operators.elo.fold import GAME_COLUMNS, OUTCOME_COLUMNS, play
 from hoopcast.operators.games import both_sides, victory_margin
 from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON
+from hoopcast.scratch import materialize
 from hoopcast.session import empty_table
-from hoopcast.sources.scratch import materialize, spool
 
 RATINGS_SCHEMA = "league string, season int, team_id bigint, elo double"
 
@@ -95,7 +95,7 @@ def carried_ratings(
         openings = returning.select(*TEAM_SEASON, shrunk(F.col("elo")))
         large = [season for season in oversized if season[1] == year]
         closing = _finish(results.where(this_year), settings, openings, large)
-        rated = rated.union(spool(closing, "elo"))
+        rated = rated.union(materialize(closing))
     return rated.select(*TEAM_SEASON, shrunk(F.lag("elo").over(career)), "elo")
 
 
@@ -118,7 +118,7 @@ def _playable(results: DataFrame, keys: Sequence[str], k: Column, home: Column)
 
 def _rate(games: DataFrame, keys: list[str], start: float, oversized: list[Season]) -> DataFrame:
     outcomes = (F.lit(None).cast("double").alias(name) for name in OUTCOME_COLUMNS)
-    schema = games.select(*keys, *GAME_COLUMNS, *outcomes).schema
+    schema = games.select(*keys, *GAME_COLUMNS, *outcomes).schema.toDDL()
 
     def play_season(season: pa.Table) -> pa.Table:
         return play(season, start).rated_games(keys)

@@ -10,8 +10,8 @@ from hoopcast.distributed.running import totals_before
 from hoopcast.functions.numbers import denoise, floor_div, mean
 from hoopcast.operators.teams import per_team
 from hoopcast.schemas import BY_TEAM, TEAM_SEASON
+from hoopcast.scratch import materialize
 from hoopcast.session import rows_per_window
-from hoopcast.sources.scratch import materialize
 
 FORM_LENGTH = 10
 

@@ -17,8 +17,9 @@ from hoopcast.operators.games import (
     schedule_links,
     victory_margin,
 )
-from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON
-from hoopcast.sources.scratch import materialize
+from hoopcast.schemas import SEASON, TEAM_SEASON
+from hoopcast.scratch import materialize
+from hoopcast.session import games_per_task
 
 # Keeps a ratio defined in a season that has converged while others go on.
 TINY = 1e-300
@@ -174,15 +175,12 @@ def schedule_components(results: DataFrame) -> DataFrame:
 
     Catch-all ids stand for many opponents, so they link nothing.
     """
-    members = both_sides(results).where(~is_catch_all(F.col("team_id")))
-    edges = members.where(~is_catch_all(F.col("opp_team_id"))).select(*TEAM_SEASON, "opp_team_id")
-    labels = label_components(edges.toDF(*SEASON, "node", "other"), SEASON)
-    labelled = materialize(
-        members.select(*TEAM_SEASON)
-        .distinct()
-        .join(labels.withColumnRenamed("node", "team_id"), BY_TEAM, "left")
-        .withColumn("label", F.coalesce("label", "team_id"))
-    )
+    team, opponent = F.col("team_id"), F.col("opp_team_id")
+    members = both_sides(results).where(~is_catch_all(team))
+    linked_to = F.when(is_catch_all(opponent), team).otherwise(opponent)
+    edges = members.select(*SEASON, team.alias("node"), linked_to.alias("other"))
+    labels = label_components(edges, SEASON, 2 * games_per_task(results.sparkSession))
+    labelled = materialize(labels.withColumnRenamed("node", "team_id"))
     # Stored, so that it is shuffled afresh and adaptive execution can split a giant component.
     components = materialize(
         labelled.groupBy(*SEASON, "label").agg(

@@ -10,7 +10,7 @@ from hoopcast.operators.elo import EloSettings, rate_games
 from hoopcast.operators.games import both_sides, measured_games
 from hoopcast.operators.matchups import for_team1, label_games
 from hoopcast.schemas import BY_TEAM, SEASON
-from hoopcast.sources.scratch import materialize
+from hoopcast.scratch import materialize
 
 PREGAME_FEATURES = ("games", "win_pct", "net_rtg", "rest_days", "elo")
 

@@ -9,7 +9,7 @@ from hoopcast.operators.games import between_two_teams, both_sides, schedule_lin
 from hoopcast.operators.matchups import label_games, team1_margin
 from hoopcast.operators.teams import key_first, per_team
 from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON
-from hoopcast.sources.scratch import materialize
+from hoopcast.scratch import materialize
 
 # What a team's own, its opponents' and their opponents' win rates weigh in its index.
 RPI_WEIGHTS = {"win_pct": 0.25, "opp_win_pct": 0.5, "opp_opp_win_pct": 0.25}

@@ -10,7 +10,7 @@ from hoopcast.distributed.seasons import in_seasons, latest_seasons
 from hoopcast.functions.numbers import NOISE
 from hoopcast.functions.teams import is_catch_all
 from hoopcast.schemas import TEAM_SEASON
-from hoopcast.sources.scratch import materialize
+from hoopcast.scratch import materialize
 
 LIKENESS_FEATURES = (
     "avg_poss",

@@ -9,7 +9,7 @@ from hoopcast.functions.teams import is_catch_all
 from hoopcast.operators.calendar import at_checkpoints, weekly_spans
 from hoopcast.operators.games import both_sides
 from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON
-from hoopcast.sources.scratch import materialize
+from hoopcast.scratch import materialize
 
 LEADERBOARD_COLUMNS = (
     "elo",

@@ -8,8 +8,8 @@ from hoopcast.operators.elo import final_ratings
 from hoopcast.operators.games import both_sides, measured_games
 from hoopcast.operators.summaries import summarise_seasons
 from hoopcast.schemas import BY_TEAM, TEAM_SEASON
+from hoopcast.scratch import new_folder
 from hoopcast.sources.parquet import publish
-from hoopcast.sources.scratch import new_folder
 from hoopcast.sources.tables import read_table, read_tables
 
 

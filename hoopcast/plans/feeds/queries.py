@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopcast.models.training import SHORT_RUN, TreeSettings
 from hoopcast.plans.features.queries import team_features
 from hoopcast.plans.forecast.queries import save_final_models
+from hoopcast.scratch import new_folder
 from hoopcast.session import together
 from hoopcast.sources.parquet import publish
-from hoopcast.sources.scratch import new_folder
 from hoopcast.sources.tables import read_table
 from hoopcast.streaming.files import ResultFileIngest
 from hoopcast.streaming.rankings import LiveRankingConsensus

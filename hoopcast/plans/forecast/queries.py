@@ -13,8 +13,8 @@ from hoopcast.plans.elo.queries import elo_ratings
 from hoopcast.plans.forecast.job import run_forecast, set_aside_malformed
 from hoopcast.plans.ingest.queries import export_input_folder
 from hoopcast.plans.matchups.queries import stored_features, stored_matchups
+from hoopcast.scratch import materialize, new_folder
 from hoopcast.sources.parquet import publish
-from hoopcast.sources.scratch import materialize, new_folder
 from hoopcast.sources.submission import read_submission, write_submission
 from hoopcast.sources.tables import read_table
 

@@ -10,6 +10,7 @@ from hoopcast.operators.features import FEATURES, SOURCE_TABLES, team_features
 from hoopcast.operators.games import both_sides
 from hoopcast.plans.ingest.refresh import refresh_features, restate_ratings
 from hoopcast.schemas import BY_TEAM, GAME, SEASON, TEAM_SEASON
+from hoopcast.scratch import materialize, new_folder, spool
 from hoopcast.session import together
 from hoopcast.sources.input_folder import (
     INPUT_TABLES,
@@ -18,9 +19,8 @@ from hoopcast.sources.input_folder import (
     write_input_folder,
 )
 from hoopcast.sources.parquet import publish, publish_seasons
-from hoopcast.sources.result_files import accepted_games, parse_lines, rejected_lines
+from hoopcast.sources.result_files import LINE, accepted_games, parse_lines, rejected_lines
 from hoopcast.sources.results_store import ResultsStore
-from hoopcast.sources.scratch import materialize, new_folder, spool
 from hoopcast.sources.tables import read_table, read_tables
 
 
@@ -54,20 +54,25 @@ def backfill_archive(spark: SparkSession, data_dir: str, store_dir: str | None =
         lambda: parse_result_files(spark, data_dir, store_dir),
     )
     store.add_archive(archive)
+    stored = store.games()
     seasons = (
-        both_sides(store.games())
+        both_sides(stored)
         .groupBy(*SEASON)
         .agg(
             F.sum("win").alias("games"),
-            F.count_if((F.col("win") == 1) & (F.col("origin") == "archive")).alias("added"),
             F.count_distinct("team_id").alias("teams"),
             F.zeroifnull(F.sum("score")).alias("points"),
         )
     )
-    offered = archive.groupBy(*SEASON).agg(F.count("*").alias("offered"))
-    skipped = F.zeroifnull(F.col("offered") - F.col("added")).alias("skipped")
-    return seasons.join(offered, list(SEASON), "left").select(
-        *SEASON, "games", "added", skipped, "teams", "points"
+    outcomes = (
+        archive.join(stored.select(*LINE, "game_seq"), list(LINE), "left")
+        .groupBy(*SEASON)
+        .agg(F.count("game_seq").alias("added"), F.count_if(F.isnull("game_seq")).alias("skipped"))
+    )
+    return (
+        seasons.join(outcomes, list(SEASON), "left")
+        .fillna(0, ["added", "skipped"])
+        .select(*SEASON, "games", "added", "skipped", "teams", "points")
     )
 
 

@@ -12,8 +12,8 @@ from hoopcast.distributed.seasons import Season, in_seasons
 from hoopcast.operators.elo import EloSettings, final_ratings
 from hoopcast.operators.features import FeatureSettings, team_features
 from hoopcast.schemas import BY_TEAM, TEAM_SEASON
+from hoopcast.scratch import materialize
 from hoopcast.sources.parquet import publish_seasons
-from hoopcast.sources.scratch import materialize
 
 
 def refresh_features(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hoopcast.operators import matchups, requests
 from hoopcast.operators.matchups import Holdout
 from hoopcast.plans.features.queries import team_features
-from hoopcast.sources.scratch import spool
+from hoopcast.scratch import spool
 from hoopcast.sources.tables import read_table
 
 

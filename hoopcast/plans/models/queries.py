@@ -18,8 +18,8 @@ from hoopcast.operators.pregame import PREGAME_FEATURES
 from hoopcast.plans.features.queries import playing_features, pregame_matchups
 from hoopcast.plans.matchups.queries import stored_features, stored_matchups
 from hoopcast.schemas import TEAM_SEASON
+from hoopcast.scratch import new_folder, spool
 from hoopcast.sources.parquet import publish
-from hoopcast.sources.scratch import new_folder, spool
 from hoopcast.sources.tables import read_table
 
 

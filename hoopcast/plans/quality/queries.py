@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from hoopcast.operators import quality
 from hoopcast.operators.requests import audit_requests
 from hoopcast.schemas import SEASON
+from hoopcast.scratch import new_folder
 from hoopcast.session import together
 from hoopcast.sources.parquet import publish
-from hoopcast.sources.scratch import new_folder
 from hoopcast.sources.tables import read_table, read_tables
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.operators import rankings
 from hoopcast.operators.summaries import with_period
+from hoopcast.scratch import new_folder
 from hoopcast.sources.parquet import publish
-from hoopcast.sources.scratch import new_folder
 from hoopcast.sources.tables import read_table, read_tables
 
 

@@ -11,7 +11,7 @@ from hoopcast.operators.summaries import summarise_seasons
 from hoopcast.plans.features.queries import measured_games, playing_features
 from hoopcast.plans.matchups.queries import stored_features, stored_matchups, training_matchups
 from hoopcast.schemas import TEAM_SEASON
-from hoopcast.sources.scratch import materialize
+from hoopcast.scratch import materialize
 
 
 def feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopcast.sources.filesystem import SharedPath
+from hoopcast.filesystem import SharedPath
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -78,5 +78,6 @@ class PassState:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    # These tables are mostly doubles, for which building a dictionary is wasted work.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

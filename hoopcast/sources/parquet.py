@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hoopcast.filesystem import SharedPath
 from hoopcast.schemas import SEASON
+from hoopcast.scratch import materialize
 from hoopcast.session import empty_table
-from hoopcast.sources.filesystem import SharedPath
-from hoopcast.sources.scratch import materialize
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:

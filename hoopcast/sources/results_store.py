@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from hoopcast.distributed.seasons import in_seasons, seasons_of
 from hoopcast.operators.corrections import PRECEDENCE, deciding_changes
 from hoopcast.schemas import BY_GAME, GAME, GAME_KEY, SEASON, TABLES, ddl
+from hoopcast.scratch import materialize
 from hoopcast.sources.parquet import AppendTable, KeyedTable
 from hoopcast.sources.result_files import LINE
-from hoopcast.sources.scratch import materialize
 from hoopcast.sources.tables import conform
 
 # `origin` is where a game first came from: the "feed", an "archive" or a "correction".
 COLUMNS = TABLES["compact_results"] | {
     "origin": "string",
     "file_name": "string",
+    "line_no": "int",
     "correction_id": "bigint",
     "is_void": "boolean",
 }
@@ -69,7 +70,7 @@ class ResultsStore:
             changes.join(replaced, "game_seq", "left")
             .where(F.isnull("old.correction_id") | is_newer)
             .withColumn("origin", F.coalesce("old.origin", F.lit("correction")))
-            .withColumn("file_name", F.col("old.file_name"))
+            .withColumns({name: F.col(f"old.{name}") for name in LINE})
         )
         self.table.upsert(effective, version)
         return effective

@@ -12,16 +12,16 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopcast.filesystem import SharedPath
 from hoopcast.schemas import GAME, ddl
+from hoopcast.scratch import cached
 from hoopcast.session import small_table
-from hoopcast.sources.filesystem import SharedPath
 from hoopcast.sources.result_files import (
     accepted_games,
     league_of_file,
     parse_lines,
     rejected_lines,
 )
-from hoopcast.sources.scratch import cached
 from hoopcast.streaming.job import FeedJob
 
 LEDGER_SCHEMA = (

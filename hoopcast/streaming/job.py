@@ -58,18 +58,13 @@ class FeedJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
         )
-        # State partitions are never coalesced, so an unset width follows the cluster's cores.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        widths = {
-            "spark.sql.shuffle.partitions": cores,
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        }
-        with _unless_set(self.spark, STATE_DEFAULTS | widths):
+        with _streaming_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, *feeds: DataFrame) -> None:
         """Process whatever has arrived since the last run, then stop."""
-        self.start(*feeds, availableNow=True).awaitTermination()
+        with _streaming_defaults(self.spark):
+            self.start(*feeds, availableNow=True).awaitTermination()
 
     def append_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
@@ -79,8 +74,14 @@ class FeedJob(ABC):
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query keeps those that it starts with."""
+    # State partitions are never coalesced, so an unset width follows the cluster's cores.
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = STATE_DEFAULTS | {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

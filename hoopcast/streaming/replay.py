@@ -4,49 +4,45 @@ A table is cut into a few deliveries. They land one at a time, and the job catch
 resuming from its checkpoint just as a scheduled job would.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.sources.filesystem import SharedPath
-from hoopcast.sources.scratch import new_folder
+from hoopcast.filesystem import SharedPath
+from hoopcast.scratch import new_folder
 from hoopcast.streaming.files import read_file_feed, write_files
 from hoopcast.streaming.job import FeedJob, read_feed
 
 DELIVERIES = 3
 
 
+@dataclass(frozen=True)
 class Playback:
     """Deliveries that wait in one folder, and the `feed` of the folder in which they land."""
 
+    waiting: SharedPath
+    landing: SharedPath
     feed: DataFrame
 
-    def __init__(self, rows: DataFrame):
-        folder = SharedPath(rows.sparkSession, new_folder(rows.sparkSession, "playback"))
-        self._waiting, self.landing = folder / "waiting", folder / "landing"
-        self.landing.make_folder()
-
     @classmethod
     def of_table(cls, rows: DataFrame, table: str, order: str | None = None) -> "Playback":
         """An input table as Parquet deliveries: in ranges of `order`, or else in no order."""
-        playback = cls(rows)
+        waiting, landing = _new_folders(rows.sparkSession)
         delivery = _in_ranges(rows, order) if order else _scattered(*rows.columns)
-        rows.withColumn("delivery", delivery).write.parquet(
-            str(playback._waiting), partitionBy="delivery"
-        )
-        playback.feed = read_feed(rows.sparkSession, str(playback.landing), table)
-        return playback
+        rows.withColumn("delivery", delivery).write.parquet(str(waiting), partitionBy="delivery")
+        return cls(waiting, landing, read_feed(rows.sparkSession, str(landing), table))
 
     @classmethod
     def of_files(cls, files: DataFrame) -> "Playback":
         """Rows of `file_name` and `csv_text` as deliveries of real files."""
-        playback = cls(files)
-        folder = F.concat(F.lit(f"{playback._waiting}/delivery="), _scattered("file_name"))
+        waiting, landing = _new_folders(files.sparkSession)
+        folder = F.concat(F.lit(f"{waiting}/delivery="), _scattered("file_name"))
         write_files(files.withColumn("folder", folder))
-        playback.feed = read_file_feed(files.sparkSession, str(playback.landing))
-        return playback
+        return cls(waiting, landing, read_file_feed(files.sparkSession, str(landing)))
 
     def deliver(self, number: int) -> None:
-        delivery = self._waiting / f"delivery={number}"
+        delivery = self.waiting / f"delivery={number}"
         if delivery.exists():
             delivery.move_to(self.landing / f"delivery-{number}")
 
@@ -60,6 +56,12 @@ def replay(job: FeedJob, *playbacks: Playback) -> DataFrame:
     return job.result()
 
 
+def _new_folders(spark: SparkSession) -> tuple[SharedPath, SharedPath]:
+    folder = SharedPath(spark, new_folder(spark, "playback"))
+    (folder / "landing").make_folder()
+    return folder / "waiting", folder / "landing"
+
+
 def _in_ranges(rows: DataFrame, order: str) -> Column:
     first, last = (end or 0 for end in rows.agg(F.min(order), F.max(order)).first())
     cuts = (first + (last - first) * number // DELIVERIES for number in range(1, DELIVERIES))

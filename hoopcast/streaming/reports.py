@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopcast.functions.numbers import floor_div
 from hoopcast.operators.calendar import game_date
 from hoopcast.operators.games import total_points
-from hoopcast.schemas import BY_GAME, GAME, GAME_KEY, SEASON, ddl
-from hoopcast.sources.scratch import cached
+from hoopcast.schemas import BY_GAME, GAME, GAME_KEY, ddl
+from hoopcast.scratch import materialize
 from hoopcast.streaming.job import FeedJob
 
+MICROS = 1_000_000
+
 
 class DistinctGames(FeedJob):
     """Passes on the first report of each game, however long after it a repeat comes.
@@ -44,9 +47,16 @@ class BoxScoreMatch(FeedJob):
     """Pairs results with the box scores that were filed in time for them.
 
     A result without a box score is listed at once, and that row is withdrawn if one still comes.
-    An outer join would need a watermark, and would lose whatever arrives behind it.
+    Both feeds are logged, and a batch is joined with the part of the log that was filed near it.
+    A stream-stream outer join would need a watermark, and lose whatever arrives behind it.
     """
 
+    REPORT = {
+        "is_box": "boolean",
+        "game_seq": "bigint",
+        **{name: GAME[name] for name in (*GAME_KEY, "w_score", "l_score")},
+        "filed_micros": "bigint",
+    }
     SCHEMA = (
         "result_seq bigint, box_seq bigint, league string, season int, delay_seconds bigint,"
         " scores_agree boolean, is_withdrawn boolean"
@@ -56,51 +66,61 @@ class BoxScoreMatch(FeedJob):
         self, spark: SparkSession, folder: str, hours_early: int = 12, hours_late: int = 48
     ):
         super().__init__(spark, folder)
-        self.seconds_allowed = (-3600 * hours_early, 3600 * hours_late)
+        self.early, self.late = (3600 * MICROS * hours for hours in (hours_early, hours_late))
+        self.reports = self.append_table("reports", ddl(self.REPORT))
         self.matches = self.keyed_table(
             "matches", self.SCHEMA, ["result_seq", "box_seq"], is_live="not is_withdrawn"
         )
 
     def plan(self, results: DataFrame, box_scores: DataFrame) -> DataFrame:
-        def reports(feed: DataFrame, source: str) -> DataFrame:
-            return feed.where("reported_at is not null").select(
-                *GAME_KEY,
-                F.col("game_seq").alias(f"{source}_seq"),
-                F.col("reported_at").alias(f"{source}_at"),
-                F.struct("w_score", "l_score").alias(f"{source}_scores"),
-            )
-
-        arrivals = reports(results, "result")
-        delay = (F.col("box_at") - F.col("result_at")).cast("decimal(24, 6)")
-        pairs = (
-            arrivals.join(reports(box_scores, "box"), BY_GAME)
-            .where(delay.between(*self.seconds_allowed))
-            .select(
-                "result_seq",
-                "box_seq",
-                *SEASON,
-                F.floor(delay).cast("bigint").alias("delay_seconds"),
-                F.col("result_scores").eqNullSafe(F.col("box_scores")).alias("scores_agree"),
-            )
+        since_1970 = F.col("reported_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+        filed = (since_1970.cast("decimal(24, 6)") * MICROS).cast("bigint")
+        results, box_scores = (
+            feed.withColumns({"is_box": F.lit(is_box), "filed_micros": filed}).select(*self.REPORT)
+            for feed, is_box in ((results, False), (box_scores, True))
         )
-        return pairs.unionByName(arrivals.select("result_seq", *SEASON), allowMissingColumns=True)
+        return results.union(box_scores).where("filed_micros is not null")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_pair = F.isnotnull("box_seq")
-        with cached(batch):
-            # A result that arrives together with its box score was never listed as unmatched.
-            unmatched = (
-                batch.groupBy("result_seq", *SEASON)
-                .agg(F.bool_or(is_pair).alias("is_withdrawn"), F.bool_or(~is_pair).alias("is_new"))
-                .where("not (is_new and is_withdrawn)")
-                .drop("is_new")
-            )
-            pairs = batch.where(is_pair).withColumn("is_withdrawn", F.lit(False))
-            self.matches.upsert(pairs.unionByName(unmatched, allowMissingColumns=True), batch_id)
+        self.reports.write(batch, batch_id)
+        new = self.reports.read_versions([batch_id])
+        filed, reach = F.col("filed_micros"), max(self.early, self.late)
+        first, last = new.agg(F.min(filed) - reach, F.max(filed) + reach).first()
+        old = self.reports.read_versions(self.reports.versions(before=batch_id))
+        old = old.where(filed.between(first, last))
+        arrived = self._pair(new, new.union(old), "left")
+        completed = materialize(self._pair(old, new, "inner"))
+        withdrawn = completed.select("result_seq", F.lit(True).alias("is_withdrawn")).distinct()
+        changes = arrived.union(completed).unionByName(withdrawn, allowMissingColumns=True)
+        self.matches.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("is_withdrawn")
 
+    def _pair(self, results: DataFrame, box_scores: DataFrame, how: str) -> DataFrame:
+        """The results among the first reports, joined with the box scores among the second."""
+        delay = F.col("box.filed_micros") - F.col("result.filed_micros")
+        same_game = [F.col(f"result.{key}") == F.col(f"box.{key}") for key in BY_GAME]
+        agree = F.expr("result.w_score <=> box.w_score and result.l_score <=> box.l_score")
+        joined = (
+            results.where("not is_box")
+            .alias("result")
+            .join(
+                box_scores.where("is_box").alias("box"),
+                [*same_game, delay.between(-self.early, self.late)],
+                how,
+            )
+        )
+        return joined.select(
+            F.col("result.game_seq").alias("result_seq"),
+            F.col("box.game_seq").alias("box_seq"),
+            "result.league",
+            "result.season",
+            floor_div(delay, MICROS).alias("delay_seconds"),
+            F.when(F.isnotnull("box.game_seq"), agree).alias("scores_agree"),
+            F.lit(False).alias("is_withdrawn"),
+        )
+
 
 class FeedMonitor(FeedJob):
     """The volume, scoring and lateness of the results feed, over a week that slides by a day."""

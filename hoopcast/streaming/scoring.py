@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.models.forecasting import LeagueModels
 from hoopcast.operators.requests import malformed_requests, valid_requests
-from hoopcast.sources.scratch import cached
+from hoopcast.scratch import cached
 from hoopcast.streaming.job import FeedJob
 
 

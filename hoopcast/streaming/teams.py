@@ -9,8 +9,8 @@ from hoopcast.operators.form import FORM_LENGTH, RECENT_SOURCES, form_measures,
 from hoopcast.operators.games import both_sides, measured_games, victory_margin
 from hoopcast.operators.summaries import summarise_seasons
 from hoopcast.schemas import BY_TEAM, GAME, SEASON, TEAM_SEASON, ddl
+from hoopcast.scratch import cached
 from hoopcast.sources.results_store import ResultsStore
-from hoopcast.sources.scratch import cached
 from hoopcast.streaming.job import FeedJob
 
 TEAM = "league string, season int, team_id bigint"

@@ -5,11 +5,12 @@ from collections import Counter
 import pytest
 
 from hoopcast.operators import power
+from hoopcast.plans.definitions import sql_definition
 from hoopcast.schemas import TEAM_SEASON
 from hoopcast.session import GAMES_PER_TASK
 from hoopcast.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_table, by_key, game, read_rows, table, values_by_team
+from tests.support import assert_same_table, by_key, game, read_rows, run_sql, table, values_by_team
 
 
 def test_margin_ratings_match_a_dense_solution(spark, awkward_dir):
@@ -65,9 +66,17 @@ def test_joins_give_the_ratings_of_one_task(spark, configure, rate, options):
     assert_same_table(rate(games, **options), in_one_task)
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("games_per_task", [1, 1000])
+def test_a_long_chain_is_one_component(spark, configure, games_per_task):
+    configure({GAMES_PER_TASK: games_per_task})
     chain = [game(team + 1, team) for team in range(10_001, 10_120)]
     apart = [game(1101, 1000), game(1000, 10_001)]
     components = power.schedule_components(table(spark, "compact_results", chain + apart))
     found = Counter((row.component_id, row.component_size) for row in components.collect())
     assert found == {(10_001, 120): 120, (1101, 1): 1}
+
+
+def test_components_by_contraction_match_their_definition(spark, configure, awkward_dir):
+    configure({GAMES_PER_TASK: 3})
+    components = power.schedule_components(read_table(spark, awkward_dir, "compact_results"))
+    assert_same_table(components, run_sql(sql_definition("schedule_components"), awkward_dir))

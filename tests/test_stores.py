@@ -13,9 +13,9 @@ from hoopcast.plans.definitions import sql_definition
 from hoopcast.plans.ingest.queries import apply_corrections, backfill_archive
 from hoopcast.plans.ingest.refresh import refresh_features, restate_ratings
 from hoopcast.schemas import GAME_KEY
+from hoopcast.scratch import SHARED_FOLDER, new_folder, shared_folder
 from hoopcast.sources.parquet import AppendTable, KeyedTable, publish, publish_seasons
 from hoopcast.sources.results_store import ResultsStore
-from hoopcast.sources.scratch import SHARED_FOLDER, new_folder, shared_folder
 from hoopcast.sources.tables import read_tables
 from tests import brute_force
 from tests.support import assert_same_table, by_key, game, read_rows, run_sql, table
