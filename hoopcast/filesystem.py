@@ -61,6 +61,9 @@ class SharedPath:
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a path that does not exist yet."""
         target.parent.make_folder()

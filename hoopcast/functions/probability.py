@@ -1,9 +1,9 @@
-"""Win probabilities and the scores that judge them."""
+"""Win probabilities and the scores that grade them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hoopcast.functions.numbers import clip
+from hoopcast.functions.numbers import clip, weighted_mean
 
 # The lowest and highest probability that a published forecast may state.
 FORECAST_BOUNDS = (0.02, 0.98)
@@ -17,6 +17,11 @@ def elo_chance(lead: Column) -> Column:
     return 1 / (1 + F.pow(10.0, -lead / ELO_SCALE))
 
 
+def logistic(log_odds: Column) -> Column:
+    """The chance that goes with the given natural log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def clip_forecast(chance: Column, bounds: tuple[float, float] = FORECAST_BOUNDS) -> Column:
     """A probability pulled back from the extremes, where one miss would cost too much."""
     return clip(chance, *bounds)
@@ -27,9 +32,7 @@ def brier(chance: Column, outcome: Column) -> Column:
     return F.avg((chance - outcome) * (chance - outcome))
 
 
-def winner_scores(winner_chance: Column) -> list[Column]:
+def winner_scores(winner_chance: Column, weight: Column | int = 1) -> list[Column]:
     """Aggregates: `brier` and `log_loss` of the chances that the eventual winners were given."""
-    return [
-        brier(winner_chance, F.lit(1.0)).alias("brier"),
-        F.avg(-F.log(winner_chance)).alias("log_loss"),
-    ]
+    losses = {"brier": (1 - winner_chance) ** 2, "log_loss": -F.log(winner_chance)}
+    return [weighted_mean(loss, F.lit(weight)).alias(name) for name, loss in losses.items()]

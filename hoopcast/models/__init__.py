@@ -1 +1 @@
-"""Models that MLlib fits on the cluster, and the studies that judge them."""
+"""Models that MLlib fits on the cluster, and the studies that evaluate them."""

@@ -19,7 +19,7 @@ from hoopcast.functions.teams import venue_sign
 from hoopcast.operators.elo.blocks import games_in_blocks, ratings_in_blocks
 from hoopcast.operators.elo.fold import GAME_COLUMNS, OUTCOME_COLUMNS, play
 from hoopcast.operators.games import both_sides, victory_margin
-from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON
+from hoopcast.schemas import SEASON, TEAM_SEASON
 from hoopcast.scratch import materialize
 from hoopcast.session import empty_table
 
@@ -59,16 +59,9 @@ def rate_games_under(
     return _rate(games, keys, float(start), oversized_seasons(results))
 
 
-def final_ratings(
-    results: DataFrame, settings: EloSettings = EloSettings(), openings: DataFrame | None = None
-) -> DataFrame:
-    """The `elo` of each team-season after its last game with both scores.
-
-    `openings` may give team-seasons a `start_elo` of their own.
-    """
-    if openings is not None:
-        openings = openings.join(_rated_teams(results), BY_TEAM, "semi")
-    return _finish(results, settings, openings, oversized_seasons(results))
+def final_ratings(results: DataFrame, settings: EloSettings = EloSettings()) -> DataFrame:
+    """The `elo` of each team-season after its last game with both scores."""
+    return _finish(results, settings, oversized_seasons(results))
 
 
 def carried_ratings(
@@ -94,7 +87,7 @@ def carried_ratings(
         returning = entrants.where(this_year).join(history, ["team_id", "prior", "league"])
         openings = returning.select(*TEAM_SEASON, shrunk(F.col("elo")))
         large = [season for season in oversized if season[1] == year]
-        closing = _finish(results.where(this_year), settings, openings, large)
+        closing = _finish(results.where(this_year), settings, large, openings)
         rated = rated.union(materialize(closing))
     return rated.select(*TEAM_SEASON, shrunk(F.lag("elo").over(career)), "elo")
 
@@ -141,8 +134,12 @@ def _rate(games: DataFrame, keys: list[str], start: float, oversized: list[Seaso
 
 
 def _finish(
-    results: DataFrame, settings: EloSettings, openings: DataFrame | None, oversized: list[Season]
+    results: DataFrame,
+    settings: EloSettings,
+    oversized: list[Season],
+    openings: DataFrame | None = None,
 ) -> DataFrame:
+    """Closing ratings. `openings` may give some of the rated team-seasons their own `start_elo`."""
     keys, start = list(SEASON), float(settings.start)
     games = _playable(results, keys, F.lit(settings.k), F.lit(settings.home_advantage))
     if openings is not None:

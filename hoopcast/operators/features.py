@@ -69,7 +69,9 @@ def team_features(
     settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """All `FEATURES` of each team-season with a box score. Only men's teams have ranks."""
-    ranks = consensus(rankings, settings.ranking_day).withColumn("league", F.lit(MEN))
+    # A plain literal would be folded out of the join key, and the wide table shuffled once more.
+    men = F.explode(F.lit([MEN]))
+    ranks = consensus(rankings, settings.ranking_day).withColumn("league", men)
     return (
         playing_features(detailed, compact, settings)
         .join(ranks, BY_TEAM, "left")

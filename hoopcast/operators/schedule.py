@@ -1,6 +1,6 @@
 """Whom teams played: schedule strength, shared opponents and head-to-head records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.distributed.lookup import join_both_teams, join_team
@@ -74,7 +74,7 @@ def common_opponents(requests: DataFrame, results: DataFrame) -> DataFrame:
     pairs = materialize(join_both_teams(requests.select(*request).distinct(), reach))
     from_first = F.col("t1_reach") <= F.col("t2_reach")
 
-    def either(if_first: str, if_second: str):
+    def either(if_first: str, if_second: str) -> Column:
         return F.when(from_first, F.col(if_first)).otherwise(F.col(if_second))
 
     walks = pairs.where(from_first.isNotNull()).withColumns(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.distributed.neighbours import CELL_SIZE, nearest_neighbours
@@ -35,7 +35,7 @@ def standardised_points(profiles: DataFrame, features: Sequence[str]) -> DataFra
         *(F.stddev_pop(name).alias(f"{name}_sd") for name in features),
     )
 
-    def z_score(name: str):
+    def z_score(name: str) -> Column:
         centred, spread = F.col(name) - F.col(f"{name}_mean"), F.col(f"{name}_sd")
         return F.when(spread >= NOISE, centred / spread).otherwise(0.0)
 

@@ -8,9 +8,10 @@ from hoopcast.models.explanations import explain
 from hoopcast.models.forecasting import LeagueModels
 from hoopcast.models.training import SHORT_RUN, TreeSettings
 from hoopcast.operators.elo.reports import with_lead
+from hoopcast.operators.grading import grade_forecasts
 from hoopcast.operators.requests import possible_matchups, valid_requests
 from hoopcast.plans.elo.queries import elo_ratings
-from hoopcast.plans.forecast.job import run_forecast, set_aside_malformed
+from hoopcast.plans.forecast.job import FORECAST_TABLES, run_forecast, set_aside_malformed
 from hoopcast.plans.ingest.queries import export_input_folder
 from hoopcast.plans.matchups.queries import stored_features, stored_matchups
 from hoopcast.scratch import materialize, new_folder
@@ -27,7 +28,7 @@ def forecast_submission(
 ) -> DataFrame:
     """Export the tables as CSV, run the whole forecast job on them and return its predictions."""
     out_dir = out_dir or new_folder(spark, "forecast")
-    csv_dir = export_input_folder(spark, data_dir)
+    csv_dir = export_input_folder(spark, data_dir, FORECAST_TABLES)
     run = run_forecast(spark, csv_dir, f"{out_dir}/submission.csv", f"{out_dir}/charts", settings)
     return run.predictions
 
@@ -45,6 +46,12 @@ def elo_baseline_submission(
     return read_submission(spark, out_path)
 
 
+def submission_score(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Grade the forecast file at `path`, or else the Elo baseline, on the games played so far."""
+    forecasts = read_submission(spark, path) if path else elo_baseline_submission(spark, data_dir)
+    return grade_forecasts(forecasts, read_table(spark, data_dir, "tourney_results"))
+
+
 def save_final_models(
     spark: SparkSession, data_dir: str, features: DataFrame, model_dir: str, settings: TreeSettings
 ) -> None:

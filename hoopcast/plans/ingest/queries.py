@@ -1,5 +1,7 @@
 """Jobs that load CSV input and keep the stored results, ratings and features up to date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from hoopcast.operators.features import FEATURES, SOURCE_TABLES, team_features
 from hoopcast.operators.games import both_sides
 from hoopcast.plans.ingest.refresh import refresh_features, restate_ratings
 from hoopcast.schemas import BY_TEAM, GAME, SEASON, TEAM_SEASON
-from hoopcast.scratch import materialize, new_folder, spool
+from hoopcast.scratch import materialize, new_folder, spool, work_folder
 from hoopcast.session import together
 from hoopcast.sources.input_folder import (
     INPUT_TABLES,
@@ -18,16 +20,18 @@ from hoopcast.sources.input_folder import (
     read_input_folder,
     write_input_folder,
 )
-from hoopcast.sources.parquet import publish, publish_seasons
+from hoopcast.sources.parquet import publish, start_seasons
 from hoopcast.sources.result_files import LINE, accepted_games, parse_lines, rejected_lines
 from hoopcast.sources.results_store import ResultsStore
 from hoopcast.sources.tables import read_table, read_tables
 
 
-def export_input_folder(spark: SparkSession, data_dir: str) -> str:
-    """Write the Parquet tables as a new folder of the ten CSV input files and return its path."""
-    folder = new_folder(spark, "input")
-    tables = {name: read_table(spark, data_dir, name) for name in INPUT_TABLES}
+def export_input_folder(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = INPUT_TABLES
+) -> str:
+    """Write the named Parquet tables to a working folder as CSV input files; return its path."""
+    folder = str(work_folder(spark, "input"))
+    tables = {name: read_table(spark, data_dir, name) for name in names}
     write_input_folder(spark, tables, folder)
     return folder
 
@@ -94,12 +98,14 @@ def apply_corrections(
 def elo_after_corrections(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store Elo ratings, restate the seasons that corrections touch, and show before and after."""
+    """Restate the stored ratings of the seasons that corrections touch; show before and after.
+
+    A new store is first filled with the ratings of the uncorrected results.
+    """
     path = f"{store_dir or new_folder(spark, 'store')}/ratings"
     results, corrections = read_tables(spark, data_dir, "compact_results", "result_corrections")
     changes = materialize(deciding_changes(corrections))
-    before = materialize(final_ratings(results))
-    publish_seasons(before, path)
+    before = materialize(start_seasons(final_ratings(results), path))
     after = restate_ratings(
         path, touched_seasons(results, changes), corrected_games(results, changes)
     )
@@ -113,18 +119,19 @@ def refresh_feature_store(
     store_dir: str | None = None,
     built_at: str = "2025-02-01 00:00:00",
 ) -> DataFrame:
-    """Store the features as they stood at `built_at`, then catch up with what was reported since.
+    """Bring the stored features up to date with the results reported since `built_at`.
 
-    Returns the refreshed table, with each row's number of games in the first version.
+    A new store is first filled with the features as they stood at that time. Returns the refreshed
+    table, with each row's number of games before the refresh.
     """
     path = f"{store_dir or new_folder(spark, 'store')}/features"
     detailed, compact, rankings = read_tables(spark, data_dir, *SOURCE_TABLES)
     is_new = F.col("reported_at") >= F.lit(built_at).cast("timestamp_ntz")
     was_known = F.isnull("reported_at") | ~is_new
-    first_version = publish_seasons(
+    stored = start_seasons(
         team_features(detailed.where(was_known), compact.where(was_known), rankings), path
     )
-    before = materialize(first_version.select(*TEAM_SEASON, F.col("games").alias("games_before")))
+    before = materialize(stored.select(*TEAM_SEASON, F.col("games").alias("games_before")))
     arrivals = detailed.where(is_new).select(*SEASON).union(compact.where(is_new).select(*SEASON))
     refreshed = refresh_features(path, seasons_of(arrivals), detailed, compact, rankings)
     return refreshed.join(before, BY_TEAM, "left").select(

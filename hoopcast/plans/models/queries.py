@@ -1,4 +1,4 @@
-"""Jobs that fit models on earlier seasons and judge them on later ones."""
+"""Jobs that fit models on earlier seasons and evaluate them on later ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

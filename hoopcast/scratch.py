@@ -26,10 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of an unused folder inside the shared folder."""
+    """The path of an unused folder inside the shared folder, for output that is to stay."""
     return f"{shared_folder(spark).rstrip('/')}/hoopcast/{label}-{uuid4().hex}"
 
 
+def work_folder(spark: SparkSession, label: str) -> SharedPath:
+    """A new folder inside the shared folder, which is removed when the application ends."""
+    folder = SharedPath(spark, new_folder(spark, label))
+    folder.make_folder()
+    folder.remove_on_exit()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, for plans that read them again."""
     shared_folder(rows.sparkSession)
@@ -38,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def spool(rows: DataFrame, label: str) -> DataFrame:
     """Like `materialize`, but as Parquet, whose readers prune columns and know the true size."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    return _write_and_read(rows, f"{work_folder(rows.sparkSession, label)}/rows")
 
 
 @contextmanager
@@ -65,7 +73,7 @@ class PassState:
     """The table that an iterative job hands from pass to pass. Only the last two are kept."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._folder = SharedPath(spark, new_folder(spark, label))
+        self._folder = work_folder(spark, label)
         self._passes = 0
 
     def keep(self, rows: DataFrame) -> DataFrame:

@@ -35,6 +35,15 @@ def publish_seasons(rows: DataFrame, path: str) -> DataFrame:
     return _read_like(rows, path)
 
 
+def start_seasons(rows: DataFrame, path: str) -> DataFrame:
+    """`publish_seasons`, unless an earlier run has finished doing so; return the stored table."""
+    marker = SharedPath(rows.sparkSession, path) / "_FILLED"
+    if not marker.exists():
+        publish_seasons(rows, path)
+        marker.write_text("")
+    return _read_like(rows, path)
+
+
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -3,7 +3,7 @@
 Every file is bound by its own header. Parsing is a chain of projections with no shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.text import csv_cells, text_lines, unquote, whole_number
@@ -14,7 +14,7 @@ FIELDS = {name: kind for name, kind in GAME.items() if name != "league"}
 LINE = ("file_name", "line_no")
 
 
-def league_of_file():
+def league_of_file() -> Column:
     """A file's name starts with the letter of its league."""
     return F.substring("file_name", 1, 1).alias("league")
 
@@ -24,45 +24,44 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
     `reason` says why the line is rejected, and is null if it is accepted.
     """
-    lines = F.col("lines")
-    # A generator evaluates its argument once per input row, however often the result is used.
-    header = F.explode(F.array(F.transform(csv_cells(lines[0]), unquote)))
-    layouts = (
-        files.select("file_name", text_lines(F.col("csv_text")).alias("lines"))
-        .withColumn("header", header)
-        .withColumns({f"{n}_at": F.array_position("header", HEADERS[n]) - 1 for n in FIELDS})
-        .withColumn("width", F.array_size("header"))
-    )
-    split = (
-        layouts.select("*", F.posexplode(lines).alias("index", "line"))
-        .where((F.col("index") > 0) & (F.col("line") != ""))
-        .withColumn("cells", csv_cells(F.col("line")))
-    )
-    texts = split.withColumns(
-        {f"{n}_text": unquote(F.get("cells", F.col(f"{n}_at").cast("int"))) for n in FIELDS}
-    )
-    numbers = {name: kind for name, kind in FIELDS.items() if kind != "string"}
-    typed = texts.withColumns(
-        {name: F.col(f"{name}_text") for name in FIELDS}
-        | {n: whole_number(F.col(f"{n}_text"), kind, signed=True) for n, kind in numbers.items()}
-    )
-    unreadable = (F.isnotnull(f"{name}_text") & F.isnull(name) for name in numbers)
+    texts = {name: F.col("texts")[index] for index, name in enumerate(FIELDS)}
+    numbers = {
+        name: whole_number(texts[name], kind, signed=True)
+        for name, kind in FIELDS.items()
+        if kind != "string"
+    }
+    unreadable = (texts[name].isNotNull() & F.isnull(name) for name in numbers)
     reason = (
         F.when(F.isnull("cells"), "open_quote")
         .when(~F.array_size("cells").eqNullSafe(F.col("width")), "field_count")
         .when(F.greatest(*unreadable), "bad_number")
         .when(F.greatest(*(F.isnull(name) for name in GAME_KEY if name in FIELDS)), "missing_key")
     )
-    return typed.select(
-        "file_name",
-        (F.col("index") + 1).alias("line_no"),
-        league_of_file(),
-        *FIELDS,
-        F.explode(F.array(reason)).alias("reason"),
-        "line",
+    typed = _field_texts(files).withColumns(texts | numbers)
+    return typed.select(*LINE, league_of_file(), *FIELDS, _once(reason).alias("reason"), "line")
+
+
+def _field_texts(files: DataFrame) -> DataFrame:
+    """Each data `line` with its `cells`, its header's `width` and the `texts` of the `FIELDS`."""
+    lines = F.col("lines")
+    places = (F.array_position("header", HEADERS[name]).cast("int") - 1 for name in FIELDS)
+    return (
+        files.select("file_name", text_lines(F.col("csv_text")).alias("lines"))
+        .withColumn("header", _once(F.transform(csv_cells(lines[0]), unquote)))
+        .withColumns({"places": F.array(*places), "width": F.array_size("header")})
+        .select("file_name", "places", "width", F.posexplode(lines).alias("index", "line"))
+        .where((F.col("index") > 0) & (F.col("line") != ""))
+        .withColumns({"line_no": F.col("index") + 1, "cells": csv_cells(F.col("line"))})
+        .withColumn("texts", F.transform("places", lambda place: F.get("cells", place)))
+        .withColumn("texts", F.transform("texts", unquote))
     )
 
 
+def _once(value: Column) -> Column:
+    """`value` behind a generator, so that the optimizer does not copy it into each of its uses."""
+    return F.explode(F.array(value))
+
+
 def accepted_games(lines: DataFrame) -> DataFrame:
     """The games among `parse_lines`, with the file and line that each came from."""
     return lines.where("reason is null").select(*LINE, *GAME)

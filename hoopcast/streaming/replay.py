@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.filesystem import SharedPath
-from hoopcast.scratch import new_folder
+from hoopcast.scratch import work_folder
 from hoopcast.streaming.files import read_file_feed, write_files
 from hoopcast.streaming.job import FeedJob, read_feed
 
@@ -57,7 +57,7 @@ def replay(job: FeedJob, *playbacks: Playback) -> DataFrame:
 
 
 def _new_folders(spark: SparkSession) -> tuple[SharedPath, SharedPath]:
-    folder = SharedPath(spark, new_folder(spark, "playback"))
+    folder = work_folder(spark, "playback")
     (folder / "landing").make_folder()
     return folder / "waiting", folder / "landing"
 

@@ -18,6 +18,7 @@ from tests.support import assert_same_table, run_sql
 
 DEFINED_JOBS = [
     forecast.elo_baseline_submission,
+    forecast.submission_score,
     features.team_games,
     features.game_efficiency,
     features.season_record,

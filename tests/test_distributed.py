@@ -90,7 +90,7 @@ def lookup_with_hot_team(spark, hot_team):
 
 
 def test_a_catch_all_id_is_spread_over_the_tasks_of_a_lookup(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.adaptive.enabled": "false"})
     rows = lookup_with_hot_team(spark, 1000).withColumn("task", F.spark_partition_id()).toPandas()
     hot = rows.loc[rows["team_id"] == 1000, "task"]
     assert (len(rows), len(hot)) == (90_000, 30_000)
@@ -100,7 +100,7 @@ def test_a_catch_all_id_is_spread_over_the_tasks_of_a_lookup(spark, configure):
 def test_any_other_hot_team_is_split_by_adaptive_execution(spark, configure):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
             "spark.sql.shuffle.partitions": 64,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",

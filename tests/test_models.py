@@ -1,4 +1,4 @@
-"""Models are judged on held-out games, and the studies around them add up."""
+"""Models are scored on held-out games, and the studies around them add up."""
 
 import numpy as np
 import pytest

@@ -47,6 +47,22 @@ def test_result_files_are_parsed_where_they_are_read(spark, small_dir):
     assert shuffles(plan) == 0 and "Python" not in plan
 
 
+def test_the_wide_feature_table_is_never_shuffled(spark, configure, small_dir):
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
+    plan = final_plan(features.team_features(spark, small_dir))
+    above_the_season_means = plan[: plan.index("HashAggregate")]
+    assert above_the_season_means.count("SortMergeJoin") == 5
+    assert shuffles(above_the_season_means) == 0
+
+
+def test_per_row_code_is_small_enough_for_the_jvm_to_compile(spark, configure, capsys, small_dir):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    parse_lines(read_table(spark, small_dir, "result_files")).explain("codegen")
+    features.team_features(spark, small_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_record_reads_no_box_counts(spark, small_dir):
     plan = final_plan(features.season_record(spark, small_dir))
     assert "struct<league:string,season:int,w_team_id:bigint,l_team_id:bigint>" in plan

@@ -10,7 +10,7 @@ import pytest
 from hoopcast.operators.elo import final_ratings
 from hoopcast.operators.features import SOURCE_TABLES, team_features
 from hoopcast.plans.definitions import sql_definition
-from hoopcast.plans.ingest.queries import apply_corrections, backfill_archive
+from hoopcast.plans.ingest.queries import apply_corrections, backfill_archive, refresh_feature_store
 from hoopcast.plans.ingest.refresh import refresh_features, restate_ratings
 from hoopcast.schemas import GAME_KEY
 from hoopcast.scratch import SHARED_FOLDER, new_folder, shared_folder
@@ -83,6 +83,15 @@ def test_feature_refresh_leaves_other_seasons_alone(spark, small_dir, tmp_path):
     assert_same_table(refreshed, run_sql(sql_definition("team_features"), small_dir))
 
 
+def test_a_refresh_that_stopped_in_mid_swap_is_repaired(spark, small_dir, tmp_path):
+    expected = refresh_feature_store(spark, small_dir, str(tmp_path)).drop("games_before").toArrow()
+    (tmp_path / "features" / "league=M" / "season=2025").rename(tmp_path / "lost")
+    finished = {path for path in data_files(tmp_path / "features") if "=2025" not in str(path)}
+    repaired = refresh_feature_store(spark, small_dir, str(tmp_path))
+    assert_same_table(repaired.drop("games_before"), expected)
+    assert finished <= data_files(tmp_path / "features")
+
+
 def test_a_season_that_loses_all_its_games_loses_its_ratings(spark, tmp_path):
     games = table(spark, "compact_results", [game(1, 2), game(1, 2, season=2023)])
     publish_seasons(final_ratings(games), str(tmp_path))
