@@ -17,7 +17,7 @@ from hoopcast.session import small_table
 from hoopcast.sources.parquet import publish
 
 # A fit runs thousands of short jobs, so its tasks should be neither tiny nor large.
-FEWEST_ROWS_PER_TASK = 10_000
+FEWEST_ROWS_PER_TASK = 5_000
 MOST_ROWS_PER_TASK = 250_000
 
 INPUTS_SCHEMA = "position int, input string, median double"

@@ -1,17 +1,20 @@
 """Delivered CSV files of results, which differ in layout and may hold bad lines.
 
-Every file is bound by its own header. Parsing is a chain of projections with no shuffle.
+Every file is bound by its own header. Lines are dealt out in runs before their cells are parsed, so
+one very large file does not hold up a task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopcast.functions.numbers import floor_div
 from hoopcast.functions.text import csv_cells, text_lines, unquote, whole_number
 from hoopcast.schemas import GAME, GAME_KEY
 from hoopcast.sources.csv_format import HEADERS
 
 FIELDS = {name: kind for name, kind in GAME.items() if name != "league"}
 LINE = ("file_name", "line_no")
+LINES_PER_RUN = 1000
 
 
 def league_of_file() -> Column:
@@ -51,6 +54,7 @@ def _field_texts(files: DataFrame) -> DataFrame:
         .withColumns({"places": F.array(*places), "width": F.array_size("header")})
         .select("file_name", "places", "width", F.posexplode(lines).alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))
+        .repartition("file_name", floor_div(F.col("index"), LINES_PER_RUN))
         .withColumns({"line_no": F.col("index") + 1, "cells": csv_cells(F.col("line"))})
         .withColumn("texts", F.transform("places", lambda place: F.get("cells", place)))
         .withColumn("texts", F.transform("texts", unquote))

@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoopcast.plans.features import queries as features
 from hoopcast.plans.matchups import queries as matchups
 from hoopcast.plans.rankings import queries as rankings
 from hoopcast.plans.schedule import queries as schedule
 from hoopcast.sources.result_files import parse_lines
+from hoopcast.sources.submission import in_file_order
 from hoopcast.sources.tables import read_table
-from tests.support import final_plan
+from tests.support import final_plan, table
 
 
 def shuffles(plan: str) -> int:
@@ -42,9 +44,25 @@ def test_head_to_head_reads_each_of_its_two_tables_once(spark, small_dir):
     assert (plan.count("FileScan"), shuffles(plan)) == (2, 1)
 
 
-def test_result_files_are_parsed_where_they_are_read(spark, small_dir):
-    plan = final_plan(parse_lines(read_table(spark, small_dir, "result_files")))
-    assert shuffles(plan) == 0 and "Python" not in plan
+def largest_share(rows) -> float:
+    return rows.select(F.spark_partition_id()).toPandas().value_counts(normalize=True).max()
+
+
+def test_one_large_result_file_is_parsed_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    text = "Season,DayNum,WTeamID,LTeamID\n" + "2015,1,1101,1102\n" * 40_000
+    lines = parse_lines(table(spark, "result_files", [{"file_name": "M", "csv_text": text}]))
+    plan = final_plan(lines)
+    assert shuffles(plan) == 1 and "Python" not in plan
+    assert largest_share(lines) < 0.3
+
+
+def test_copies_of_one_request_are_sorted_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = spark.range(0, 8000, numPartitions=16).selectExpr(
+        "if(id % 100 = 0, string(id), '2025_1101_1102') as matchup_id", "0.5d as pred"
+    )
+    assert largest_share(in_file_order(copies)) < 0.3
 
 
 def test_the_wide_feature_table_is_never_shuffled(spark, configure, small_dir):
