@@ -1,46 +1,48 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopcast.distributed.seasons import group_by_season
+from hoopcast.schemas import SEASON
 from hoopcast.scratch import materialize, spool
+from hoopcast.session import games_per_task
 
 
-def label_components(edges: DataFrame, group: Sequence[str], edges_per_task: int) -> DataFrame:
-    """A `label` per `node` of `edges` (`node`, `other`), shared by exactly the connected nodes.
+def label_components(edges: DataFrame) -> DataFrame:
+    """A `label` per season and `node` of `edges`, shared by exactly the connected nodes.
 
-    `edges` must hold both directions. In each pass every node merges into the neighbour with the
-    lowest hash. That shrinks any graph geometrically, so even a long chain takes few passes, and
-    it needs only partial aggregates and joins, so a node with very many edges is no obstacle. Once
-    no group has more than `edges_per_task` edges left, one task each merges the rest.
+    `edges` lead from `node` to `other` and must hold both directions. In each pass every node
+    merges into the neighbour with the lowest hash. That shrinks any graph geometrically, so even a
+    long chain takes few passes, and it needs only partial aggregates and joins, so a node with very
+    many edges is no obstacle. Once what is left of each season fits one task, that task merges it.
     """
-    node_key = ["node", *group]
+    node_key = ["node", *SEASON]
+    edges_per_task = 2 * games_per_task(edges.sparkSession)
     merges = []
-    while not edges.groupBy(*group).count().where(F.col("count") > edges_per_task).isEmpty():
+    while not edges.groupBy(*SEASON).count().where(F.col("count") > edges_per_task).isEmpty():
         own, theirs = (F.xxhash64(F.lit(len(merges)), name) for name in ("node", "other"))
         label = F.when(F.min(theirs) < own, F.min_by("other", theirs)).otherwise(F.col("node"))
         merges.append(materialize(edges.groupBy(*node_key).agg(label.alias("label"))))
-        merged = _relabel_and_turn(_relabel_and_turn(edges, merges[-1], group), merges[-1], group)
+        merged = _relabel_and_turn(_relabel_and_turn(edges, merges[-1]), merges[-1])
         edges = spool(merged.where("node != other").distinct(), "edges")
 
-    schema = f"{edges.select(*group).schema.toDDL()}, node bigint, label bigint"
-    labels = edges.groupBy(*group).applyInArrow(_merge_in_task, schema)
+    schema = "league string, season int, node bigint, label bigint"
+    labels = group_by_season(edges).applyInArrow(_merge_in_task, schema)
     for merge in reversed(merges):
         later = labels.withColumnRenamed("label", "final").withColumnRenamed("node", "label")
-        labels = merge.join(later, ["label", *group], "left").select(
+        labels = merge.join(later, ["label", *SEASON], "left").select(
             *node_key, F.coalesce("final", "label").alias("label")
         )
     return labels
 
 
-def _relabel_and_turn(edges: DataFrame, merge: DataFrame, group: Sequence[str]) -> DataFrame:
+def _relabel_and_turn(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Replace each edge's `node` by its label and reverse the edge, so its other end is next."""
-    labelled = edges.join(merge, ["node", *group])
-    return labelled.select(*group, F.col("other").alias("node"), F.col("label").alias("other"))
+    labelled = edges.join(merge, ["node", *SEASON])
+    return labelled.select(*SEASON, F.col("other").alias("node"), F.col("label").alias("other"))
 
 
 def _merge_in_task(edges: pa.Table) -> pa.Table:
@@ -52,5 +54,5 @@ def _merge_in_task(edges: pa.Table) -> pa.Table:
         np.minimum.at(root, root[ends], root[other_ends])
         while (root != root[root]).any():
             root = root[root]
-    one_per_node = edges.drop(["other"]).take(first_edges)
+    one_per_node = edges.select([*SEASON, "node"]).take(first_edges)
     return one_per_node.append_column("label", pa.array(nodes[root]))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.distributed.lookup import join_team
-from hoopcast.distributed.seasons import Season, route_by_size
+from hoopcast.distributed.seasons import Season, group_by_season, route_by_size
 from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON, ddl
 from hoopcast.scratch import PassState, spool
 
@@ -139,7 +139,7 @@ def rate_seasons(
     rated = route_by_size(
         links,
         oversized,
-        lambda rows: rows.groupBy(*SEASON).applyInArrow(rate_season, schema),
+        lambda rows: group_by_season(rows).applyInArrow(rate_season, schema),
         across_tasks,
     )
     return rated.select(*keys, *(F.col(name).cast(kind) for name, kind in outputs.items()))

@@ -8,14 +8,17 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from hoopcast.functions.teams import MEN
 from hoopcast.schemas import SEASON
-from hoopcast.session import games_per_task
+from hoopcast.session import games_per_task, shuffle_width
 
 Season = tuple[str, int]
 
+MAX_SEASON_TASKS = 32
+
 
 def seasons_of(rows: DataFrame) -> list[Season]:
     """The pairs of league and season that occur in `rows`."""
@@ -39,6 +42,18 @@ def oversized_seasons(games: DataFrame) -> list[Season]:
     return seasons_of(sizes.where(F.col("count") > games_per_task(games.sparkSession)))
 
 
+def group_by_season(rows: DataFrame, *variant: str) -> GroupedData:
+    """`rows` grouped by season and `variant`, with an extra column `task`.
+
+    Seasons are dealt to the tasks in turn. Hashing so few groups would pile several onto one.
+    """
+    tasks = min(shuffle_width(rows.sparkSession), MAX_SEASON_TASKS)
+    turn = 2 * F.col("season").cast("bigint") + (F.col("league") == MEN).cast("int")
+    task = F.pmod(turn + (F.hash(*variant) if variant else 0), F.lit(tasks)).cast("int")
+    dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("season", "league", *variant, "task")
+
+
 def route_by_size(
     rows: DataFrame,
     oversized: list[Season],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.distributed.seasons import (
     Season,
+    group_by_season,
     in_seasons,
     oversized_seasons,
     route_by_size,
@@ -41,7 +42,7 @@ def rate_games(results: DataFrame, settings: EloSettings = EloSettings()) -> Dat
     `expected` is the winner's chance going in, and `home_edge` what the venue added to its lead.
     """
     games = _playable(results, SEASON, F.lit(settings.k), F.lit(settings.home_advantage))
-    return _rate(games, list(SEASON), float(settings.start), oversized_seasons(results))
+    return _rate(games, (), float(settings.start), oversized_seasons(results))
 
 
 def rate_games_under(
@@ -54,9 +55,9 @@ def rate_games_under(
     variants = results.withColumn("k", F.explode(F.lit(list(steps)))).withColumn(
         "home_advantage", F.explode(F.lit(list(home_advantages)))
     )
-    keys = [*SEASON, "k", "home_advantage"]
-    games = _playable(variants, keys, F.col("k"), F.col("home_advantage"))
-    return _rate(games, keys, float(start), oversized_seasons(results))
+    variant = ("k", "home_advantage")
+    games = _playable(variants, [*SEASON, *variant], F.col("k"), F.col("home_advantage"))
+    return _rate(games, variant, float(start), oversized_seasons(results))
 
 
 def final_ratings(results: DataFrame, settings: EloSettings = EloSettings()) -> DataFrame:
@@ -109,7 +110,11 @@ def _playable(results: DataFrame, keys: Sequence[str], k: Column, home: Column)
     return scored.withColumns(terms).select(*keys, *GAME_COLUMNS, "stake")
 
 
-def _rate(games: DataFrame, keys: list[str], start: float, oversized: list[Season]) -> DataFrame:
+def _rate(
+    games: DataFrame, variant: Sequence[str], start: float, oversized: list[Season]
+) -> DataFrame:
+    """Rate each season separately for every value of the `variant` columns."""
+    keys = [*SEASON, *variant]
     outcomes = (F.lit(None).cast("double").alias(name) for name in OUTCOME_COLUMNS)
     schema = games.select(*keys, *GAME_COLUMNS, *outcomes).schema.toDDL()
 
@@ -119,7 +124,7 @@ def _rate(games: DataFrame, keys: list[str], start: float, oversized: list[Seaso
     rated = route_by_size(
         games,
         oversized,
-        in_one_task=lambda rows: rows.groupBy(*keys).applyInArrow(play_season, schema),
+        in_one_task=lambda rows: group_by_season(rows, *variant).applyInArrow(play_season, schema),
         across_tasks=lambda rows: games_in_blocks(rows, keys, start, schema),
     )
     w_before, l_before, shift = map(F.col, OUTCOME_COLUMNS)
@@ -150,11 +155,11 @@ def _finish(
         return played.labelled(keys, team_id=played.team_ids, elo=played.ratings)
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        seasons = rows.groupBy(*keys)
         if openings is None:
+            seasons = group_by_season(rows)
             return seasons.applyInArrow(lambda season: close_season(season, None), RATINGS_SCHEMA)
         fitting = openings.where(~in_seasons(oversized)).groupBy(*keys)
-        return seasons.cogroup(fitting).applyInArrow(close_season, RATINGS_SCHEMA)
+        return rows.groupBy(*keys).cogroup(fitting).applyInArrow(close_season, RATINGS_SCHEMA)
 
     return route_by_size(
         games, oversized, in_one_task, lambda rows: ratings_in_blocks(rows, keys, start, openings)

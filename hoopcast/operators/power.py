@@ -19,7 +19,6 @@ from hoopcast.operators.games import (
 )
 from hoopcast.schemas import SEASON, TEAM_SEASON
 from hoopcast.scratch import materialize
-from hoopcast.session import games_per_task
 
 # Keeps a ratio defined in a season that has converged while others go on.
 TINY = 1e-300
@@ -179,8 +178,7 @@ def schedule_components(results: DataFrame) -> DataFrame:
     members = both_sides(results).where(~is_catch_all(team))
     linked_to = F.when(is_catch_all(opponent), team).otherwise(opponent)
     edges = members.select(*SEASON, team.alias("node"), linked_to.alias("other"))
-    labels = label_components(edges, SEASON, 2 * games_per_task(results.sparkSession))
-    labelled = materialize(labels.withColumnRenamed("node", "team_id"))
+    labelled = materialize(label_components(edges).withColumnRenamed("node", "team_id"))
     # Stored, so that it is shuffled afresh and adaptive execution can split a giant component.
     components = materialize(
         labelled.groupBy(*SEASON, "label").agg(

@@ -10,6 +10,7 @@ from hoopcast.operators.elo import EloSettings, carried_ratings, final_ratings,
 from hoopcast.operators.elo.fold import play
 from hoopcast.plans.elo.queries import elo_carryover, elo_ratings
 from hoopcast.schemas import TEAM_SEASON
+from hoopcast.scratch import PassState
 from hoopcast.session import GAMES_PER_TASK
 from hoopcast.sources.tables import read_table
 from tests import brute_force
@@ -64,6 +65,26 @@ def test_blocks_give_the_ratings_of_one_task(spark, configure, medium_dir):
     assert_same_table(rate_games(games), whole, tolerance=1e-11)
 
 
+def test_blocks_survive_the_loss_of_all_executors(spark, configure, monkeypatch, small_dir):
+    keep, losses = PassState.keep, []
+
+    def keep_then_lose_shuffles_and_caches(state, rows):
+        kept = keep(state, rows)
+        cluster = spark._jvm.org.apache.spark.SparkEnv.get()
+        cluster.mapOutputTracker().removeOutputsOnExecutor(cluster.executorId())
+        for cache_id in spark.sparkContext._jsc.getPersistentRDDs():
+            cluster.blockManager().master().removeRdd(cache_id, True)
+            losses.append(cache_id)
+        return kept
+
+    games = read_table(spark, small_dir, "compact_results").where("season = 2020 and day_num < 30")
+    whole = final_ratings(games).toArrow()
+    configure({GAMES_PER_TASK: 20})
+    monkeypatch.setattr(PassState, "keep", keep_then_lose_shuffles_and_caches)
+    assert_same_table(final_ratings(games), whole, tolerance=1e-11)
+    assert losses
+
+
 def test_lanes_cut_in_time_carry_ratings_across_cuts_and_seasons(spark, configure, awkward_dir):
     games = read_rows(awkward_dir, "compact_results")
     games = [row for row in games if row["season"] == 2025 or row["day_num"] < 12]

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hoopcast.plans.elo import queries as elo
 from hoopcast.plans.features import queries as features
 from hoopcast.plans.matchups import queries as matchups
 from hoopcast.plans.rankings import queries as rankings
@@ -48,6 +49,12 @@ def largest_share(rows) -> float:
     return rows.select(F.spark_partition_id()).toPandas().value_counts(normalize=True).max()
 
 
+def test_twenty_seasons_are_dealt_evenly_to_eight_tasks(spark, medium_dir):
+    rated = elo.elo_trajectories(spark, medium_dir)
+    assert shuffles(final_plan(rated)) == 1
+    assert largest_share(rated) < 0.17
+
+
 def test_one_large_result_file_is_parsed_by_many_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     text = "Season,DayNum,WTeamID,LTeamID\n" + "2015,1,1101,1102\n" * 40_000
