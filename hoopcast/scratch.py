@@ -1,10 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.filesystem import SharedPath
@@ -13,13 +13,17 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a single-process session may do without one. It then works inside the application's own
+    folder, which Spark removes when the session stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="hoopcast-")
+        folder = SparkFiles.getRootDirectory()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
