@@ -1,4 +1,12 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+
+Edges lead from `node` to `other` and must be given in both directions. In each pass every node
+merges into the neighbour with the lowest hash. That shrinks any graph geometrically, so even a long
+chain takes few passes, and it needs only partial aggregates and joins, so a node with very many
+edges is no obstacle.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -7,42 +15,52 @@ from pyspark.sql import functions as F
 
 from hoopcast.distributed.seasons import group_by_season
 from hoopcast.schemas import SEASON
-from hoopcast.scratch import materialize, spool
-from hoopcast.session import games_per_task
+from hoopcast.scratch import spool
+from hoopcast.session import empty_table, games_per_task
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A `label` per `node` of one graph, shared by exactly the connected nodes."""
+    merges, _ = _contract(edges, (), until_edges=0)
+    return _follow(merges, empty_table(edges.sparkSession, "node bigint, label bigint"), ())
 
 
 def label_components(edges: DataFrame) -> DataFrame:
-    """A `label` per season and `node` of `edges`, shared by exactly the connected nodes.
-
-    `edges` lead from `node` to `other` and must hold both directions. In each pass every node
-    merges into the neighbour with the lowest hash. That shrinks any graph geometrically, so even a
-    long chain takes few passes, and it needs only partial aggregates and joins, so a node with very
-    many edges is no obstacle. Once what is left of each season fits one task, that task merges it.
-    """
-    node_key = ["node", *SEASON]
-    edges_per_task = 2 * games_per_task(edges.sparkSession)
+    """`connected_components` of each season. What is left is merged in one task once it fits."""
+    merges, rest = _contract(edges, SEASON, until_edges=2 * games_per_task(edges.sparkSession))
+    schema = "league string, season int, node bigint, label bigint"
+    return _follow(merges, group_by_season(rest).applyInArrow(_merge_in_task, schema), SEASON)
+
+
+def _contract(
+    edges: DataFrame, graph: Sequence[str], until_edges: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Each pass's `label` per `node`, and the edges left once no graph has over `until_edges`."""
     merges = []
-    while not edges.groupBy(*SEASON).count().where(F.col("count") > edges_per_task).isEmpty():
+    while not edges.groupBy(*graph).count().where(F.col("count") > until_edges).isEmpty():
         own, theirs = (F.xxhash64(F.lit(len(merges)), name) for name in ("node", "other"))
         label = F.when(F.min(theirs) < own, F.min_by("other", theirs)).otherwise(F.col("node"))
-        merges.append(materialize(edges.groupBy(*node_key).agg(label.alias("label"))))
-        merged = _relabel_and_turn(_relabel_and_turn(edges, merges[-1]), merges[-1])
+        merge = spool(edges.groupBy("node", *graph).agg(label.alias("label")), "merges")
+        merged = _relabel_and_turn(_relabel_and_turn(edges, merge, graph), merge, graph)
         edges = spool(merged.where("node != other").distinct(), "edges")
+        merges.append(merge)
+    return merges, edges
 
-    schema = "league string, season int, node bigint, label bigint"
-    labels = group_by_season(edges).applyInArrow(_merge_in_task, schema)
+
+def _follow(merges: list[DataFrame], labels: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Carry the `labels` of the contracted graph back through `merges` to the original nodes."""
     for merge in reversed(merges):
         later = labels.withColumnRenamed("label", "final").withColumnRenamed("node", "label")
-        labels = merge.join(later, ["label", *SEASON], "left").select(
-            *node_key, F.coalesce("final", "label").alias("label")
+        labels = merge.join(later, ["label", *graph], "left").select(
+            "node", *graph, F.coalesce("final", "label").alias("label")
         )
     return labels
 
 
-def _relabel_and_turn(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _relabel_and_turn(edges: DataFrame, merge: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Replace each edge's `node` by its label and reverse the edge, so its other end is next."""
-    labelled = edges.join(merge, ["node", *SEASON])
-    return labelled.select(*SEASON, F.col("other").alias("node"), F.col("label").alias("other"))
+    labelled = edges.join(merge, ["node", *graph])
+    return labelled.select(*graph, F.col("other").alias("node"), F.col("label").alias("other"))
 
 
 def _merge_in_task(edges: pa.Table) -> pa.Table:
