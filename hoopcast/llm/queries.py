@@ -1,13 +1,63 @@
 """Ready-made corpus jobs. Each takes a session and a folder of Parquet tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm import licenses, mixing, personal_data, quality
+from hoopcast.llm.decontamination import flag_contaminated
+from hoopcast.llm.near_duplicates import near_duplicate_groups
+from hoopcast.llm.repeats import remove_repeats
 from hoopcast.llm.tables import read_table
+from hoopcast.llm.token_shards import TokenShards
 from hoopcast.scratch import new_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
+TOKENIZER_NAME = "byte_bpe_50k.json"
+END_ID = 2
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it repeats an earlier document, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds a benchmark item, which ones, and how closely."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return flag_contaminated(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all documents as token shards to `folder`, and report what the files hold."""
+    return write_and_check_shards(read_table(spark, data_dir, "documents"), folder)
+
+
+def write_and_check_shards(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token shards and read back each document's place, length and checksum.
+
+    `folder` defaults to a new one in the shared folder, and `tokenizer_dir` to TOKENIZER_DIR.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    folder = folder or new_folder(docs.sparkSession, "tokens")
+    stored = TokenShards.write(docs, folder, tokenizer_file, END_ID).documents()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
