@@ -1,12 +1,26 @@
 """Path operations on the file systems that the session is configured for."""
 
-from collections.abc import Sequence
+import shutil
+from collections.abc import Iterator, Sequence
 from contextlib import closing
+from urllib.parse import quote, urlsplit
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
-COPY_BUFFER_BYTES = 1 << 20
+COPY_BUFFER_BYTES = 1 << 23
+
+
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a fully qualified Hadoop location, for use inside tasks."""
+    scheme = urlsplit(location).scheme
+    rest = location.removeprefix(f"{scheme}:")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, ':/@')}")
 
 
 class SharedPath:
@@ -35,10 +49,11 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def file_size(self) -> int:
-        """The length of a file in bytes; 0 for a folder."""
-        status = self._fs.getFileStatus(self._path)
-        return 0 if status.isDirectory() else status.getLen()
+        return self._fs.getFileStatus(self._path).getLen()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder does not exist."""
@@ -46,10 +61,15 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def folders_holding(self, pattern: str, file_name: str) -> list[str]:
-        """The names of the subfolders that match a glob `pattern` and hold `file_name`."""
-        found = self._fs.globStatus(self._hadoop.fs.Path(self._path, f"{pattern}/{file_name}"))
-        return [status.getPath().getParent().getName() for status in found or ()]
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob `pattern`, relative to it."""
+        found = self._fs.globStatus(self._hadoop.fs.Path(self._path, pattern))
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found or ()]
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as source:
+            return bytes(source.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
         with closing(self._fs.create(self._path)) as sink:
@@ -72,6 +92,15 @@ class SharedPath:
 
     def replace_file(self, target: "SharedPath") -> None:
         """Rename this file over `target`, so that readers never see a half-written file."""
+        if target.exists() and target.is_folder():
+            raise IsADirectoryError(str(target))
+        if self._fs.getUri().getScheme() == "file":
+            # Only this client's rename drops the old file's checksum if the new file has none.
+            mounted = self._hadoop.fs.LocalFileSystem()
+            mounted.initialize(self._fs.getUri(), self._fs.getConf())
+            if not mounted.rename(self._path, target._path):
+                raise OSError(f"Could not move {self} to {target}")
+            return
         rename = getattr(self._hadoop.fs, "Options$Rename")
         context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path, target._path, self._array(rename, [rename.OVERWRITE]))
@@ -79,8 +108,8 @@ class SharedPath:
     def extend_with(self, parts: Sequence["SharedPath"]) -> "SharedPath":
         """One file holding this file's bytes and then those of `parts`, which it may use up.
 
-        File systems that can relink blocks do so without moving any data. On the others the bytes
-        are streamed through a small buffer.
+        File systems that can relink blocks do so without moving any data. On the others a task
+        streams the bytes through a small buffer, since one file can have only one writer.
         """
         if not parts:
             return self
@@ -88,15 +117,27 @@ class SharedPath:
             self._fs.concat(self._path, self._array(self._hadoop.fs.Path, [p._path for p in parts]))
             return self
         except UnsupportedOperationException:
-            joined = self.parent / f"{self.name}.joined"
-            with closing(self._fs.create(joined._path)) as sink:
-                for part in (self, *parts):
-                    with closing(self._fs.open(part._path)) as source:
-                        self._hadoop.io.IOUtils.copyBytes(source, sink, COPY_BUFFER_BYTES)
-            return joined
+            locations = [str(part) for part in (self, *parts)]
+
+        def join(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"location": [_join_files(locations)]})
+
+        task = self._spark.range(1, numPartitions=1).mapInArrow(join, "location string")
+        return SharedPath(self._spark, task.collect()[0].location)
 
     def _array(self, kind, items: Sequence):
         array = self._spark.sparkContext._gateway.new_array(kind, len(items))
         for index, item in enumerate(items):
             array[index] = item
         return array
+
+
+def _join_files(locations: Sequence[str]) -> str:
+    """Copy the files into a new one beside the first. Each attempt writes a file of its own."""
+    joined = f"{locations[0]}-{uuid4().hex}"
+    system, path = arrow_location(joined)
+    with system.open_output_stream(path, compression=None) as sink:
+        for location in locations:
+            with system.open_input_file(arrow_location(location)[1]) as source:
+                shutil.copyfileobj(source, sink, COPY_BUFFER_BYTES)
+    return joined

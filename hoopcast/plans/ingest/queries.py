@@ -100,15 +100,18 @@ def elo_after_corrections(
 ) -> DataFrame:
     """Restate the stored ratings of the seasons that corrections touch; show before and after.
 
-    A new store is first filled with the ratings of the uncorrected results.
+    A new store is first filled with the ratings of the uncorrected results. That first version is
+    kept beside the current one, so a rerun shows the same ratings as before.
     """
-    path = f"{store_dir or new_folder(spark, 'store')}/ratings"
+    store_dir = store_dir or new_folder(spark, "store")
+    path = f"{store_dir}/ratings"
     results, corrections = read_tables(spark, data_dir, "compact_results", "result_corrections")
     changes = materialize(deciding_changes(corrections))
-    before = materialize(start_seasons(final_ratings(results), path))
+    before = start_seasons(final_ratings(results), f"{store_dir}/first_ratings")
+    start_seasons(before, path)
     after = restate_ratings(
         path, touched_seasons(results, changes), corrected_games(results, changes)
-    )
+    ).where("elo is not null")
     both = before.withColumnRenamed("elo", "elo_before").join(after, BY_TEAM, "full")
     return both.select(*TEAM_SEASON, "elo_before", F.col("elo").alias("elo_after"))
 
@@ -122,16 +125,18 @@ def refresh_feature_store(
     """Bring the stored features up to date with the results reported since `built_at`.
 
     A new store is first filled with the features as they stood at that time. Returns the refreshed
-    table, with each row's number of games before the refresh.
+    table, with each row's number of games in that first version, which is kept for reruns.
     """
-    path = f"{store_dir or new_folder(spark, 'store')}/features"
+    store_dir = store_dir or new_folder(spark, "store")
+    path = f"{store_dir}/features"
     detailed, compact, rankings = read_tables(spark, data_dir, *SOURCE_TABLES)
     is_new = F.col("reported_at") >= F.lit(built_at).cast("timestamp_ntz")
     was_known = F.isnull("reported_at") | ~is_new
     stored = start_seasons(
         team_features(detailed.where(was_known), compact.where(was_known), rankings), path
     )
-    before = materialize(stored.select(*TEAM_SEASON, F.col("games").alias("games_before")))
+    counts = stored.select(*TEAM_SEASON, F.col("games").alias("games_before"))
+    before = start_seasons(counts, f"{store_dir}/first_games")
     arrivals = detailed.where(is_new).select(*SEASON).union(compact.where(is_new).select(*SEASON))
     refreshed = refresh_features(path, seasons_of(arrivals), detailed, compact, rankings)
     return refreshed.join(before, BY_TEAM, "left").select(

@@ -1,14 +1,13 @@
 """Parquet tables that the jobs publish and keep up to date."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopcast.filesystem import SharedPath
 from hoopcast.schemas import SEASON
-from hoopcast.scratch import materialize
 from hoopcast.session import empty_table
 
 
@@ -63,8 +62,8 @@ class AppendTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the finished folders, in rising order."""
-        finished = SharedPath(self.spark, self.path).folders_holding("version=*", "_SUCCESS")
-        numbers = (int(name.removeprefix("version=")) for name in finished)
+        finished = SharedPath(self.spark, self.path).matching("version=*/_SUCCESS")
+        numbers = (int(path.split("/")[0].removeprefix("version=")) for path in finished)
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, rows: DataFrame, version: int) -> None:
@@ -79,11 +78,21 @@ class AppendTable:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these folders, with the `version` that each came from."""
+        return self.read_folders([f"version={number}" for number in versions])
+
+    def partitions(self, versions: Sequence[int]) -> dict[str, str]:
+        """For each partition in any of `versions`, its folder in the latest one that has it."""
+        root, levels = SharedPath(self.spark, self.path), "/*=*" * len(self.partition_by)
+        patterns = (f"version={number}{levels}" for number in sorted(versions))
+        folders = (folder for pattern in patterns for folder in root.matching(pattern))
+        return {folder.partition("/")[2]: folder for folder in folders}
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
         empty = self._empty().withColumn("version", F.lit(None).cast("bigint"))
-        if not versions:
+        if not folders:
             return empty
         reader = self.spark.read.schema(empty.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/version={n}" for n in versions)).select(empty.columns)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(empty.columns)
 
     def _empty(self) -> DataFrame:
         return empty_table(self.spark, self.schema)
@@ -93,40 +102,69 @@ class AppendTable:
 class KeyedTable:
     """A table in which the latest version of each key counts, kept in an `AppendTable`.
 
-    An update writes only the changed rows. Every `snapshot_every`-th version holds the whole table
-    again, which bounds what a reader has to merge; folders before the last but one such version
-    are never read. A row that fails the SQL condition `is_live` deletes its key.
+    An update writes only the changed rows, and one that fails the SQL condition `is_live` deletes
+    its key. `keys` must include the columns that the log is partitioned by.
     """
 
     log: AppendTable
     keys: Sequence[str]
     is_live: str = "true"
-    snapshot_every: int = 25
 
     def next_version(self) -> int:
         return max(self.log.versions(), default=-1) + 1
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert, replace or delete the keys in `changes`, which holds one row for each."""
-        if version and version % self.snapshot_every == 0:
-            changes = self._overlay(self.read(before=version), materialize(changes))
         self.log.write(changes, version)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version, which is what a retry needs."""
-        versions = self.log.versions(before)
-        start = max((n for n in versions if n % self.snapshot_every == 0), default=0)
-        versions = [n for n in versions if n >= start]
-        snapshot = self.log.read_versions(versions[:1]).drop("version")
-        if len(versions) < 2:
-            return snapshot.where(self.is_live)
-        changes = self.log.read_versions(versions[1:])
-        if len(versions) > 2:
+    def read(self, before: int | None = None, only: Column | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a version, which is what a retry needs.
+
+        `only` is a condition on what never changes for a key. It reaches the scans, so partitions
+        and row groups that fail it are neither read nor merged.
+        """
+        return self._merged(before, F.lit(True) if only is None else only).where(self.is_live)
+
+    def compact(self) -> None:
+        """Store the partitions that were updated since the last compaction whole.
+
+        That bounds what a reader has to merge. No other partition is read or written.
+        """
+        _, updates = self._versions(None, self._snapshots.versions())
+        if updates:
+            touched = self.log.partitions(updates)
+            self._snapshots.write(self._merged(None, F.lit(True), touched), updates[-1])
+
+    @property
+    def _snapshots(self) -> AppendTable:
+        return replace(self.log, path=f"{self.log.path}/compacted")
+
+    def _versions(self, before: int | None, snapshots: list[int]) -> tuple[list[int], list[int]]:
+        """The log's first version, if any, and the later ones that no snapshot holds."""
+        versions, merged_up_to = self.log.versions(before), max(snapshots, default=-1)
+        return versions[:1], [number for number in versions[1:] if number > merged_up_to]
+
+    def _merged(
+        self, before: int | None, only: Column, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Each key's latest row. Recent deletions stay, so an emptied partition has a folder."""
+
+        def base(table: AppendTable, folders: dict[str, str]) -> DataFrame:
+            names = folders if partitions is None else folders.keys() & partitions
+            return table.read_folders([folders[name] for name in names]).drop("version")
+
+        snapshots = self._snapshots.versions(before)
+        first, updates = self._versions(before, snapshots)
+        compacted = self._snapshots.partitions(snapshots)
+        original = {k: v for k, v in self.log.partitions(first).items() if k not in compacted}
+        rows = base(self.log, original).union(base(self._snapshots, compacted))
+        rows = rows.where(only).where(self.is_live)
+        if not updates:
+            return rows
+        changes = self.log.read_versions(updates).where(only)
+        if len(updates) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             changes = changes.withColumn("age", age).where("age = 1")
-        return self._overlay(snapshot, changes)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
         untouched = rows.alias("old").join(changes.alias("new"), same_key, "anti")
-        return untouched.union(changes.select(*rows.columns)).where(self.is_live)
+        return untouched.union(changes.select(*rows.columns))

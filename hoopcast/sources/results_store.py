@@ -1,6 +1,6 @@
 """The stored results table, into which archives and corrections are merged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.distributed.seasons import in_seasons, seasons_of
@@ -20,17 +20,25 @@ COLUMNS = TABLES["compact_results"] | {
     "is_void": "boolean",
 }
 
+# Archived games have no position in the feed. They are numbered from here up, far below any number
+# that the feed has used or that a correction may give to a game that was missing.
+FIRST_ARCHIVE_SEQ = -(2**62)
+# Up to this many changed games are named one by one to the scan; more are given as a range.
+LISTED_GAMES = 1000
+
 
 class ResultsStore:
     """Results by `game_seq`, split by league and season.
 
     A merge adds one version with just the rows that change, so it rewrites nothing and is either
     complete or invisible. A voided game stays behind as a marker, which keeps a change that is
-    older than the void from bringing it back. Merges into one store must run one at a time.
+    older than the void from bringing it back. Merges into one store must run one at a time, and
+    `table.compact()` after every few dozen keeps reads fast.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(AppendTable(spark, path, ddl(COLUMNS), SEASON), ["game_seq"])
+        log = AppendTable(spark, path, ddl(COLUMNS), SEASON)
+        self.table = KeyedTable(log, ["game_seq", *SEASON], is_live="origin is not null")
 
     def start_with(self, results: DataFrame) -> None:
         """Fill a new store. A store that has been filled before is left alone."""
@@ -44,16 +52,18 @@ class ResultsStore:
     def add_archive(self, lines: DataFrame) -> None:
         """Add the `accepted_games` of result files that are not stored yet, the first of each.
 
-        New games are numbered after all stored ones, in the order of their files and lines.
+        New games are numbered after those of earlier archives, by their files and lines.
         """
-        stored = self.table.read()
         values = [name for name in GAME if name not in GAME_KEY]
         first = F.min(F.struct(*LINE, *values)).alias("first")
         offered = lines.groupBy(*BY_GAME).agg(first).select(*GAME_KEY, "first.*")
-        known = stored.where(in_seasons(seasons_of(lines))).select(*GAME_KEY).distinct()
+        known = self.table.read(only=in_seasons(seasons_of(lines))).select(*GAME_KEY).distinct()
         new = materialize(materialize(offered).join(known, BY_GAME, "anti").orderBy(*LINE))
-        last_seq = stored.agg(F.max("game_seq")).first()[0] or 0
-        numbered = new.withColumn("game_seq", F.monotonically_increasing_id() + last_seq + 1)
+        if new.isEmpty():
+            return
+        archived = self.table.read(only=F.col("game_seq") < 0).where("origin = 'archive'")
+        next_seq = archived.agg(F.max("game_seq") + 1).first()[0] or FIRST_ARCHIVE_SEQ
+        numbered = new.withColumn("game_seq", F.monotonically_increasing_id() + next_seq)
         self.table.upsert(_completed(numbered, origin="archive"), self.table.next_version())
 
     def apply(self, corrections: DataFrame, version: int | None = None) -> DataFrame:
@@ -63,7 +73,7 @@ class ResultsStore:
         """
         version = self.table.next_version() if version is None else version
         changes = materialize(deciding_changes(corrections))
-        stored = self.table.read(before=version).join(changes, "game_seq", "semi")
+        stored = self.table.read(version, _may_be_among(changes)).join(changes, "game_seq", "semi")
         replaced = stored.select("game_seq", F.struct(*COLUMNS).alias("old"))
         is_newer = F.struct(*PRECEDENCE) > F.struct(*(f"old.{name}" for name in PRECEDENCE))
         effective = materialize(
@@ -72,10 +82,22 @@ class ResultsStore:
             .withColumn("origin", F.coalesce("old.origin", F.lit("correction")))
             .withColumns({name: F.col(f"old.{name}") for name in LINE})
         )
-        self.table.upsert(effective, version)
+        if not effective.isEmpty():
+            has_moved = "old is not null and not (old.league <=> league and old.season <=> season)"
+            departures = effective.where(has_moved).select("game_seq", "old.league", "old.season")
+            self.table.upsert(effective.unionByName(departures, allowMissingColumns=True), version)
         return effective
 
 
+def _may_be_among(changes: DataFrame) -> Column:
+    """A condition of literals that every changed `game_seq` meets, for the scan to skip by."""
+    seq = F.col("game_seq")
+    listed = [row.game_seq for row in changes.select(seq).take(LISTED_GAMES + 1)]
+    if len(listed) <= LISTED_GAMES:
+        return seq.isin(listed)
+    return seq.between(*changes.agg(F.min(seq), F.max(seq)).first())
+
+
 def _completed(games: DataFrame, origin: str) -> DataFrame:
     marked = games.withColumns({"origin": F.lit(origin), "is_void": F.lit(False)})
     return conform(marked, COLUMNS)

@@ -5,14 +5,25 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hoopcast.scratch import SHARED_FOLDER
 from hoopcast.session import build_session
 from hoopcast.streaming.job import FeedJob
 from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        SHARED_FOLDER: str(tmp_path_factory.mktemp("shared")),
+        # Thousands of tiny jobs gain nothing from the optimizing compiler or from large buffers.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms2g"
+        ),
+        "spark.broadcast.blockSize": "256k",
+        "spark.buffer.pageSize": "1m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -3,12 +3,13 @@
 import csv
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hoopcast.plans.ingest.queries import export_input_folder, parse_result_files
-from hoopcast.sources import csv_format
+from hoopcast.session import ROWS_PER_WINDOW
 from hoopcast.sources.input_folder import read_input_folder
-from hoopcast.sources.submission import read_submission, write_submission
+from hoopcast.sources.submission import read_submission, write_submission, write_submission_parts
 from hoopcast.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_table, by_key, read_rows, write_plain_csv_folder, write_tables
@@ -72,16 +73,13 @@ def test_quarantine_says_why(spark, tmp_path):
     assert {row.line: row.reason for row in spark.read.parquet(quarantine).collect()} == reasons
 
 
-def test_forecast_file_is_one_sorted_file_that_replaces_the_last(
-    spark, configure, monkeypatch, tmp_path
-):
+def test_forecast_file_is_one_sorted_file_that_replaces_the_last(spark, configure, tmp_path):
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.files.maxPartitionBytes": 4096,
         }
     )
-    monkeypatch.setattr(csv_format, "SPLIT_ABOVE_BYTES", 4096)
     path = tmp_path / "new folder" / "forecast.csv"
     predictions = spark.range(3000).select(
         F.concat(F.lit("2025_"), "id", F.lit("_1")).alias("matchup_id"),
@@ -98,3 +96,30 @@ def test_forecast_file_is_one_sorted_file_that_replaces_the_last(
     assert [entry.name for entry in path.parent.glob("[!.]*")] == ["forecast.csv"]
     numbered = sorted(map(tuple, read_submission(spark, str(path)).collect()))
     assert numbered == [(number, *row) for number, row in enumerate(expected, start=1)]
+    write_submission_parts(predictions, str(tmp_path / "parts"))
+    assert sorted(read_submission(spark, str(tmp_path / "parts")).collect()) == numbered
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_across_splits(spark, configure, tmp_path, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": 1024, ROWS_PER_WINDOW: 50})
+    # The long id spans whole splits, in which every line looks like a record of its own.
+    odd_ids = ["2025_1104_1105_two\nlines", 'a "quoted"\r\n\n,id', "2025_1_2,0.5\n" * 200, " é "]
+    rows = [(text, n / 100) for n in range(3) for text in (*odd_ids, *map(str, range(40)))]
+    path = tmp_path / "SampleSubmissionStage2.csv"
+    with open(path, "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("ID", "Pred"), (), *rows, ()])
+    assert spark.read.text(str(path)).select(F.spark_partition_id()).distinct().count() > 5
+
+    requests = read_input_folder(spark, str(tmp_path), ["matchup_requests"])["matchup_requests"]
+    assert sorted(requests.collect()) == sorted(rows)
+    assert sorted(requests.select("matchup_id").collect()) == sorted(row[:1] for row in rows)
+    numbered = [(number, *row) for number, row in enumerate(rows, start=1)]
+    assert sorted(read_submission(spark, str(path)).collect()) == numbered
+
+
+def test_stray_quotes_are_an_error_and_never_join_two_records(spark, tmp_path):
+    # These broken lines are made up for the test.
+    (tmp_path / "forecast.csv").write_text('ID,Pred\n5"11,0.5\n6"2,0.5\n')
+    with pytest.raises(SparkRuntimeException, match="Record 2 of .* has a stray quote"):
+        read_submission(spark, str(tmp_path / "forecast.csv")).collect()

@@ -10,15 +10,21 @@ import pytest
 from hoopcast.operators.elo import final_ratings
 from hoopcast.operators.features import SOURCE_TABLES, team_features
 from hoopcast.plans.definitions import sql_definition
-from hoopcast.plans.ingest.queries import apply_corrections, backfill_archive, refresh_feature_store
+from hoopcast.plans.ingest.queries import (
+    apply_corrections,
+    backfill_archive,
+    elo_after_corrections,
+    refresh_feature_store,
+)
 from hoopcast.plans.ingest.refresh import refresh_features, restate_ratings
 from hoopcast.schemas import GAME_KEY
 from hoopcast.scratch import SHARED_FOLDER, new_folder, shared_folder
+from hoopcast.session import small_table
 from hoopcast.sources.parquet import AppendTable, KeyedTable, publish, publish_seasons
 from hoopcast.sources.results_store import ResultsStore
 from hoopcast.sources.tables import read_tables
 from tests import brute_force
-from tests.support import assert_same_table, by_key, game, read_rows, run_sql, table
+from tests.support import assert_same_table, by_key, game, read_rows, run_sql, table, write_tables
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -57,7 +63,20 @@ def test_backfill_adds_each_missing_game_once(spark, awkward_dir, tmp_path):
     files = data_files(tmp_path / "results")
     assert {path.parts[2] for path in files if path.parts[0] == "version=1"} == {"season=2015"}
     assert backfill() == expected
-    assert files <= data_files(tmp_path / "results")
+    assert files == data_files(tmp_path / "results")
+    assert not (tmp_path / "results" / "version=2").exists()
+
+
+def test_archive_and_corrections_share_a_store_in_either_order(spark, medium_dir, tmp_path):
+    one, other = str(tmp_path / "one"), str(tmp_path / "other")
+    archived = sum(row.added for row in backfill_archive(spark, medium_dir, one).collect())
+    corrected = apply_corrections(spark, medium_dir, other).toArrow()
+    assert archived and "added" in corrected["state"].to_pylist()
+    both = apply_corrections(spark, medium_dir, one)
+    assert_same_table(both.where("season > 2015"), corrected)
+    assert both.where("season = 2015 and state = 'unchanged'").count() == archived
+    backfill_archive(spark, medium_dir, other)
+    assert_same_table(*(ResultsStore(spark, f"{path}/results").games() for path in (one, other)))
 
 
 def test_corrections_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path):
@@ -84,14 +103,41 @@ def test_feature_refresh_leaves_other_seasons_alone(spark, small_dir, tmp_path):
 
 
 def test_a_refresh_that_stopped_in_mid_swap_is_repaired(spark, small_dir, tmp_path):
-    expected = refresh_feature_store(spark, small_dir, str(tmp_path)).drop("games_before").toArrow()
+    expected = refresh_feature_store(spark, small_dir, str(tmp_path)).toArrow()
     (tmp_path / "features" / "league=M" / "season=2025").rename(tmp_path / "lost")
     finished = {path for path in data_files(tmp_path / "features") if "=2025" not in str(path)}
     repaired = refresh_feature_store(spark, small_dir, str(tmp_path))
-    assert_same_table(repaired.drop("games_before"), expected)
+    assert_same_table(repaired, expected)
+    assert expected["games_before"] != expected["games"]
     assert finished <= data_files(tmp_path / "features")
 
 
+def test_restating_again_or_after_a_stop_shows_the_same_ratings_before(spark, tmp_path):
+    void = game(3, 4, game_seq=2, correction_id=1, is_void=True, reported_at=datetime(2024, 1, 1))
+    data_dir = write_tables(
+        tmp_path / "tables", compact_results=[game(1, 2), game(2, 3)], result_corrections=[void]
+    )
+
+    def restated() -> dict:
+        return by_key(elo_after_corrections(spark, data_dir, str(tmp_path)), "team_id")
+
+    first = restated()
+    assert first[2].elo_before > first[2].elo_after and first[3].elo_after is None
+    assert restated() == first
+    (tmp_path / "ratings" / "league=M" / "season=2024").rename(tmp_path / "lost")
+    assert restated() == first
+
+
+def test_a_game_that_moved_stays_out_of_its_old_season_after_compaction(spark, tmp_path):
+    store = ResultsStore(spark, str(tmp_path))
+    store.start_with(table(spark, "compact_results", [game(1, 2), game(1, 2, season=2020)]))
+    move = game(1, 2, season=2023, correction_id=1, is_void=False, reported_at=datetime(2024, 1, 1))
+    store.apply(table(spark, "result_corrections", [move]))
+    store.table.compact()
+    assert dict(store.games().select("season", "game_seq").collect()) == {2023: 1, 2020: 2}
+    assert sum("season=2020" in path.parts for path in data_files(tmp_path)) == 1
+
+
 def test_a_season_that_loses_all_its_games_loses_its_ratings(spark, tmp_path):
     games = table(spark, "compact_results", [game(1, 2), game(1, 2, season=2023)])
     publish_seasons(final_ratings(games), str(tmp_path))
@@ -109,22 +155,23 @@ def test_an_archive_does_not_bring_back_a_voided_game(spark, tmp_path):
     assert store.games().isEmpty()
 
 
-def test_keyed_table_through_updates_deletes_and_snapshots(spark, tmp_path):
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_keyed_table_through_updates_deletes_and_compactions(spark, tmp_path, partition_by):
     schema = "key int, amount int"
-    log = AppendTable(spark, str(tmp_path), schema)
-    stored = KeyedTable(log, ["key"], is_live="amount > 0", snapshot_every=3)
+    log = AppendTable(spark, str(tmp_path), schema, partition_by)
+    stored = KeyedTable(log, ["key"], is_live="amount > 0")
     changes = [{1: 1, 2: 1, None: 1}, {2: 2}, {1: 0, 2: 3}, {3: 1, None: 2}, {1: 5, 3: 0}]
     expected = {}
     for version, change in enumerate(changes):
         assert dict(stored.read().collect()) == expected
-        stored.upsert(spark.createDataFrame(list(change.items()), schema), version)
+        stored.upsert(small_table(spark, change.items(), schema), version)
+        if version in (2, 3):
+            stored.compact()
         assert dict(stored.read(before=version).collect()) == expected
         expected = {key: amount for key, amount in (expected | change).items() if amount}
     assert {key: row.amount for key, row in by_key(stored.read(), "key").items()} == expected
-    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {
-        "version=3",
-        "version=4",
-    }
+    merged = (f"{tmp_path.name}/version={version}" for version in (1, 2, 3))
+    assert not any(folder in file for folder in merged for file in stored.read().inputFiles())
 
 
 def test_publishing_replaces_its_own_table_and_nothing_else(spark, tmp_path):
