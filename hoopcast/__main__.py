@@ -8,22 +8,30 @@ from hoopcast.models.training import TreeSettings
 from hoopcast.plans.forecast.job import run_forecast
 from hoopcast.session import build_session
 
+TREE_OPTIONS = {
+    "trees": "trees per model",
+    "learning_rate": "the weight of each further tree",
+    "max_depth": "the depth of a tree",
+    "bins": "how many values of an input a split may choose from",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     command = argparse.ArgumentParser(prog="hoopcast", description=__doc__)
     command.add_argument("data_dir", help="the folder with the ten CSV input files")
     command.add_argument("out_path", help="the forecast file to write or replace")
     command.add_argument("chart_dir", help="the folder for the three chart tables")
-    command.add_argument("--trees", type=int, default=TreeSettings.trees, help="trees per model")
-    command.add_argument("--model-dir", help="a folder in which to keep the final models")
+    for name, meaning in TREE_OPTIONS.items():
+        flag, default = f"--{name.replace('_', '-')}", getattr(TreeSettings, name)
+        command.add_argument(flag, type=type(default), default=default, help=meaning)
+    command.add_argument("--model-dir", help="a further folder in which to keep the final models")
     given = command.parse_args(arguments)
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("hoopcast").setLevel(logging.INFO)
     spark = build_session()
-    forecast = run_forecast(
-        spark, given.data_dir, given.out_path, given.chart_dir, TreeSettings(trees=given.trees)
-    )
+    settings = TreeSettings(**{name: getattr(given, name) for name in TREE_OPTIONS})
+    forecast = run_forecast(spark, given.data_dir, given.out_path, given.chart_dir, settings)
     if given.model_dir:
         forecast.models.save(spark, given.model_dir)
 

@@ -1,7 +1,7 @@
 """Fitting a model behind median imputation, predicting with it, and storing it."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
@@ -25,7 +25,7 @@ INPUTS_SCHEMA = "position int, input string, median double"
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The settings of the boosted-tree win model."""
+    """The settings of the boosted-tree win model, and the `name` that reports give it."""
 
     trees: int = 400
     learning_rate: float = 0.03
@@ -33,6 +33,7 @@ class TreeSettings:
     min_rows_per_leaf: int = 20
     bins: int = 32
     seed: int = 42
+    name: str = "boosted trees"
 
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
@@ -48,6 +49,14 @@ class TreeSettings:
 # For studies that fit many models. MLlib gives the first tree full weight, so few more are needed.
 SHORT_RUN = TreeSettings(trees=20)
 
+# The same settings for all leagues, or each league's own.
+LeagueSettings = TreeSettings | Mapping[str, TreeSettings]
+
+
+def settings_of(league: str, settings: LeagueSettings) -> TreeSettings:
+    """The settings of one league; the defaults if a mapping does not name it."""
+    return settings if isinstance(settings, TreeSettings) else settings.get(league, TreeSettings())
+
 
 def input_array(medians: dict[str, float]) -> Column:
     """The inputs as one array, with each one's median in place of null.

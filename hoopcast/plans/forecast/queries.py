@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from hoopcast.functions.probability import clip_forecast, elo_chance
 from hoopcast.models.explanations import explain
 from hoopcast.models.forecasting import LeagueModels
-from hoopcast.models.training import SHORT_RUN, TreeSettings
+from hoopcast.models.training import SHORT_RUN, LeagueSettings, TreeSettings
 from hoopcast.operators.elo.reports import with_lead
 from hoopcast.operators.grading import grade_forecasts
 from hoopcast.operators.requests import possible_matchups, valid_requests
 from hoopcast.plans.elo.queries import elo_ratings
-from hoopcast.plans.forecast.job import FORECAST_TABLES, run_forecast, set_aside_malformed
+from hoopcast.plans.forecast.job import (
+    FORECAST_TABLES,
+    Forecast,
+    model_folder,
+    run_forecast,
+    set_aside_malformed,
+)
 from hoopcast.plans.ingest.queries import export_input_folder
 from hoopcast.plans.matchups.queries import stored_features, stored_matchups
 from hoopcast.scratch import materialize, new_folder
@@ -19,18 +25,25 @@ from hoopcast.sources.parquet import publish
 from hoopcast.sources.submission import read_submission, write_submission
 from hoopcast.sources.tables import read_table
 
+FORECAST_FILE = "submission.csv"
+
 
 def forecast_submission(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: TreeSettings = TreeSettings(),
+    settings: LeagueSettings = TreeSettings(),
 ) -> DataFrame:
     """Export the tables as CSV, run the whole forecast job on them and return its predictions."""
     out_dir = out_dir or new_folder(spark, "forecast")
+    return _forecast(spark, data_dir, out_dir, settings).predictions
+
+
+def _forecast(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: LeagueSettings
+) -> Forecast:
     csv_dir = export_input_folder(spark, data_dir, FORECAST_TABLES)
-    run = run_forecast(spark, csv_dir, f"{out_dir}/submission.csv", f"{out_dir}/charts", settings)
-    return run.predictions
+    return run_forecast(spark, csv_dir, f"{out_dir}/{FORECAST_FILE}", f"{out_dir}/charts", settings)
 
 
 def elo_baseline_submission(
@@ -78,15 +91,18 @@ def prediction_explanations(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    settings: TreeSettings = SHORT_RUN,
+    settings: LeagueSettings = TreeSettings(),
 ) -> DataFrame:
-    """For each distinct valid request, how far every team feature moved its forecast.
+    """For each distinct valid request, how far every team feature moved its published forecast.
 
-    Explains the saved models in `model_dir`. Without one, models are fitted first.
+    `model_dir` is the `model_folder` of a forecast file, whose models are then explained without
+    a refit. Without one, the forecast is published first, just as `forecast_submission` does it.
     """
-    features = stored_features(spark, data_dir)
     if model_dir is None:
-        model_dir = new_folder(spark, "models")
-        save_final_models(spark, data_dir, features, model_dir, settings)
+        out_dir = new_folder(spark, "forecast")
+        features = _forecast(spark, data_dir, out_dir, settings).features
+        model_dir = model_folder(f"{out_dir}/{FORECAST_FILE}")
+    else:
+        features = stored_features(spark, data_dir)
     ids = read_table(spark, data_dir, "matchup_requests").select("matchup_id").distinct()
     return explain(valid_requests(ids), features, model_dir)
