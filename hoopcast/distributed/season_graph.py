@@ -2,12 +2,13 @@
 
 A rating method alternates between sums over a team's opponents, sums over its season and
 arithmetic on its own values. For a season measured to fit one task, these are array operations
-inside that task. For a larger one they are joins and aggregations, with the team table written to
-the shared folder after every pass. A method's formulas use only arithmetic, which reads the same
-on arrays and on columns.
+inside that task. For a larger one they are joins and aggregations, in which the links stay where
+they are and only team values move, and the team table is written to the shared folder after every
+pass. A method's formulas use only arithmetic, which reads the same on arrays and on columns.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from typing import Any
 
 import numpy as np
@@ -19,10 +20,14 @@ from hoopcast.distributed.lookup import join_team
 from hoopcast.distributed.seasons import Season, group_by_season, route_by_size
 from hoopcast.schemas import BY_TEAM, SEASON, TEAM_SEASON, ddl
 from hoopcast.scratch import PassState, spool
+from hoopcast.session import rows_per_window, shuffle_width
 
 # Maps a team's or a link's values, looked up by name, to new values by name.
 Formulas = Callable[[Any], dict[str, Any]]
 
+# What the links are laid out by. A team with many opponents has several salts.
+LINK_PLACE = ["opp_team_id", *SEASON, "salt"]
+
 
 class JoinedGraph:
     """Any number of seasons of any size, as a table of links and a table of teams."""
@@ -30,10 +35,17 @@ class JoinedGraph:
     abs, exp, log1p = map(staticmethod, (F.abs, F.exp, F.log1p))
 
     def __init__(self, links: DataFrame):
-        self._links = spool(links, "links")
-        self._link_state = PassState(links.sparkSession, "links")
-        self._team_state = PassState(links.sparkSession, "teams")
-        self.teams = self._links.select(*TEAM_SEASON).distinct()
+        spark, links = links.sparkSession, spool(links, "links")
+        self._link_state = PassState(spark, "links")
+        self._team_state = PassState(spark, "teams")
+        salts = F.ceil(F.count("*") / rows_per_window(spark)).alias("salts")
+        self.teams = self._team_state.keep(links.groupBy(*BY_TEAM).agg(salts))
+        salted = join_team(links, self.teams, "opp_team_id", "team_id")
+        salted = salted.withColumn("salt", F.pmod(F.xxhash64("team_id"), "salts")).drop("salts")
+        self._lay_out(salted)
+
+    def close(self) -> None:
+        self._links.unpersist()
 
     @staticmethod
     def at_least(value, floor: float):
@@ -45,18 +57,16 @@ class JoinedGraph:
 
     def update_links(self, formulas: Formulas, using: str) -> None:
         """Set values of every link. It sees the team value `using` as own_... and as opp_..."""
-        values = self.teams.select(*TEAM_SEASON, using)
-        links = join_team(self._links, values, "team_id", "opp_team_id", prefix="own_")
-        links = join_team(links, values, "opp_team_id", "team_id", prefix="opp_")
-        updated = links.withColumns(self._columns(formulas)).drop(f"own_{using}", f"opp_{using}")
-        self._links = self._link_state.keep(updated)
+        own = self.teams.select(*TEAM_SEASON, F.col(using).alias(f"own_{using}"))
+        outdated, links = self._links, self._with_opponents([using]).join(own, BY_TEAM)
+        updated = links.withColumns(self._columns(formulas))
+        self._lay_out(updated.drop(f"own_{using}", f"opp_{using}"))
+        outdated.unpersist()
 
     def sum_links(self, formulas: Formulas, using: Sequence[str] = ()) -> None:
         """Set team values to sums over the team's links, which see `using` as opp_... values."""
-        links, amounts = self._links, self._columns(formulas)
-        if using:
-            values = self.teams.select(*TEAM_SEASON, *using)
-            links = join_team(links, values, "opp_team_id", "team_id", prefix="opp_")
+        links = self._with_opponents(using) if using else self._links
+        amounts = self._columns(formulas)
         sums = links.groupBy(*BY_TEAM).agg(*(F.sum(x).alias(n) for n, x in amounts.items()))
         self.teams = self._team_state.keep(self.teams.drop(*amounts).join(sums, BY_TEAM))
 
@@ -68,6 +78,23 @@ class JoinedGraph:
         self.teams = self.teams.drop(name).join(known.toDF(*SEASON, name), list(SEASON))
         return totals.sort_by([(key, "ascending") for key in SEASON])["total"].to_numpy()
 
+    def _lay_out(self, links: DataFrame) -> None:
+        """Store the links, and cache them partitioned and sorted as each pass's join needs them."""
+        width = shuffle_width(links.sparkSession)
+        placed = self._link_state.keep(links).repartition(width, *LINK_PLACE)
+        self._links = placed.sortWithinPartitions(*LINK_PLACE).persist()
+        # The planner trusts the layout of a cache only once it is filled.
+        self._links.count()
+
+    def _with_opponents(self, names: Sequence[str]) -> DataFrame:
+        values = self.teams.select(
+            F.col("team_id").alias("opp_team_id"),
+            *SEASON,
+            F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+            *(F.col(name).alias(f"opp_{name}") for name in names),
+        )
+        return self._links.join(values, LINK_PLACE)
+
     @staticmethod
     def _columns(formulas: Formulas) -> dict:
         return {name: F.lit(value) for name, value in formulas(_ColumnsByName()).items()}
@@ -132,9 +159,9 @@ def rate_seasons(
         return rated
 
     def across_tasks(rows: DataFrame) -> DataFrame:
-        graph = JoinedGraph(rows)
-        method(graph)
-        return graph.teams.select(*keys, *outputs)
+        with closing(JoinedGraph(rows)) as graph:
+            method(graph)
+            return graph.teams.select(*keys, *outputs)
 
     rated = route_by_size(
         links,

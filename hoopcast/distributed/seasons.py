@@ -17,8 +17,6 @@ from hoopcast.session import games_per_task, shuffle_width
 
 Season = tuple[str, int]
 
-MAX_SEASON_TASKS = 32
-
 
 def seasons_of(rows: DataFrame) -> list[Season]:
     """The pairs of league and season that occur in `rows`."""
@@ -47,7 +45,7 @@ def group_by_season(rows: DataFrame, *variant: str) -> GroupedData:
 
     Seasons are dealt to the tasks in turn. Hashing so few groups would pile several onto one.
     """
-    tasks = min(shuffle_width(rows.sparkSession), MAX_SEASON_TASKS)
+    tasks = shuffle_width(rows.sparkSession)
     turn = 2 * F.col("season").cast("bigint") + (F.col("league") == MEN).cast("int")
     task = F.pmod(turn + (F.hash(*variant) if variant else 0), F.lit(tasks)).cast("int")
     dealt = rows.withColumn("task", task).repartitionById(tasks, "task")

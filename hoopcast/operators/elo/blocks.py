@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopcast.distributed.convergence import Progress
 from hoopcast.distributed.running import chunk_offsets
 from hoopcast.functions.numbers import floor_div
 from hoopcast.functions.teams import IDS_PER_CIRCUIT, is_catch_all
@@ -42,13 +43,15 @@ BLOCK = ("lane", "part")
 Report = Callable[[Played], pa.Table]
 
 
-def games_in_blocks(games: DataFrame, keys: list[str], start: float, schema: str) -> DataFrame:
+def games_in_blocks(
+    games: DataFrame, keys: list[str], start: float, openings: DataFrame | None, schema: str
+) -> DataFrame:
     """`Played.rated_games` of all games. The winner's lane reports a game between lanes."""
 
     def report(played: Played) -> pa.Table:
         return played.rated_games(keys).filter(pc.not_equal(played.games["guest_side"], 1))
 
-    return Blocks(games, keys, start).settled(report, schema)
+    return Blocks(games, keys, start, openings).settled(report, schema)
 
 
 def ratings_in_blocks(
@@ -93,14 +96,16 @@ class Blocks:
         turns = [~is_catch_all(F.col("lane")), is_catch_all(F.col("lane"))]
         states = [PassState(self._spark, "elo-mail") for _ in turns]
         mail = [self._routes.where(turn).withColumn("rating", F.lit(self._start)) for turn in turns]
-        moved = [math.inf for _ in turns]
+        moved, progress = [math.inf for _ in turns], Progress("Elo in blocks", patience=200)
         # The games stay in the layout of the cogroup, so that a pass shuffles only mail.
         with cached(self._games):
             for side, turn in cycle(enumerate(turns)):
                 mail[side] = states[side].keep(self._resend(mail[side], turn, mail))
                 moved[side] = mail[side].agg(F.max("moved")).first()[0] or 0.0
-                if max(moved) <= TOLERANCE:
+                if all(distance <= TOLERANCE for distance in moved):
                     return spool(self._play(F.lit(True), mail, report, schema), "elo-results")
+                if side:
+                    progress.record(sum(moved))
 
     def _resend(self, sent: DataFrame, turn: Column, mail: list[DataFrame]) -> DataFrame:
         """The mail of the blocks in `turn` after they play again, and how far each row `moved`."""

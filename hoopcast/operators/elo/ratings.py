@@ -1,6 +1,6 @@
 """Elo as DataFrame transformations: per game, per season and across seasons."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -36,13 +36,16 @@ class EloSettings:
     home_advantage: float = 70
 
 
-def rate_games(results: DataFrame, settings: EloSettings = EloSettings()) -> DataFrame:
+def rate_games(
+    results: DataFrame, settings: EloSettings = EloSettings(), openings: DataFrame | None = None
+) -> DataFrame:
     """Every game with both scores, with both teams' ratings before and after it.
 
     `expected` is the winner's chance going in, and `home_edge` what the venue added to its lead.
+    `openings` may give some of the rated team-seasons their own `start_elo`.
     """
     games = _playable(results, SEASON, F.lit(settings.k), F.lit(settings.home_advantage))
-    return _rate(games, (), float(settings.start), oversized_seasons(results))
+    return _rate(games, (), float(settings.start), oversized_seasons(results), openings)
 
 
 def rate_games_under(
@@ -111,21 +114,26 @@ def _playable(results: DataFrame, keys: Sequence[str], k: Column, home: Column)
 
 
 def _rate(
-    games: DataFrame, variant: Sequence[str], start: float, oversized: list[Season]
+    games: DataFrame,
+    variant: Sequence[str],
+    start: float,
+    oversized: list[Season],
+    openings: DataFrame | None = None,
 ) -> DataFrame:
     """Rate each season separately for every value of the `variant` columns."""
     keys = [*SEASON, *variant]
     outcomes = (F.lit(None).cast("double").alias(name) for name in OUTCOME_COLUMNS)
     schema = games.select(*keys, *GAME_COLUMNS, *outcomes).schema.toDDL()
+    openings = _as_references(openings)
 
-    def play_season(season: pa.Table) -> pa.Table:
-        return play(season, start).rated_games(keys)
+    def play_season(season: pa.Table, opened: pa.Table | None) -> pa.Table:
+        return play(season, start, opened).rated_games(keys)
 
     rated = route_by_size(
         games,
         oversized,
-        in_one_task=lambda rows: group_by_season(rows, *variant).applyInArrow(play_season, schema),
-        across_tasks=lambda rows: games_in_blocks(rows, keys, start, schema),
+        lambda rows: _season_by_season(rows, variant, openings, oversized, play_season, schema),
+        lambda rows: games_in_blocks(rows, keys, start, openings, schema),
     )
     w_before, l_before, shift = map(F.col, OUTCOME_COLUMNS)
     on_both_sides = F.col("w_team_id") == F.col("l_team_id")
@@ -147,20 +155,37 @@ def _finish(
     """Closing ratings. `openings` may give some of the rated team-seasons their own `start_elo`."""
     keys, start = list(SEASON), float(settings.start)
     games = _playable(results, keys, F.lit(settings.k), F.lit(settings.home_advantage))
-    if openings is not None:
-        openings = openings.select(*TEAM_SEASON, "start_elo").toDF(*keys, "ref", "rating")
+    openings = _as_references(openings)
 
     def close_season(season: pa.Table, opened: pa.Table | None) -> pa.Table:
         played = play(season, start, opened)
         return played.labelled(keys, team_id=played.team_ids, elo=played.ratings)
 
-    def in_one_task(rows: DataFrame) -> DataFrame:
-        if openings is None:
-            seasons = group_by_season(rows)
-            return seasons.applyInArrow(lambda season: close_season(season, None), RATINGS_SCHEMA)
-        fitting = openings.where(~in_seasons(oversized)).groupBy(*keys)
-        return rows.groupBy(*keys).cogroup(fitting).applyInArrow(close_season, RATINGS_SCHEMA)
-
     return route_by_size(
-        games, oversized, in_one_task, lambda rows: ratings_in_blocks(rows, keys, start, openings)
+        games,
+        oversized,
+        lambda rows: _season_by_season(rows, (), openings, oversized, close_season, RATINGS_SCHEMA),
+        lambda rows: ratings_in_blocks(rows, keys, start, openings),
     )
+
+
+def _as_references(openings: DataFrame | None) -> DataFrame | None:
+    if openings is None:
+        return None
+    return openings.select(*TEAM_SEASON, "start_elo").toDF(*SEASON, "ref", "rating")
+
+
+def _season_by_season(
+    games: DataFrame,
+    variant: Sequence[str],
+    openings: DataFrame | None,
+    oversized: list[Season],
+    report: Callable[[pa.Table, pa.Table | None], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What `report` makes of the games and the openings of each season that fits one task."""
+    if openings is None:
+        seasons = group_by_season(games, *variant)
+        return seasons.applyInArrow(lambda season: report(season, None), schema)
+    fitting = openings.where(~in_seasons(oversized)).groupBy(*SEASON)
+    return games.groupBy(*SEASON).cogroup(fitting).applyInArrow(report, schema)

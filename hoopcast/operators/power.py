@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.distributed.components import label_components
+from hoopcast.distributed.convergence import Progress
 from hoopcast.distributed.season_graph import SeasonGraph, rate_seasons
 from hoopcast.distributed.seasons import oversized_seasons
 from hoopcast.functions.numbers import denoise
@@ -123,7 +124,7 @@ def _fit_strengths(graph: SeasonGraph) -> None:
 
     graph.sum_links(lambda link: {"games": link["games"], "wins": link["wins"]})
     graph.update_teams(lambda team: {"level": 0.0})
-    longest = 1.0
+    longest, progress = 1.0, Progress("Newton's method", patience=50)
     while longest > 1e-6:
         graph.update_links(expectations, using="level")
         graph.sum_links(lambda link: {name: link[name] for name in ("expected", "variance")})
@@ -131,6 +132,7 @@ def _fit_strengths(graph: SeasonGraph) -> None:
         _solve(graph, weight="variance", tolerance=min(0.1, longest))
         steps = graph.over_seasons("longest", "max", lambda team: graph.abs(team["step"]))
         longest = steps.max(initial=0)
+        progress.record(longest)
         graph.update_teams(damped_step)
     graph.update_teams(lambda team: {"strength": graph.exp(team["level"])})
 
@@ -159,13 +161,15 @@ def _solve(graph: SeasonGraph, weight: str, tolerance: float) -> None:
 
     graph.update_teams(lambda t: {"step": 0.0, "heading": t["residual"] / t["diagonal"]})
     errors = graph.over_seasons("error", "sum", error)
-    goals = errors * tolerance**2
+    goals, progress = errors * tolerance**2, Progress("Conjugate gradients", patience=500)
+    progress.record(errors.sum())
     while (errors > goals).any():
         graph.sum_links(lambda link: {"pull": link[weight] * link["opp_heading"]}, ["heading"])
         graph.update_teams(lambda t: {"effect": t["diagonal"] * t["heading"] - t["pull"]})
         graph.over_seasons("curvature", "sum", lambda t: t["heading"] * t["effect"])
         graph.update_teams(advance)
         errors = graph.over_seasons("error", "sum", error)
+        progress.record((errors - goals).max())
         graph.update_teams(turn)
 
 

@@ -1,13 +1,19 @@
 """The order-free ratings, inside one task and as joins."""
 
+import math
 from collections import Counter
+from contextlib import closing
 
 import pytest
 
+from hoopcast.distributed.convergence import Progress
+from hoopcast.distributed.season_graph import JoinedGraph
 from hoopcast.operators import power
+from hoopcast.operators.games import both_sides, schedule_links
 from hoopcast.plans.definitions import sql_definition
 from hoopcast.schemas import TEAM_SEASON
-from hoopcast.session import GAMES_PER_TASK
+from hoopcast.scratch import PassState
+from hoopcast.session import GAMES_PER_TASK, ROWS_PER_WINDOW
 from hoopcast.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_table, by_key, game, read_rows, run_sql, table, values_by_team
@@ -66,6 +72,38 @@ def test_joins_give_the_ratings_of_one_task(spark, configure, rate, options):
     assert_same_table(rate(games, **options), in_one_task)
 
 
+def test_a_whole_season_as_joins_matches_a_dense_solution(spark, configure, medium_dir):
+    configure({GAMES_PER_TASK: 100, ROWS_PER_WINDOW: 40, "spark.sql.shuffle.partitions": 2})
+    games = brute_force.by_season(read_rows(medium_dir, "compact_results"))["M", 2024]
+    ratings = power.margin_ratings(table(spark, "compact_results", games))
+    expected = brute_force.margin_ratings(games)
+    assert values_by_team(ratings, "rating") == pytest.approx(expected, abs=1e-8)
+
+
+def test_a_pass_shuffles_team_values_and_sums_but_no_links(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
+    links = schedule_links(both_sides(table(spark, "compact_results", [game(1, 2), game(2, 3)])))
+    with closing(JoinedGraph(links)) as graph:
+        monkeypatch.setattr(PassState, "keep", lambda state, rows: rows)
+        graph.update_teams(lambda team: {"level": team["team_id"]})
+        graph.sum_links(lambda link: {"pull": link["opp_level"]}, using=["level"])
+        plan = final_plan(graph.teams)
+        assert dict(graph.teams.select("team_id", "pull").collect()) == {1: 2, 2: 4, 3: 2}
+    from_join_to_links = plan[plan.index("Join [opp_team_id") : plan.index("InMemoryTableScan")]
+    assert "Exchange" not in from_join_to_links
+
+
+@pytest.mark.parametrize(
+    ("errors", "problem"), [([1, math.nan], "diverged"), ([3, 1, 2, 1, 1], "stalled")]
+)
+def test_a_loop_that_does_not_converge_raises(errors, problem):
+    progress = Progress("a solver", patience=3)
+    for error in errors[:-1]:
+        progress.record(error)
+    with pytest.raises(ArithmeticError, match=problem):
+        progress.record(errors[-1])
+
+
 @pytest.mark.parametrize("games_per_task", [1, 1000])
 def test_a_long_chain_is_one_component(spark, configure, games_per_task):
     configure({GAMES_PER_TASK: games_per_task})
