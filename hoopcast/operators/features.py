@@ -13,6 +13,7 @@ from hoopcast.operators.games import measured_games
 from hoopcast.operators.rankings import consensus
 from hoopcast.operators.schedule import schedule_strength
 from hoopcast.operators.summaries import PROFILE_COLUMNS, RECORD_COLUMNS, summarise_seasons
+from hoopcast.operators.teams import per_team
 from hoopcast.schemas import BY_TEAM, TEAM_SEASON
 
 SOURCE_TABLES = ("detailed_results", "compact_results", "system_rankings")
@@ -45,17 +46,19 @@ def playing_features(
 ) -> DataFrame:
     """The features that come from results alone, for each team-season with a box score.
 
-    Every part is aggregated by team-season, so the joins that assemble them need no new shuffle,
-    and each part scans only the columns that it uses.
+    Every part is aggregated by team-season, so the joins that assemble them need no new shuffle.
+    Box scores are scanned three times, each for just the columns that it needs: for the means, for
+    recent form, and for the outcomes from which the median and the schedule strength follow.
     """
     games = measured_games(detailed)
     # Apart from the median, the aggregate has fixed-width buffers and runs as generated code.
     means = [name for name in PROFILE_COLUMNS if name != "median_margin"]
     features = summarise_seasons(games, *RECORD_COLUMNS, *means)
+    outcomes = games.groupBy(*BY_TEAM, "opp_team_id", "win", "score_diff").count()
     for part in (
-        summarise_seasons(games, "median_margin"),
+        per_team(outcomes, F.percentile("score_diff", 0.5, F.col("count")).alias("median_margin")),
         recent_form(games, settings.form_length),
-        schedule_strength(games),
+        schedule_strength(outcomes, F.col("count")),
         final_ratings(compact, settings.elo),
     ):
         features = features.join(part, BY_TEAM, "left")

@@ -23,11 +23,15 @@ def _records(links: DataFrame) -> DataFrame:
     return per_team(links, F.sum("games").alias("games"), F.sum("wins").alias("wins"))
 
 
-def schedule_strength(sides: DataFrame) -> DataFrame:
-    """`sos_win_pct`: the mean, over a team's games, of its opponent's win rate in that season."""
-    win_rates = per_team(sides, F.avg("win").alias("win_pct"))
-    faced = _join_opponent(sides.select(*TEAM_SEASON, "opp_team_id"), win_rates)
-    return per_team(faced, F.avg("opp_win_pct").alias("sos_win_pct"))
+def schedule_strength(sides: DataFrame, games: Column | None = None) -> DataFrame:
+    """`sos_win_pct`: the mean, over a team's games, of its opponent's win rate in that season.
+
+    `games` says how many games a row of `sides` stands for, if not one.
+    """
+    games = F.lit(1) if games is None else games
+    win_rates = per_team(sides, weighted_mean(F.col("win"), games).alias("win_pct"))
+    faced = _join_opponent(sides.select(*TEAM_SEASON, "opp_team_id", games.alias("n")), win_rates)
+    return per_team(faced, weighted_mean(F.col("opp_win_pct"), F.col("n")).alias("sos_win_pct"))
 
 
 def rating_percentage_index(results: DataFrame) -> DataFrame:
@@ -78,9 +82,10 @@ def common_opponents(requests: DataFrame, results: DataFrame) -> DataFrame:
         return F.when(from_first, F.col(if_first)).otherwise(F.col(if_second))
 
     walks = pairs.where(from_first.isNotNull()).withColumns(
-        {"walker": either("team1", "team2"), "other": either("team2", "team1")}
+        {"team_id": either("team1", "team2"), "other": either("team2", "team1")}
     )
-    met = join_team(walks, margins, "walker", spread_by="other", how="inner")
+    # The schedule of a catch-all walker is spread by opponent, and only its requests are copied.
+    met = join_team(margins, walks, "team_id", spread_by="opp_team_id", how="inner")
     also_met = margins.withColumnsRenamed({"team_id": "other", "margin": "other_margin"})
     shared = met.join(also_met, ["other", "opp_team_id", *SEASON])
     compared = shared.groupBy(*request).agg(

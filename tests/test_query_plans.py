@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hoopcast.distributed.lookup import join_team
 from hoopcast.plans.elo import queries as elo
 from hoopcast.plans.features import queries as features
 from hoopcast.plans.matchups import queries as matchups
@@ -78,6 +79,17 @@ def test_the_wide_feature_table_is_never_shuffled(spark, configure, small_dir):
     above_the_season_means = plan[: plan.index("HashAggregate")]
     assert above_the_season_means.count("SortMergeJoin") == 5
     assert shuffles(above_the_season_means) == 0
+    # Box scores three times, and the results and the rankings once each.
+    assert plan.count("FileScan") == 5
+
+
+def test_a_catch_alls_schedule_is_spread_and_never_copied(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 200})
+    keys = ("'M' as league", "2025 as season", "if(id < 5000, 1000, id) as team_id")
+    margins = spark.range(6000).selectExpr(*keys, "id as opp_team_id")
+    walks = spark.range(1).selectExpr(*keys, "1000L as other")
+    met = join_team(margins, walks, "team_id", spread_by="opp_team_id", how="inner")
+    assert met.count() == 5000 and largest_share(met) < 0.1
 
 
 def test_per_row_code_is_small_enough_for_the_jvm_to_compile(spark, configure, capsys, small_dir):
