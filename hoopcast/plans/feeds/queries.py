@@ -84,8 +84,7 @@ def stream_ranking_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of CSV result files, each loaded exactly once as it lands."""
     playback = Playback.of_files(read_table(spark, data_dir, "result_files"))
-    job = ResultFileIngest(spark, new_folder(spark, "result-files"), str(playback.landing))
-    return replay(job, playback)
+    return replay(ResultFileIngest(spark, new_folder(spark, "result-files")), playback)
 
 
 def stream_request_scoring(

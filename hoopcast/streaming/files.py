@@ -3,48 +3,47 @@
 File names in that folder are percent-encoded, so that any name can be stored.
 """
 
+import json
 from collections.abc import Iterator
 from functools import cache
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.filesystem import SharedPath
+from hoopcast.filesystem import SharedPath, arrow_location
 from hoopcast.schemas import GAME, ddl
 from hoopcast.scratch import cached
-from hoopcast.session import small_table
 from hoopcast.sources.result_files import (
     accepted_games,
     league_of_file,
     parse_lines,
     rejected_lines,
 )
-from hoopcast.streaming.job import FeedJob
+from hoopcast.streaming.job import BATCH_BYTES, FeedJob
 
 LEDGER_SCHEMA = (
     "file_name string, league string, accepted bigint, rejected bigint, first_day int, last_day int"
 )
 
 
-def read_file_feed(spark: SparkSession, folder: str) -> DataFrame:
+def read_file_feed(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The `file_name` and `csv_text` of each non-empty file that lands in `folder`."""
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(folder, recursiveFileLookup=True)
+        .load(folder, recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     )
-    return files.select(_file_name("path"), F.col("content").cast("string").alias("csv_text"))
+    text = F.col("content").cast("string").alias("csv_text")
+    return files.select(_file_name(F.col("path")), text)
 
 
 class ResultFileIngest(FeedJob):
     """Loads each file once: its games, its rejected lines and one ledger row."""
 
-    def __init__(self, spark: SparkSession, folder: str, landing: str):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.landing = str(SharedPath(spark, landing))
         line = "file_name string, line_no int"
         self.games = self.append_table("games", f"{line}, {ddl(GAME)}")
         self.quarantine = self.append_table("quarantine", f"{line}, reason string, line string")
@@ -61,29 +60,34 @@ class ResultFileIngest(FeedJob):
                 F.min(day).alias("first_day"),
                 F.max(day).alias("last_day"),
             )
-            files = batch.select("file_name").union(self._new_empty_files(batch_id))
+            files = self._files_of(batch_id)
             entries = files.join(counts, "file_name", "left").fillna(0, ["accepted", "rejected"])
             self.ledger.write(entries.select("*", league_of_file()), batch_id)
 
     def result(self) -> DataFrame:
         return self.ledger.read()
 
-    def _new_empty_files(self, batch_id: int) -> DataFrame:
-        """Spark starts a batch for an empty file but yields no row, so the listing must tell."""
-        system, root = _locate(self.landing)
-        listing = system.get_file_info(fs.FileSelector(root, recursive=True))
-        names = (entry.base_name for entry in listing if entry.is_file and entry.size == 0)
-        visible = [(name,) for name in names if not name.startswith(("_", "."))]
-        entered = self.ledger.read_versions(self.ledger.versions(before=batch_id))
-        empty = small_table(self.spark, visible, "path string").select(_file_name("path"))
-        return empty.join(entered.where("accepted + rejected = 0"), "file_name", "anti")
+    def _files_of(self, batch_id: int) -> DataFrame:
+        """Each `file_name` of a batch, from the checkpoint, since an empty file yields no row."""
+        checkpoint = SharedPath(self.spark, f"{self.folder}/checkpoint")
+
+        def last_entry(batch: int) -> int:
+            offsets = (checkpoint / f"offsets/{batch}").read_text()
+            return json.loads(offsets.splitlines()[-1])["logOffset"]
+
+        first, last = last_entry(batch_id - 1) + 1 if batch_id else 0, last_entry(batch_id)
+        entries = (checkpoint / f"sources/0/{number}" for number in range(first, last + 1))
+        logs = [str(entry) if entry.exists() else f"{entry}.compact" for entry in entries]
+        listed = self.spark.read.schema("path string, batchId bigint").json(logs)
+        paths = listed.where(F.col("batchId").between(first, last)).select("path").distinct()
+        return paths.select(_file_name(_decoded(F.col("path"))))
 
 
 def write_files(files: DataFrame) -> None:
     """Let the tasks write each row's `csv_text` as `file_name` in `folder`. A retry rewrites it."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        locate = cache(_locate)
+        locate = cache(arrow_location)
         for batch in batches:
             for file in batch.to_pylist():
                 system, folder = locate(file["folder"])
@@ -102,16 +106,9 @@ def _encoded(name: str) -> str:
     return f"%{ord(safe[0]):02X}{safe[1:]}" if safe.startswith(("_", ".")) else safe
 
 
-def _file_name(path: str) -> Column:
-    name = F.substring_index(path, "/", -1)
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(decoded, name).alias("file_name")
+def _file_name(path: Column) -> Column:
+    return _decoded(F.substring_index(path, "/", -1)).alias("file_name")
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a fully qualified Hadoop location."""
-    scheme = urlsplit(location).scheme
-    rest = location.removeprefix(f"{scheme}:")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+def _decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

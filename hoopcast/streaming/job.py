@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopcast.schemas import TABLES, ddl
+from hoopcast.schemas import SEASON, TABLES, ddl
 from hoopcast.sources.parquet import AppendTable, KeyedTable
 
 STATE_DEFAULTS = {
@@ -18,10 +18,17 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is worked off in batches of this size, so that a stop costs one of them at most.
+BATCH_BYTES = 64 << 30
+COMPACT_EVERY = 25
 
-def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+
+def read_feed(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the schema of an input table."""
-    return spark.readStream.schema(ddl(TABLES[table])).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class FeedJob(ABC):
@@ -35,6 +42,7 @@ class FeedJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.keyed_tables: list[KeyedTable] = []
 
     def plan(self, *feeds: DataFrame) -> DataFrame:
         """The streaming transformation; by default the one feed as it is."""
@@ -54,7 +62,7 @@ class FeedJob(ABC):
         writer = (
             self.plan(*feeds)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_compact)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
         )
@@ -70,7 +78,16 @@ class FeedJob(ABC):
         return AppendTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str], **options) -> KeyedTable:
-        return KeyedTable(self.append_table(name, schema), keys, **options)
+        """A table of this job, split by league and season as far as they are among its `keys`."""
+        log = self.append_table(name, schema, [key for key in SEASON if key in keys])
+        self.keyed_tables.append(KeyedTable(log, keys, **options))
+        return self.keyed_tables[-1]
+
+    def _store_and_compact(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            for table in self.keyed_tables:
+                table.compact()
 
 
 @contextmanager

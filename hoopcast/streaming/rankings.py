@@ -35,8 +35,9 @@ class LiveRankingConsensus(FeedJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.ranks.upsert(batch, batch_id)
         changed = self.ranks.log.read_versions([batch_id])
+        seasons = [row.season for row in changed.select("season").distinct().collect()]
         consensus = (
-            self.ranks.read()
+            self.ranks.read(only=F.col("season").isin(seasons))
             .join(changed, list(RANKED_TEAM), "semi")
             .groupBy(*RANKED_TEAM)
             .agg(*consensus_measures("systems"), F.max("ranking_day_num").alias("newest_day"))

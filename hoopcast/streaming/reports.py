@@ -1,13 +1,18 @@
 """Jobs on the reports themselves: dropping repeats, pairing sources and watching the feed."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopcast.distributed.seasons import in_seasons
 from hoopcast.functions.numbers import floor_div
 from hoopcast.operators.calendar import game_date
 from hoopcast.operators.games import total_points
-from hoopcast.schemas import BY_GAME, GAME, GAME_KEY, ddl
+from hoopcast.schemas import BY_GAME, GAME, GAME_KEY, SEASON, ddl
 from hoopcast.scratch import materialize
+from hoopcast.session import rows_per_window, shuffle_width
 from hoopcast.streaming.job import FeedJob
 
 MICROS = 1_000_000
@@ -49,6 +54,7 @@ class BoxScoreMatch(FeedJob):
     A result without a box score is listed at once, and that row is withdrawn if one still comes.
     Both feeds are logged, and a batch is joined with the part of the log that was filed near it.
     A stream-stream outer join would need a watermark, and lose whatever arrives behind it.
+    Repeats multiply, so the results of a game with very many pairs are dealt to several tasks.
     """
 
     REPORT = {
@@ -67,9 +73,10 @@ class BoxScoreMatch(FeedJob):
     ):
         super().__init__(spark, folder)
         self.early, self.late = (3600 * MICROS * hours for hours in (hours_early, hours_late))
-        self.reports = self.append_table("reports", ddl(self.REPORT))
+        report_key = ["game_seq", "is_box", *SEASON]
+        self.reports = self.keyed_table("reports", ddl(self.REPORT), report_key)
         self.matches = self.keyed_table(
-            "matches", self.SCHEMA, ["result_seq", "box_seq"], is_live="not is_withdrawn"
+            "matches", self.SCHEMA, ["result_seq", "box_seq", *SEASON], is_live="not is_withdrawn"
         )
 
     def plan(self, results: DataFrame, box_scores: DataFrame) -> DataFrame:
@@ -82,35 +89,44 @@ class BoxScoreMatch(FeedJob):
         return results.union(box_scores).where("filed_micros is not null")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.reports.write(batch, batch_id)
-        new = self.reports.read_versions([batch_id])
+        self.reports.upsert(batch, batch_id)
+        new = self.reports.log.read_versions([batch_id]).drop("version")
         filed, reach = F.col("filed_micros"), max(self.early, self.late)
-        first, last = new.agg(F.min(filed) - reach, F.max(filed) + reach).first()
-        old = self.reports.read_versions(self.reports.versions(before=batch_id))
-        old = old.where(filed.between(first, last))
-        arrived = self._pair(new, new.union(old), "left")
+        spans = new.groupBy(*SEASON).agg(F.min(filed) - reach, F.max(filed) + reach).collect()
+        is_near = (in_seasons([span[:2]]) & filed.between(*span[2:]) for span in spans)
+        old = self.reports.read(batch_id, reduce(or_, is_near, F.lit(False)))
+        old = materialize(old.join(new.select(*BY_GAME).distinct(), BY_GAME, "semi"))
+        crowded = self._crowded_games(new.unionByName(old))
+        new, old = (rows.join(crowded, BY_GAME, "left").fillna({"salts": 1}) for rows in (new, old))
+        arrived = self._pair(new, new.unionByName(old), "left")
         completed = materialize(self._pair(old, new, "inner"))
-        withdrawn = completed.select("result_seq", F.lit(True).alias("is_withdrawn")).distinct()
+        withdrawn = completed.select("result_seq", *SEASON).distinct()
+        withdrawn = withdrawn.withColumn("is_withdrawn", F.lit(True))
         changes = arrived.union(completed).unionByName(withdrawn, allowMissingColumns=True)
         self.matches.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("is_withdrawn")
 
+    def _crowded_games(self, reports: DataFrame) -> DataFrame:
+        """The games with more pairs than one task should compare, and the `salts` they need."""
+        pairs = F.count_if("is_box") * F.count_if(~F.col("is_box"))
+        tasks = F.lit(shuffle_width(self.spark))
+        salts = F.least(F.ceil(pairs / rows_per_window(self.spark)), tasks)
+        return materialize(reports.groupBy(*BY_GAME).agg(salts.alias("salts")).where("salts > 1"))
+
     def _pair(self, results: DataFrame, box_scores: DataFrame, how: str) -> DataFrame:
         """The results among the first reports, joined with the box scores among the second."""
         delay = F.col("box.filed_micros") - F.col("result.filed_micros")
-        same_game = [F.col(f"result.{key}") == F.col(f"box.{key}") for key in BY_GAME]
+        same_game = [F.col(f"result.{key}") == F.col(f"box.{key}") for key in (*BY_GAME, "salt")]
         agree = F.expr("result.w_score <=> box.w_score and result.l_score <=> box.l_score")
-        joined = (
-            results.where("not is_box")
-            .alias("result")
-            .join(
-                box_scores.where("is_box").alias("box"),
-                [*same_game, delay.between(-self.early, self.late)],
-                how,
-            )
-        )
+        dealt = results.where("not is_box").withColumn("salt", F.pmod(F.hash("game_seq"), "salts"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+        copied = box_scores.where("is_box").withColumn("salt", every_salt)
+        # A set width, since adaptive execution would merge these partitions by their small input.
+        dealt = dealt.repartition(shuffle_width(self.spark), *BY_GAME, "salt")
+        in_time = delay.between(-self.early, self.late)
+        joined = dealt.alias("result").join(copied.alias("box"), [*same_game, in_time], how)
         return joined.select(
             F.col("result.game_seq").alias("result_seq"),
             F.col("box.game_seq").alias("box_seq"),

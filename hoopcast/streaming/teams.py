@@ -1,15 +1,20 @@
 """Team tables that follow the results: season profile, recent form, Elo and standings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.distributed.seasons import in_seasons, seasons_of
-from hoopcast.operators.elo import EloSettings, final_ratings
+from hoopcast.operators.elo import EloSettings, rate_games
 from hoopcast.operators.form import FORM_LENGTH, RECENT_SOURCES, form_measures, last_games
 from hoopcast.operators.games import both_sides, measured_games, victory_margin
 from hoopcast.operators.summaries import summarise_seasons
 from hoopcast.schemas import BY_TEAM, GAME, SEASON, TEAM_SEASON, ddl
-from hoopcast.scratch import cached
+from hoopcast.scratch import cached, materialize
+from hoopcast.session import together
+from hoopcast.sources.parquet import KeyedTable
 from hoopcast.sources.results_store import ResultsStore
 from hoopcast.streaming.job import FeedJob
 
@@ -77,7 +82,7 @@ class LiveRecentForm(FeedJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(last_games(batch, self.length).drop("recency")) as arrived:
-            stored = self.form.read(before=batch_id).join(arrived, BY_TEAM, "semi")
+            stored = _stored_teams(self.form, batch_id, arrived)
             contenders = stored.select(*TEAM_SEASON, F.inline("kept")).unionByName(arrived)
             form = (
                 last_games(contenders, self.length)
@@ -93,26 +98,50 @@ class LiveRecentForm(FeedJob):
 class LiveElo(FeedJob):
     """Elo from a feed of results.
 
-    A late game changes every rating that was built on its two teams since. So games are logged,
-    and just the seasons that received one are rated again.
+    A late game changes every rating that was built on its two teams since. So games are logged with
+    each team's rating on the morning of every day that it plays. A batch replays a season from the
+    earliest day that received a game, and writes only the ratings that this changes.
     """
 
+    TEAM_DAY = [*BY_TEAM, "day_num"]
+
     def __init__(self, spark: SparkSession, folder: str, settings: EloSettings = EloSettings()):
         super().__init__(spark, folder)
         self.settings = settings
-        self.games = self.append_table("games", f"game_seq bigint, {ddl(GAME)}", SEASON)
+        game, morning = f"game_seq bigint, {ddl(GAME)}", f"{TEAM}, day_num int, elo double"
+        self.games = self.keyed_table("games", game, ["game_seq", *SEASON])
+        self.mornings = self.keyed_table("mornings", morning, self.TEAM_DAY)
         self.ratings = self.keyed_table("ratings", f"{TEAM}, games bigint, elo double", TEAM_SEASON)
 
     def plan(self, results: DataFrame) -> DataFrame:
         return results.where(victory_margin().isNotNull())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.games.write(batch, batch_id)
-        touched = seasons_of(self.games.read_versions([batch_id]))
-        games = self.games.read().where(in_seasons(touched))
-        played = summarise_seasons(both_sides(games), "games")
-        ratings = final_ratings(games, self.settings).join(played, BY_TEAM)
-        self.ratings.upsert(ratings, batch_id)
+        self.games.upsert(batch, batch_id)
+        arrived = self.games.log.read_versions([batch_id])
+        is_replayed = _from_first_day(arrived)
+        games = materialize(self.games.read(only=is_replayed))
+        mornings, ratings = together(
+            self.spark,
+            lambda: materialize(self.mornings.read(batch_id, is_replayed)),
+            lambda: materialize(_stored_teams(self.ratings, batch_id, both_sides(games))),
+        )
+        # A team starts from its first replayed morning or, if it had none, from its current rating.
+        earliest = mornings.groupBy(*BY_TEAM).agg(F.min_by("elo", "day_num").alias("morning"))
+        openings = ratings.join(earliest, BY_TEAM, "left")
+        openings = openings.withColumn("start_elo", F.coalesce("morning", "elo"))
+        days = materialize(_by_team_and_day(rate_games(games, self.settings, openings)))
+
+        counts = ratings.drop("elo").unionByName(summarise_seasons(both_sides(arrived), "games"))
+        played = counts.groupBy(*BY_TEAM).agg(F.sum("games").alias("games"))
+        latest = days.groupBy(*BY_TEAM).agg(F.max_by("evening", "day_num").alias("elo"))
+        new_mornings = days.join(mornings, mornings.columns, "anti")
+        new_ratings = latest.join(played, BY_TEAM).join(ratings, ratings.columns, "anti")
+        together(
+            self.spark,
+            lambda: self.mornings.upsert(new_mornings, batch_id),
+            lambda: self.ratings.upsert(new_ratings, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.ratings.read()
@@ -130,6 +159,7 @@ class CorrectedStandings(FeedJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.results = ResultsStore(spark, f"{folder}/results")
+        self.keyed_tables.append(self.results.table)
         schema = f"{TEAM}, {ddl(dict.fromkeys(self.TOTALS, 'bigint'))}"
         self.standings = self.keyed_table(
             "standings", schema, TEAM_SEASON, is_live="wins + losses > 0"
@@ -147,7 +177,7 @@ class CorrectedStandings(FeedJob):
         added = self._contributions(changes.where("not is_void"), sign=1)
         withdrawn = self._contributions(changes.select("old.*").where("not is_void"), sign=-1)
         moves = added.union(withdrawn)
-        affected = self.standings.read(before=version).join(moves, BY_TEAM, "semi")
+        affected = _stored_teams(self.standings, version, moves)
         self.standings.upsert(self._summed(affected.unionByName(moves)), version)
 
     def result(self) -> DataFrame:
@@ -160,3 +190,31 @@ class CorrectedStandings(FeedJob):
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*BY_TEAM).agg(*(F.sum(name).alias(name) for name in self.TOTALS))
+
+
+def _stored_teams(table: KeyedTable, before: int, teams: DataFrame) -> DataFrame:
+    """What `table` held for the team-seasons in `teams`. Other seasons are not read."""
+    return table.read(before, in_seasons(seasons_of(teams))).join(teams, BY_TEAM, "semi")
+
+
+def _from_first_day(games: DataFrame) -> Column:
+    """A predicate of literals for the seasons of `games`, each from its earliest day among them."""
+    firsts = games.groupBy(*SEASON).agg(F.min("day_num")).collect()
+    tests = (in_seasons([season]) & (F.col("day_num") >= day) for *season, day in firsts)
+    return reduce(or_, tests, F.lit(False))
+
+
+def _by_team_and_day(rated: DataFrame) -> DataFrame:
+    """Each team's `elo` going into a day of `rate_games`, and its rating that `evening`."""
+    sides = (
+        F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ("team_id", "before", "after")))
+        for side in "wl"
+    )
+    return (
+        rated.select(*SEASON, "day_num", "game_seq", F.inline(F.array(*sides)))
+        .groupBy(*LiveElo.TEAM_DAY)
+        .agg(
+            F.min_by("before", "game_seq").alias("elo"),
+            F.max_by("after", "game_seq").alias("evening"),
+        )
+    )

@@ -1,13 +1,31 @@
 """Streaming jobs that die in mid-batch and start again end with the right tables."""
 
+import os
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hoopcast.plans.definitions import sql_definition
 from hoopcast.plans.feeds import queries as feeds
+from hoopcast.session import ROWS_PER_WINDOW
+from hoopcast.sources.parquet import KeyedTable
 from hoopcast.streaming.files import ResultFileIngest, read_file_feed
+from hoopcast.streaming.job import COMPACT_EVERY, read_feed
+from hoopcast.streaming.reports import BoxScoreMatch
+from hoopcast.streaming.teams import LiveElo
 from tests import brute_force
 from tests.awkward_tables import HEADER
-from tests.support import assert_same_table, read_rows, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    game,
+    read_rows,
+    run_sql,
+    table,
+    values_by_team,
+)
 
 
 @pytest.mark.parametrize(
@@ -38,17 +56,70 @@ def test_ledger_matches_a_plain_parser(spark, awkward_dir, crash_once):
     assert sorted(map(tuple, ledger.collect())) == sorted(expected)
 
 
-def test_files_dropped_into_the_folder_are_loaded_once(spark, tmp_path):
+def test_files_dropped_into_the_folder_are_loaded_once(spark, configure, tmp_path):
+    configure({"spark.sql.streaming.fileSource.log.compactInterval": 2})
     landing = tmp_path / "landing"
     landing.mkdir()
     # The second line of this file is made up to be rejected.
     arrivals = {"M_1.csv": f"{HEADER}\n2015,1,1101,70,1102,60,H,0\nnonsense\n", "W_2.csv": ""}
     for name, text in arrivals.items():
         (landing / name).write_text(text)
-        job = ResultFileIngest(spark, str(tmp_path / "job"), str(landing))
+        job = ResultFileIngest(spark, str(tmp_path / "job"))
         job.catch_up(read_file_feed(spark, str(landing)))
     ledger = sorted((row.file_name, row.accepted, row.rejected) for row in job.result().collect())
     assert ledger == [("M_1.csv", 1, 1), ("W_2.csv", 0, 0)]
     assert [row.w_team_id for row in job.games.read().collect()] == [1101]
     assert [row.line for row in job.quarantine.read().collect()] == ["nonsense"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_costs_what_it_changes_however_long_the_history(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 1, "spark.sql.codegen.wholeStage": "false"})
+    landing, job, games = tmp_path / "landing", LiveElo(spark, str(tmp_path / "job")), []
+    landing.mkdir()
+
+    def deliver(*batches: list[dict]) -> None:
+        for batch in batches:
+            numbered = [row | {"game_seq": n} for n, row in enumerate(batch, len(games))]
+            games.extend(numbered)
+            file = landing / f"{len(games)}.parquet"
+            pq.write_table(arrow_table("compact_results", numbered), file)
+            os.utime(file, (len(games), len(games)))
+        job.catch_up(read_feed(spark, str(landing), "compact_results", batch_bytes=1))
+
+    deliver([game(1, 2, season=2023), game(8, 9, day_num=28), game(1, 2, day_num=0)])
+    # The finished season's files are made unreadable, so any batch that opens one fails.
+    finished = {path: path.read_bytes() for path in tmp_path.glob("job/**/season=2023/*.parquet")}
+    for path in finished:
+        path.write_bytes(b"made up for the test")
+    deliver(*([game(1 + day % 3, 4 + day % 2, day_num=day)] for day in (*range(1, 29), 27)))
+    for path, content in finished.items():
+        path.write_bytes(content)
+
+    assert job.ratings.next_version() == 30 > COMPACT_EVERY
+    assert set(tmp_path.glob("job/**/season=2023/*.parquet")) == set(finished)
+    assert len(job.games.read().inputFiles()) < 8
+    # The late game of 1 against 5 touches neither the teams nor the mornings of day 28.
+    assert {row.team_id for row in job.ratings.log.read_versions([29]).collect()} == {1, 5}
+    assert job.mornings.log.read_versions([29]).isEmpty()
+    expected = {team: last for team, (_, last) in brute_force.elo(games).items()}
+    assert values_by_team(job.result(), "elo") == pytest.approx(expected)
+
+
+def test_a_game_reported_thousands_of_times_is_paired_by_many_tasks(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure({ROWS_PER_WINDOW: 1000})
+    report = game(1, 2, reported_at=datetime(2024, 1, 1))
+    results = table(spark, "compact_results", [report] * 3000)
+    job, upsert, pairs_by_task = BoxScoreMatch(spark, str(tmp_path)), KeyedTable.upsert, {}
+
+    def count_pairs(stored: KeyedTable, changes, version: int) -> None:
+        if stored is job.matches:
+            pairs_by_task.update(changes.groupBy(F.spark_partition_id()).count().collect())
+        else:
+            upsert(stored, changes, version)
+
+    monkeypatch.setattr(KeyedTable, "upsert", count_pairs)
+    job.store(job.plan(results, table(spark, "detailed_results", [report] * 100)), 0)
+    assert sum(pairs_by_task.values()) == 300_000 > 2 * max(pairs_by_task.values())
