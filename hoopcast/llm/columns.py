@@ -60,7 +60,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def carried_row(rows: DataFrame, results: Sequence[str]) -> Column:
-    """The columns that `results` do not replace, as a struct `row` that is safe from work columns."""
+    """The columns that `results` do not replace, as a struct `row`, safe from work columns."""
     replaced = {name.lower() for name in results}
     others = (_column(rows, name) for name in rows.columns if name.lower() not in replaced)
     return F.struct(*others).alias("row")

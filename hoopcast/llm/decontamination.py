@@ -22,7 +22,9 @@ RESULTS = ("contaminated", "item_ids", "similarity")
 TOKEN = r"[\p{L}\p{N}]++"
 # Odd, so that no vote is tied. An item longer than the last is found by any of its windows.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47)
-PASSAGES = "key struct<doc_id:bigint,text_hash:bigint>, item bigint, start int, passage array<bigint>"
+PASSAGES = (
+    "key struct<doc_id:bigint,text_hash:bigint>, item bigint, start int, passage array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ def find_overlaps(
 ) -> DataFrame:
     """Each document's best passage for each item: `doc_id`, `item_id`, `start` and `similarity`.
 
-    Words are runs of letters and digits in lower case, and `start` counts them from 0. Similarity is
+    Words are lower-cased runs of letters and digits, and `start` counts them from 0. Similarity is
     the weighted Jaccard index of the distinct shingles. A shingle weighs the less, the more items
     hold it, so a template that many items share is weak evidence. Items with fewer words than one
     shingle, null ones included, match nothing. Repeated rows on either side count once.
@@ -57,7 +59,7 @@ def find_overlaps(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
 ) -> DataFrame:
-    """Add `contaminated`, the sorted `item_ids` that `find_overlaps` finds, and the top `similarity`.
+    """Add `contaminated`, the sorted `item_ids` of `find_overlaps`, and the top `similarity`.
 
     A clean document, as a null or empty one always is, has no ids and a null similarity.
     """
@@ -151,7 +153,7 @@ def _passages(docs: DataFrame, windows: DataFrame, sizes: Sequence[int], radius:
 
 
 def _weighted_shingles(wordings: DataFrame, settings: OverlapSettings) -> DataFrame:
-    """Per `item`, its `shingles` with their weights, which are 1 for a shingle of one item alone."""
+    """Per `item`, its `shingles` with their weights, which are 1 where no other item has them."""
     shingles = _shingles(F.col("words"), settings.shingle_words)
     tokens = wordings.select("item", F.explode(shingles).alias("shingle"))
     weights = tokens.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))

@@ -30,7 +30,7 @@ NAMES = {
     "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
 }
 # The parts of a notice such as "This work is licensed under the MIT License".
-SUBJECTS = ("", "This code is", "This file is", "This project is", "This software is", "This work is")
+SUBJECTS = ("", *(f"This {noun} is" for noun in ("code", "file", "project", "software", "work")))
 VERBS = ("distributed", "licensed", "published", "released")
 LINKS = ("under", "under a", "under the", "under the terms of the")
 

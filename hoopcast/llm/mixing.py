@@ -47,7 +47,7 @@ def source_targets(sources: DataFrame, share: float = 1.0, max_epochs: int = 3)
         is_full = limit < level * weight
         totals = sources.agg(
             F.count_if(is_full).alias("n_full"),
-            (share * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0))).alias("left"),
+            F.sum(share * F.col("source_size") - F.when(is_full, limit).otherwise(0)).alias("left"),
             F.sum(F.when(~is_full, weight)).alias("open_weight"),
         ).first()
         if totals.n_full == n_full or not totals.open_weight:

@@ -6,7 +6,7 @@ A bucket of one band may hold a third of the corpus, so its pairs are never list
 2. Each node of a bucket is compared with the bucket's most central node, its hub, and takes the
    best hub that it is linked with as its label. That settles a tight group in linear time.
 3. Buckets that still hold several labels may hide other links. Their nodes go through an exact
-   prefix filter, which pairs only nodes of different labels that share one of their rarest shingles.
+   prefix filter, which pairs only nodes of different labels that share a rare shingle.
 4. The confirmed links between labels are contracted to connected components.
 """
 
@@ -32,8 +32,10 @@ def near_duplicate_groups(
     return _groups(docs, settings).drop("key")
 
 
-def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, and only one of those that repeat id and text."""
+def drop_near_duplicates(
+    docs: DataFrame, settings: MinHashSettings = MinHashSettings()
+) -> DataFrame:
+    """The rows that `near_duplicate_groups` keeps; of those that repeat id and text, only one."""
     kept = _groups(docs, settings).where("kept").select("key")
     keyed = docs.select(carried_row(docs, ()), document_key().alias("key"))
     return keyed.join(kept, "key", "semi").dropDuplicates(["key"]).select("row.*")
@@ -54,7 +56,7 @@ def _groups(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     members = _components(nodes, texts, settings).join(nodes, "node")
     members = settle(members.select("set_digest", "component", doc_id), "members")
     lowest = members.groupBy("component").agg(F.min("doc_id").alias("lowest_id"))
-    named = members.join(settle(lowest, "components"), "component").select("set_digest", "lowest_id")
+    named = members.join(settle(lowest, "components"), "component")
     # A set without links is a component of its own, named after its first document.
     named = nodes.join(named, "set_digest", "left").select(
         "set_digest", F.coalesce("lowest_id", doc_id).alias("lowest_id")
@@ -97,7 +99,8 @@ def _components(nodes: DataFrame, texts: DataFrame, settings: MinHashSettings) -
 def _in_mixed_buckets(spokes: DataFrame, labels: DataFrame) -> DataFrame:
     """The `labels` of the nodes that share a bucket with a node of another label, hubs aside."""
     label = F.col("label.node")
-    mixed = spokes.join(labels, "node").groupBy("bucket").agg((F.min(label) < F.max(label)).alias("mixed"))
+    by_bucket = spokes.join(labels, "node").groupBy("bucket")
+    mixed = by_bucket.agg((F.min(label) < F.max(label)).alias("mixed"))
     undecided = spokes.join(settle(mixed.where("mixed"), "mixed-buckets"), "bucket", "semi")
     return labels.join(undecided.select("node").distinct(), "node", "semi")
 
@@ -115,7 +118,7 @@ def _rare_shingle_pairs(sets: DataFrame, settings: MinHashSettings) -> DataFrame
     """Pairs of `node` and `other` among which is every link between different labels.
 
     With all shingles ordered rarest first, two sets can share no more than what each has left from
-    their first common shingle on. That bounds the size of a partner met at any shingle, its `reach`,
+    their first common shingle on. That bounds the size of a partner met at a shingle, its `reach`,
     and leaves the frequent shingles of a set with no possible partner at all.
     """
     percent = settings.min_percent
@@ -130,16 +133,22 @@ def _rare_shingle_pairs(sets: DataFrame, settings: MinHashSettings) -> DataFrame
         tokens.join(settle(counts.where("frequency > 1"), "frequencies"), "shingle")
         .withColumn("left", F.row_number().over(commonest_first).cast("bigint"))
         .where(f"mixed and 100 * left >= {percent}L * size")
-        .selectExpr("shingle", "node", "label", "size", f"left * {100 + percent} div {percent} - size as reach")
+        .withColumn("reach", F.expr(f"left * {100 + percent} div {percent} - size"))
+        .select("shingle", "node", "label", "size", "reach")
     )
     prefixes = settle(prefixes, "prefixes")
     lists = prefixes.groupBy("shingle").agg(
-        F.max("label").alias("lead"), F.min("size").alias("smallest"), F.max("reach").alias("widest")
+        F.max("label").alias("lead"),
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("widest"),
     )
-    viable = prefixes.join(settle(lists, "lists"), "shingle").where("smallest <= reach and size <= widest")
+    listed = prefixes.join(settle(lists, "lists"), "shingle")
+    viable = listed.where("smallest <= reach and size <= widest")
     # Nodes of a list's leading label, usually most of it, stand on one side of the join only.
     these = viable.where("label < lead").alias("these")
-    can_link = "these.label < those.label and these.size <= those.reach and those.size <= these.reach"
+    can_link = (
+        "these.label < those.label and these.size <= those.reach and those.size <= these.reach"
+    )
     pairs = these.join(viable.alias("those"), "shingle").where(can_link)
     return pairs.select("these.node", F.col("those.node").alias("other")).distinct()
 

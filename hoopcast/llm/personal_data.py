@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hoopcast.llm.checksums import digits_of, passes_luhn, passes_mod97, passes_routing_check
 from hoopcast.llm.columns import let, running, text_or_empty, with_fields
 
+FINDING = ("kind", "start", "end", "score")
 MIN_SCORE = 50
 CONTEXT_CHARS = 40
 CONTEXT_POINTS = 30
@@ -140,7 +141,7 @@ def find_personal_data(
     )
     accepted = F.sort_array(F.filter(proposed, lambda span: span["score"] >= min_score))
     findings = F.transform(
-        accepted, lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end", "score")))
+        accepted, lambda span: F.struct(*(span[name].alias(name) for name in FINDING))
     )
     return with_fields(docs, F.struct(findings.alias("findings")))
 

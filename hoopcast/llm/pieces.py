@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.llm.arrays import bounds_of, by_text_size, changes, enumerate_parts, scramble
 
-# The most windows in one home, and how many are hashed at once so that they stay in the CPU's cache.
+# The most windows in one home, and how many are hashed at once so as to stay in the CPU's cache.
 HOME_WINDOWS = 1 << 16
 HASH_CHUNK = 1 << 15
 RECUT_BATCH_BYTES = 1 << 17

@@ -103,6 +103,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_standard_mix(docs: DataFrame) -> DataFrame:
-    """`mixing.plan_mix` with SOURCE_WEIGHTS dealt to the sources in turn, for three epochs at most."""
+    """`mixing.plan_mix` with SOURCE_WEIGHTS dealt to the sources in turn, for up to 3 epochs."""
     sources = mixing.with_cyclic_weights(mixing.source_sizes(docs), SOURCE_WEIGHTS)
     return mixing.plan_mix(docs, mixing.source_targets(sources))

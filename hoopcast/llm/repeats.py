@@ -42,7 +42,7 @@ class RepeatSettings:
 def repeat_groups(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Every occurrence of every maximal repeat that is in two or more documents.
 
-    A row has `doc_id` and `start`, a byte offset, and its group's `group_id` (a hash of the repeated
+    A row has `doc_id` and `start`, a byte offset, and its group's `group_id` (a hash of the
     bytes), `length`, `n_occurrences` and `first_doc_id`. A repeat that runs across buckets comes as
     several groups that overlap by `min_length - 1` bytes, each with all of its own occurrences.
     """
@@ -54,9 +54,9 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     """Cut from each text every repeat that also starts in a document with a lower `doc_id`.
 
     Texts are compared as UTF-8 bytes, always as they were given, and matches never cross documents.
-    It adds `removed`, the maximal runs of cut bytes as `start` and exclusive `end`; `kept_bytes`; and
-    `kept_text`, in which what is left of a cut character is U+FFFD. Repeats inside one document or
-    among rows of one id stay. A row without an id is neither cut nor causes a cut.
+    It adds `removed`, the maximal runs of cut bytes as `start` and exclusive `end`; `kept_bytes`;
+    and `kept_text`, in which what is left of a cut character is U+FFFD. Repeats inside one document
+    or among rows of one id stay. A row without an id is neither cut nor causes a cut.
     """
     found = _document_repeats(docs, settings, only_covering=True)
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
@@ -205,7 +205,7 @@ def _union(spans: Column) -> Column:
         opening = F.filter(spans, lambda span, i: is_apart(span["start"], F.get(reach, i - 1)))
         ends = F.filter(reach, lambda end, i: is_apart(F.get(spans, i + 1)["start"], end))
         return F.zip_with(
-            opening, ends, lambda span, end: F.struct(span["start"].alias("start"), end.alias("end"))
+            opening["start"], ends, lambda a, b: F.struct(a.alias("start"), b.alias("end"))
         )
 
     return let(running(spans["end"], F.greatest), runs)

@@ -122,7 +122,7 @@ def _maximal_intervals(
 ) -> Iterator[tuple[int, int, int]]:
     """The length, first suffix and end of each left-diverse interval, children first.
 
-    Suffix `i` has `room[i]` bytes, follows the byte `before[i]` and shares `shared[i]` with the next.
+    Suffix `i` has `room[i]` bytes, follows byte `before[i]` and shares `shared[i]` with the next.
     """
     stack = [(0, 0, DIVERSE)]
     for i, (with_next, left) in enumerate(zip(shared, before)):

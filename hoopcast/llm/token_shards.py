@@ -8,18 +8,16 @@ The folder must be one that PyArrow reaches from every executor: a mounted path,
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.distributed.running import totals_before
-from hoopcast.filesystem import SharedPath
+from hoopcast.filesystem import SharedPath, arrow_location
 from hoopcast.llm.arrays import by_text_size
 from hoopcast.llm.columns import text_or_empty
 from hoopcast.llm.tables import settle
@@ -40,7 +38,7 @@ Encoded = tuple[int | None, bytes]
 
 @dataclass(frozen=True)
 class TokenShards:
-    """The shards in `folder`. `manifest` has a row per file, whose `start` counts earlier tokens."""
+    """The shards in `folder`. `manifest` has a row per file; its `start` counts earlier tokens."""
 
     folder: str
     manifest: DataFrame
@@ -145,7 +143,7 @@ class TokenShards:
 
         def read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry in (row for batch in batches for row in batch.to_pylist()):
-                files, path = _locate(folder, entry["file"])
+                files, path = arrow_location(f"{folder}/shards/{entry['file']}")
                 with files.open_input_stream(path) as source:
                     shard = Shard.from_bytes(source.read())
                 yield pa.record_batch(read(shard, entry["start"]))
@@ -189,7 +187,7 @@ def _write_shard(shard: Shard, folder: str, number: int) -> dict:
     """Write a task's shard of this `number` and return its WRITTEN row."""
     part = TaskContext.get().partitionId()
     name = f"{part:06}-{number:05}-{uuid4().hex}.wm"
-    files, path = _locate(folder, name)
+    files, path = arrow_location(f"{folder}/shards/{name}")
     with files.open_output_stream(path) as sink:
         n_bytes = sink.write(shard.to_bytes())
     return {
@@ -200,9 +198,3 @@ def _write_shard(shard: Shard, folder: str, number: int) -> dict:
         "n_documents": len(shard.lengths),
         "n_bytes": n_bytes,
     }
-
-
-def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a shard of a folder that is named as Hadoop names it."""
-    uri = quote(f"{folder}/shards/{name}", safe=":/@")
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -64,7 +64,7 @@ class TextEncoder:
         return [np.array(self._ids(text), TOKEN_TYPE).tobytes() for text in texts]
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        """Every space is followed by a word here. Only a text's first word has no space before it."""
+        """Every space is followed by a word here, and only a first word has none before it."""
         split = pc.split_pattern(texts, " ")
         openings = self._encode_whole(pc.list_element(split, 0).to_pylist())
         later = pc.list_slice(split, 1)

@@ -4,7 +4,7 @@ Transcripts name their speakers in many ways or not at all, and a line inside a
 marker. So no single line decides. A hidden Markov model weighs each line's marker and shape against
 who tends to follow whom, and the best path through it gives every line a role.
 
-A transcript is any number of fragments: rows of `conv_id`, `position` and `text`, each of which holds
+A transcript is any number of fragments: rows of `conv_id`, `position` and `text` that each hold
 whole lines. Lines are split and described in Spark SQL, and only their symbols go to Python.
 """
 
@@ -71,7 +71,7 @@ def fit_transcript_model(turns: DataFrame, smoothing: float = 0.1) -> HiddenMark
         emits[np.unravel_index(symbol, FEATURE_SIZES)][state] += count
         if before is not None:
             moves[before, state] += count
-    # Given the state, the features count as independent, so that rare combinations need no examples.
+    # Given the state, the features count as independent, so rare combinations need no examples.
     axes = set(range(len(FEATURE_SIZES)))
     by_feature = (
         log_probabilities(emits.sum(axis=tuple(axes - {axis}), keepdims=True), axis, smoothing)
@@ -87,7 +87,7 @@ def fit_transcript_model(turns: DataFrame, smoothing: float = 0.1) -> HiddenMark
 def parse_transcripts(
     fragments: DataFrame, model: HiddenMarkovModel, chunk_fragments: int = CHUNK_FRAGMENTS
 ) -> DataFrame:
-    """The turns of each transcript: `conv_id`, `turn` from 0, `role`, and `text` without its marker.
+    """Each transcript's turns: `conv_id`, `turn` from 0, `role`, and `text` without its marker.
 
     A transcript is handled in chunks of `chunk_fragments` positions, which never changes its best
     path's score. Repeated rows count once, a null position comes first, and fragments that share a
@@ -111,7 +111,8 @@ def parse_transcripts(
     part = _of_state([part for _, _, part in STATES])
     opening = F.when((F.col("marker") == "") | (F.col("content") != ""), F.col("content"))
     whole_line = F.concat("marker", "content")
-    text = F.when(part == OPENING, opening).when((part == BODY) | whole_line.rlike(r"\S"), whole_line)
+    is_written = (part == BODY) | whole_line.rlike(r"\S")
+    text = F.when(part == OPENING, opening).when(is_written, whole_line)
     ordered = F.sort_array(F.collect_list(F.struct("chunk", "pos", text.alias("text"))))
     return lines.groupBy(
         F.col("transcript.conv_id"),
@@ -208,7 +209,8 @@ def _link_chunks(chunks: DataFrame, model: HiddenMarkovModel) -> DataFrame:
         ordered = summaries.sort_values("chunk", ignore_index=True)
         links = model.link([np.frombuffer(packed) for packed in ordered["summary"]])
         before, last, earlier_turns = zip(*links)
-        return ordered[["name", "chunk"]].assign(before=before, last=last, earlier_turns=earlier_turns)
+        places = ordered[["name", "chunk"]]
+        return places.assign(before=before, last=last, earlier_turns=earlier_turns)
 
     longer = chunks.groupBy("transcript").count().where("count > 1")
     # As text, because pandas would round a large id in a column that also holds null.

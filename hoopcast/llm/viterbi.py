@@ -38,7 +38,7 @@ class HiddenMarkovModel:
         return np.stack([scores, counts])
 
     def link(self, summaries: Sequence[np.ndarray]) -> list[tuple[int, int, int]]:
-        """For each consecutive chunk: the state before it, its last state and the count before it."""
+        """For consecutive chunks: the state before each, its last state and the count before it."""
         tables = [summary.reshape(2, *self.moves.shape) for summary in summaries]
         links, before, count = [], -1, 0
         for (_, counts), last in zip(tables, _best_path(scores for scores, _ in tables)):

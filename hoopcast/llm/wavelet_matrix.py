@@ -81,7 +81,7 @@ class WaveletMatrix:
 
     @cached_property
     def _ones_before(self) -> np.ndarray:
-        """The rank directory: per level, the ones before each word. It is cheaper built than read."""
+        """The rank directory: per level, the ones before each word. Cheaper to build than read."""
         ones = np.bitwise_count(self.levels)
         return np.cumsum(ones, axis=1, dtype=np.int64) - ones
 

@@ -57,7 +57,7 @@ def shingles(text: str | None) -> frozenset:
 
 
 def near_duplicate_groups(rows: list[tuple]) -> list[tuple]:
-    """Per row with a unique id: that id, the size of its set, its component and whether it stays."""
+    """Per row with a unique id: that id, its set's size, its component and whether it stays."""
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):

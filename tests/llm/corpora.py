@@ -14,7 +14,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Éclair ÉCLAIR éclair İstanbul ß",
-    "no break and wide spaces\x1cstay inside words",
+    "no\u00a0break and\u2003wide spaces\x1cstay inside words",
     "🏀 astral 𝒜 letters 🏀\r\nwindows line\r\n\r\nwindows line\r\n",
     "nul\x00byte",
 ]

@@ -39,16 +39,17 @@ def test_wordings_match_exactly_up_to_form(spark):
         "This work is not licensed under the MIT License.": ([], None),
         **dict.fromkeys(ODD_TEXTS, ([], None)),
     }
-    scanned = scan_licenses(with_clashes(documents(spark, enumerate(expected)), "license", "digest"))
+    docs = with_clashes(documents(spark, enumerate(expected)), "license", "digest")
+    scanned = scan_licenses(docs)
     assert_runs_without_python(scanned)
     assert [row[1:] for row in scanned.orderBy("doc_id").collect()] == list(expected.values())
 
 
 def test_an_own_catalogue_that_is_too_large_to_broadcast(spark):
     entries = [("House", "Use it well."), ("House", "use it, well"), (None, "x"), ("Blank", "...")]
-    docs = documents(spark, [(1, "USE IT WELL"), (1, "USE IT WELL"), (None, "x"), (None, ""), (2, "")])
+    docs = documents(spark, [*[(1, "USE IT WELL")] * 2, (None, "x"), (None, ""), (2, "")])
     scanned = scan_licenses(docs, small_table(spark, entries, CATALOG), broadcast_digests=0)
-    assert {row.doc_id: row.licenses for row in scanned.collect()} == {1: ["House"], None: [], 2: []}
+    assert dict(scanned.drop("scope").collect()) == {1: ["House"], None: [], 2: []}
 
 
 def test_empty_tables(spark):

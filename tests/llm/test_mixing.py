@@ -50,7 +50,8 @@ def test_every_source_gives_exactly_its_rounded_target(spark):
     assert set(cut.values()) == {1}
 
     mixed = mixing.expand_mix(plan.withColumn("whole", plan["text"])).collect()
-    assert total_by_source((row.source, len(brute_force.words(row.text))) for row in mixed) == budgets
+    mixed_words = ((row.source, len(brute_force.words(row.text))) for row in mixed)
+    assert total_by_source(mixed_words) == budgets
     assert all(row.whole.startswith(row.text) for row in mixed)
 
 

@@ -57,7 +57,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, small_dir):
     texts += [" ".join(line[start : start + 60]) for start in range(0, 340, 6)]
     # Sets of 3 and 4 shingles are exactly at the threshold, and of 2 and 3 just below it.
     texts += ["a b c d e f g", "a b c d e f g h", "m n o p q r", "m n o p q r s"]
-    rows = sample_documents(small_dir) + [(-n * 7919 % 1009 + 2**40, t) for n, t in enumerate(texts)]
+    shuffled_ids = (2**40 + n * 7919 % 1009 for n in range(len(texts)))
+    rows = [*sample_documents(small_dir), *zip(shuffled_ids, texts)]
     found = near_duplicate_groups(documents(spark, rows)).collect()
     assert sorted(map(tuple, found)) == sorted(brute_force.near_duplicate_groups(rows))
 

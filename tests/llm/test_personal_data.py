@@ -13,7 +13,8 @@ from tests.llm.corpora import (
     with_clashes,
 )
 
-FRAGMENTS = ["a@b.example", "_x", "@", ".", "-", " ", " ", "🏀é", "\n", "1.2.3.4", "0255.", "256", "7"]
+FRAGMENTS = ["a@b.example", "_x", "@", ".", "-", " ", " ", "🏀é", "\n"]
+FRAGMENTS += ["1.2.3.4", "0255.", "256", "7"]
 FRAGMENTS += ["4111 1111 1111 1111", "4111111111111112", "+1 (555) 555-0100", "+", " order "]
 
 
@@ -64,7 +65,8 @@ def test_checksums_confirm_and_context_decides(spark):
 def test_very_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "+1" + "(" * 300_000]
     texts = [f"{run} or a@b.example" for run in runs] + ["x@" + "a." * 150_000]
-    assert all([s.kind for s in spans] == ["email"] for spans in findings_by_text(spark, texts).values())
+    for spans in findings_by_text(spark, texts).values():
+        assert [span.kind for span in spans] == ["email"]
 
 
 def test_redaction_leaves_nothing_of_overlapping_spans(spark):

@@ -50,20 +50,22 @@ def test_each_rule_has_its_bit_and_policies_judge_the_stored_bits(spark, tmp_pat
         "cut_off_lines": "...\n".join(lines),
     }
     texts = [*failing.values(), prose(0, 10), "\n".join(f"- {line}..." for line in lines), None]
-    ledger = quality.write_ledger(documents(spark, enumerate(texts)), str(tmp_path)).orderBy("doc_id")
+    docs = documents(spark, enumerate(texts))
+    ledger = quality.write_ledger(docs, str(tmp_path)).orderBy("doc_id")
     bits = [1 << bit for bit in range(len(quality.RULES))]
     assert list(failing) == list(quality.RULES)
     assert [row.failures for row in ledger.collect()] == [*bits, 0, bits[-1] + bits[-2], 1]
 
     def rejected(policy: quality.Policy) -> list[int]:
-        return [row.doc_id for row in quality.apply_policy(ledger, policy).collect() if not row.kept]
+        judged = quality.apply_policy(ledger, policy).collect()
+        return [row.doc_id for row in judged if not row.kept]
 
     assert rejected(quality.BASE_POLICY) == [0, 1, 14]
     assert rejected(quality.CURRENT_POLICY) == [0, 1, 2, 3, 4, 5, 6, 13, 14]
 
 
 def test_ablation_counts_what_each_rule_alone_rejects(spark):
-    cases = [["shouting"], ["shouting"], ["shouting", "too_short"], ["few_letters", "bullet_list"], []]
+    cases = [*[["shouting"]] * 2, ["shouting", "too_short"], ["few_letters", "bullet_list"], []]
     rows = [(quality.rule_mask(names), 10) for names in cases]
     ledger = small_table(spark, rows, "failures bigint, n_words bigint")
     report = quality.ablate(ledger, [quality.BASE_POLICY, quality.CURRENT_POLICY]).collect()

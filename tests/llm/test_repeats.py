@@ -29,7 +29,9 @@ def assert_exact_cuts(cut: list, rows: list[tuple], length: int = 50) -> None:
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("a\0b", min_size=5, max_size=24), min_size=1, max_size=5), st.integers(1, 5))
+@given(
+    st.lists(st.text("a\0b", min_size=5, max_size=24), min_size=1, max_size=5), st.integers(1, 5)
+)
 def test_the_tree_holds_every_maximal_repeat_with_all_occurrences(texts, min_length):
     strings = [text.encode() for text in texts]
     tree = repeat_tree(strings, min_length)

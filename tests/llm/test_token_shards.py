@@ -17,7 +17,8 @@ from hoopcast.llm.wavelet_matrix import Shard, WaveletMatrix
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_documents, with_clashes
 
 END_ID = 2
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", " ", "᠎", "﻿", "\0"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85"]
+FRAGMENTS += ["\u2028", "\u180e", "\ufeff", "\0"]
 FRAGMENTS += ["the", "é", "🏀", "'s", "'", "ll", "12", ".", "<|endoftext|>", "<|end"]
 
 
@@ -62,7 +63,9 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name):
     check()
 
 
-def test_a_folder_holds_all_ids_in_order_and_answers_queries(spark, tmp_path, small_dir, tokenizer_file):
+def test_a_folder_holds_all_ids_in_order_and_answers_queries(
+    spark, tmp_path, small_dir, tokenizer_file
+):
     rows = [(-5, "<|endoftext|> #"), *sample_documents(small_dir)[:40], *enumerate(ODD_TEXTS, 500)]
     rows += [(600, prose(0, 20_000)), (2**62 + 1, "twice"), (2**62 + 1, "twice"), (None, "no id #")]
     tokenizer, expected, stream = Tokenizer.from_file(tokenizer_file), [], []
@@ -81,7 +84,8 @@ def test_a_folder_holds_all_ids_in_order_and_answers_queries(spark, tmp_path, sm
     assert [(*row[:3], ids_of(row.ids)) for row in stored] == expected
     files = shards.manifest.collect()
     assert len(files) > 3 and sum(file.n_bytes for file in files) < 2 * len(stream)
-    assert sorted(shards.tokens_between(4000, 12_000).collect()) == list(enumerate(stream))[4000:12_000]
+    some_tokens = shards.tokens_between(4000, 12_000).collect()
+    assert sorted(some_tokens) == list(enumerate(stream))[4000:12_000]
     assert dict(shards.count([2, 262, 99_999]).collect()) == {
         token: stream.count(token) for token in (2, 262, 99_999)
     }

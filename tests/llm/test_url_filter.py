@@ -17,7 +17,8 @@ def urls(spark, values):
 
 def test_spellings_of_one_page_share_a_canonical_url(spark):
     expected = {
-        " HTTPS://me:pw@WWW.Example.test.:443//A//b/?z=1&utm_source=x&a=2#top ": "example.test/A/b?a=2&z=1",
+        " HTTPS://me:pw@WWW.Example.test.:443//A//b/ ": "example.test/A/b",
+        "http://example.test/A/b?z=1&utm_source=x&a=2#top": "example.test/A/b?a=2&z=1",
         "example.test/A/b?a=2&&z=1": "example.test/A/b?a=2&z=1",
         "http://example.test:8080/?ref=x": "example.test:8080",
         "http://example.test/a@b?reference=1": "example.test/a@b?reference=1",
@@ -25,7 +26,8 @@ def test_spellings_of_one_page_share_a_canonical_url(spark):
         "": None,
         None: None,
     }
-    assert dict(urls(spark, expected).select("url", canonical_url(F.col("url"))).collect()) == expected
+    found = urls(spark, expected).select("url", canonical_url(F.col("url")))
+    assert dict(found.collect()) == expected
 
 
 def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
@@ -65,7 +67,8 @@ def test_the_filter_passes_every_key_and_few_others(spark):
 def test_the_exact_join_removes_the_false_hits_of_a_full_filter(spark, broadcast_blocks):
     values = [f"http://site.test/{n}" for n in range(3000)]
     pages, listed = urls(spark, values + values[:1] * 1500), urls(spark, values[::3])
-    judged = filter_urls(pages, listed, bits_per_key=0.5, broadcast_blocks=broadcast_blocks).collect()
+    full = {"bits_per_key": 0.5, "broadcast_blocks": broadcast_blocks}
+    judged = filter_urls(pages, listed, **full).collect()
     assert len(judged) == 4500
     assert {row.url for row in judged if row.verdict == BLOCK} == set(values[::3])
 
