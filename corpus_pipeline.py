@@ -26,7 +26,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the table `benchmark`, which null and empty ones never do."""
+    """The documents that hold no item of the table `benchmark`, null and empty ones included."""
     flagged = flag_contaminated(_with_row(docs), read_table(spark, sf_dir, "benchmark"))
     return flagged.where("not contaminated").select("row.*")
 
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply STAGES to `documents`. Each result is written as Parquet and read again for the next."""
+    """Apply STAGES to `documents`. Each result is written as Parquet and reread for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
