@@ -16,7 +16,16 @@ from hoopcast.scratch import PassState
 from hoopcast.session import GAMES_PER_TASK, ROWS_PER_WINDOW
 from hoopcast.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_table, by_key, game, read_rows, run_sql, table, values_by_team
+from tests.support import (
+    assert_same_table,
+    by_key,
+    final_plan,
+    game,
+    read_rows,
+    run_sql,
+    table,
+    values_by_team,
+)
 
 
 def test_margin_ratings_match_a_dense_solution(spark, awkward_dir):
