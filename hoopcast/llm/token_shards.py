@@ -24,7 +24,6 @@ from hoopcast.llm.tables import settle
 from hoopcast.llm.tokenizing import TOKEN_TYPE, TextEncoder
 from hoopcast.llm.wavelet_matrix import Shard, WaveletMatrix
 from hoopcast.session import shuffle_width
-from hoopcast.sources.parquet import publish
 
 SHARD_TOKENS = 1 << 21
 BATCH_BYTES = 1 << 21
@@ -60,6 +59,8 @@ class TokenShards:
         """
         spark = docs.sparkSession
         target = SharedPath(spark, folder)
+        if (target / "manifest").exists():
+            raise FileExistsError(f"{target} already holds token shards")
         (target / "shards").make_folder()
         folder = str(target)
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -76,7 +77,7 @@ class TokenShards:
         written = settle(ordered.mapInArrow(write_part, WRITTEN), "shards")
         placed = totals_before(written, [], ["part"], ["number"], ["n_tokens"])
         manifest = placed.withColumnRenamed("n_tokens_before", "start").drop("part", "number")
-        publish(manifest, folder, "manifest")
+        manifest.write.parquet(f"{folder}/manifest")
         return cls.open(spark, folder)
 
     @classmethod

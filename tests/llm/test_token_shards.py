@@ -78,6 +78,8 @@ def test_a_folder_holds_all_ids_in_order_and_answers_queries(
     docs = with_clashes(documents(spark, reversed(rows)), "start").repartition(4)
     TokenShards.write(docs, folder, tokenizer_file, END_ID, shard_tokens=5000)
     Path(folder, "shards", "left-by-a-lost-task.wm").write_bytes(b"made up for the test")
+    with pytest.raises(FileExistsError):
+        TokenShards.write(docs, folder, tokenizer_file, END_ID)
     shards = TokenShards.open(spark, folder)
 
     stored = sorted(shards.documents().collect(), key=lambda row: row.start)
