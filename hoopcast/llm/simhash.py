@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 BLOCKS = 4
 BLOCK_BITS = 16
+VOTES_PER_METHOD = 16
 
 
 def with_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -25,16 +26,16 @@ def with_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
     `words` is an array of 64-bit hashes, which must reach as far as the longest window.
     """
-    counter = _VoteCounter()
-    majorities = {}
-    for offset in range(max(sizes)):
-        counter.add(f"words[position + {offset}]")
-        if offset + 1 in sizes:
-            majorities[f"fingerprint_{offset + 1}"] = counter.at_least(offset // 2 + 1)
-    counted = rows
-    for layer in counter.layers():
-        counted = counted.selectExpr("*", *layer)
-    return counted.select(*rows.columns, *(F.col(w).alias(name) for name, w in majorities.items()))
+    counter, kept, counted = _VoteCounter(), rows.columns, 0
+    for size in sorted(sizes):
+        for offset in range(counted, size):
+            counter.add(f"words[position + {offset}]")
+            if (offset + 1) % VOTES_PER_METHOD == 0:
+                rows = _in_new_method(counter.applied_to(rows))
+        majority = counter.at_least(size // 2 + 1)
+        rows = counter.applied_to(rows).withColumn(f"fingerprint_{size}", F.col(majority))
+        kept, counted = [*kept, f"fingerprint_{size}"], size
+    return _in_new_method(rows.select(*kept))
 
 
 def probe_keys(fingerprint: Column, size: Column) -> list[Column]:
@@ -63,6 +64,14 @@ def flip_masks(radius: int) -> list[int]:
     ]
 
 
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator, where Spark starts a new Java method.
+
+    The JVM never compiles a method of over 8,000 bytes, and runs it about twenty times slower.
+    """
+    return rows.withColumn("once", F.explode(F.array(F.lit(1)))).drop("once")
+
+
 class _VoteCounter:
     """Names SQL expressions that count, for each of 64 bits, how many values have it set."""
 
@@ -84,9 +93,12 @@ class _VoteCounter:
             reached = self._column(formula, self._digits[place][0], reached)
         return reached
 
-    def layers(self) -> list[list[str]]:
-        """The named expressions, in lists that each use only the lists before."""
-        return [self._layers[depth] for depth in sorted(self._layers)]
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the columns that were named since the last call, layer by layer."""
+        self._carry()
+        for depth in sorted(self._layers):
+            rows = rows.selectExpr("*", *self._layers.pop(depth))
+        return rows
 
     def _carry(self) -> None:
         """Add up the columns of each binary place until one is left."""

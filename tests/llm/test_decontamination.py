@@ -1,6 +1,7 @@
 """SimHash windows, the multi-index, and finding benchmark items that are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,13 @@ def test_fingerprints_are_bitwise_majorities(spark):
             assert row[f"fingerprint_{size}"] == signed(expected)
 
 
+def test_the_adders_are_small_enough_for_the_jvm_to_compile(spark, capsys):
+    columns = ("sequence(id, 99) as words", "explode(sequence(0, 9)) as position")
+    rows = spark.range(1).selectExpr(*columns)
+    simhash.with_fingerprints(rows, WINDOW_SIZES).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("radius", [3, 7, 11])
 def test_fingerprints_at_the_radius_always_share_a_key(spark, radius):
     chance, pairs = random.Random(radius), []
@@ -66,7 +74,8 @@ def test_overlaps_are_those_of_trying_every_passage(spark):
         texts += [f"{prose(n, 30)} {edited(item, s, 1 + s % 2)} {prose(s, 30)}" for s in range(10)]
     texts.append(f"{prose(99, 60_000)} {items[6]}")
     in_passes = OverlapSettings(broadcast_rows=20_000)
-    overlaps = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), in_passes)
+    docs = documents(spark, enumerate(texts))
+    overlaps = find_overlaps(docs, benchmark(spark, enumerate(items)), in_passes)
     assert_runs_without_python(overlaps)
     found = {(row.doc_id, row.item_id): row for row in overlaps.collect()}
 
