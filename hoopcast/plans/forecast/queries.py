@@ -1,31 +1,35 @@
 """Jobs that publish forecasts from the Parquet tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.functions.probability import clip_forecast, elo_chance
+from hoopcast.models.blending import PREDS, WEIGHTS, blend
 from hoopcast.models.explanations import explain
 from hoopcast.models.forecasting import LeagueModels
 from hoopcast.models.training import SHORT_RUN, LeagueSettings, TreeSettings
-from hoopcast.operators.elo.reports import with_lead
+from hoopcast.operators.brackets import advancement, seed_teams
+from hoopcast.operators.elo.reports import with_elo_forecast
 from hoopcast.operators.grading import grade_forecasts
 from hoopcast.operators.requests import possible_matchups, valid_requests
 from hoopcast.plans.elo.queries import elo_ratings
+from hoopcast.plans.features.queries import team_features
 from hoopcast.plans.forecast.job import (
+    FORECAST_FILE,
     FORECAST_TABLES,
     Forecast,
     model_folder,
     run_forecast,
     set_aside_malformed,
 )
+from hoopcast.plans.forecast.release import publish_release
 from hoopcast.plans.ingest.queries import export_input_folder
 from hoopcast.plans.matchups.queries import stored_features, stored_matchups
-from hoopcast.scratch import materialize, new_folder
+from hoopcast.scratch import materialize, new_folder, spool
 from hoopcast.sources.parquet import publish
 from hoopcast.sources.submission import read_submission, write_submission
-from hoopcast.sources.tables import read_table
-
-FORECAST_FILE = "submission.csv"
+from hoopcast.sources.tables import read_table, read_tables
 
 
 def forecast_submission(
@@ -50,15 +54,64 @@ def elo_baseline_submission(
     spark: SparkSession, data_dir: str, out_path: str | None = None
 ) -> DataFrame:
     """Write a forecast file from Elo alone, for the learned model to beat, and read it back."""
-    out_path = out_path or f"{new_folder(spark, 'baseline')}/submission.csv"
+    out_path = out_path or f"{new_folder(spark, 'baseline')}/{FORECAST_FILE}"
     requests = read_table(spark, data_dir, "matchup_requests")
     set_aside_malformed(requests, out_path)
-    leads = with_lead(valid_requests(requests), elo_ratings(spark, data_dir))
-    pred = clip_forecast(elo_chance(F.col("lead"))).alias("pred")
-    write_submission(materialize(leads.select("matchup_id", pred)), out_path)
+    forecasts = with_elo_forecast(valid_requests(requests), elo_ratings(spark, data_dir), "pred")
+    write_submission(materialize(forecasts.select("matchup_id", "pred")), out_path)
     return read_submission(spark, out_path)
 
 
+def blended_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str | None = None,
+    settings: LeagueSettings = TreeSettings(),
+) -> DataFrame:
+    """Publish the best mix of the trees, the logistic baseline and Elo; list each line's parts."""
+    out_path = out_path or f"{new_folder(spark, 'blend')}/{FORECAST_FILE}"
+    requests = read_table(spark, data_dir, "matchup_requests")
+    set_aside_malformed(requests, out_path)
+    features, ratings = stored_features(spark, data_dir), spool(elo_ratings(spark, data_dir), "elo")
+    matchups = stored_matchups(spark, data_dir, features)
+    pairs = valid_requests(requests.select("matchup_id").distinct())
+    blended = spool(blend(pairs, matchups, features, ratings, settings), "blend")
+    write_submission(requests.join(blended, "matchup_id"), out_path)
+    lines = read_submission(spark, out_path).join(blended.drop("pred"), "matchup_id")
+    return lines.select("line_no", "matchup_id", "league", *PREDS, *WEIGHTS, "brier", "pred")
+
+
+def model_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    defaults: Mapping[str, TreeSettings] | None = None,
+    candidate_trees: int = SHORT_RUN.trees,
+) -> DataFrame:
+    """Publish a forecast with its tuned models, features and training table; one row per league."""
+    tourney, requests = read_tables(spark, data_dir, "tourney_results", "matchup_requests")
+    features, out_dir = team_features(spark, data_dir), out_dir or new_folder(spark, "release")
+    return publish_release(features, tourney, requests, out_dir, defaults, candidate_trees).summary
+
+
+def bracket_advancement(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: LeagueSettings = TreeSettings(),
+) -> DataFrame:
+    """Every team's chance of surviving each round of its coming tournament, by Elo and model."""
+    features, ratings = stored_features(spark, data_dir), spool(elo_ratings(spark, data_dir), "elo")
+    models = LeagueModels.fit(stored_matchups(spark, data_dir, features), settings)
+    pairs = spool(possible_matchups(read_table(spark, data_dir, "compact_results")), "pairs")
+    modelled = models.forecast(pairs, features).withColumnRenamed("pred", "model_chance")
+    forecasts = with_elo_forecast(modelled, ratings, "elo_chance")
+    chances = advancement(forecasts, seed_teams(pairs, ratings), ["elo_chance", "model_chance"])
+    model_chance = F.when(F.col("league").isin(*models.by_league), F.col("model_chance"))
+    out_dir = out_dir or new_folder(spark, "brackets")
+    return publish(chances.withColumn("model_chance", model_chance), out_dir, "advancement")
+
+
 def submission_score(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Grade the forecast file at `path`, or else the Elo baseline, on the games played so far."""
     forecasts = read_submission(spark, path) if path else elo_baseline_submission(spark, data_dir)
