@@ -154,14 +154,18 @@ def _repeat_words(tokens: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+        def with_twins(bare: Column) -> Column:
+            return F.filter(
+                ordered, lambda _, i: bare[i].isin(F.get(bare, i - 1), F.get(bare, i + 1))
+            )
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        bare = F.transform(ordered, lambda entry: F.substring_index(entry, "\t", 1))
+        starts = F.transform(let(bare, with_twins), lambda x: F.substring_index(x, "\t", -1))
+        return F.sort_array(starts.cast("array<int>"))
 
     def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
+        # Each start is part of its window's text, since strings sort far faster than structs.
+        numbered = F.transform(windows, lambda w, i: F.concat(w, F.lit("\t"), i.cast("string")))
         covered = let(let(F.sort_array(numbered), repeated_starts), covered_words)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
