@@ -5,12 +5,12 @@ its words reaches its budget. The key space is divided into ranges that are sort
 only their totals meet, so a source that holds most of the corpus is spread like any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopcast.distributed.running import totals_before
+from hoopcast.distributed.running import chunk_offsets, totals_before
 from hoopcast.llm.columns import WORD, carried_row, text_or_empty, words
 from hoopcast.scratch import spool
 from hoopcast.session import shuffle_width
@@ -18,11 +18,6 @@ from hoopcast.session import shuffle_width
 RESULTS = ("size", "source_size", "target", "taken")
 
 
-def source_sizes(docs: DataFrame) -> DataFrame:
-    """The words in each `source`, as `source_size`. Null is a source like any other."""
-    return spool(docs.groupBy("source").agg(F.sum(_size()).alias("source_size")), "sources")
-
-
 def with_cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Add `weight`: the values of `cycle` in turn, by code point order of `source`, null last."""
     order = ["is_null", "source"]
@@ -56,48 +51,58 @@ def source_targets(sources: DataFrame, share: float = 1.0, max_epochs: int = 3)
         level, n_full = max(level, totals.left / totals.open_weight), totals.n_full
 
 
-def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame,
+    weigh: Callable[[DataFrame], DataFrame],
+    share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+) -> DataFrame:
     """Add each row's `size` in words, its `source_size` and `target`, and the words `taken` of it.
 
-    `targets` is what `source_targets` gives for these documents; other sources get nothing. A
-    source's taken words are exactly its rounded target: whole epochs of every document, then one
-    more epoch in key order up to the budget, which cuts at most one document. A text without words
-    has size 0. Repeated rows each count; they tie in the order and are interchangeable.
+    `weigh` adds a `weight` to a table of `source` and `source_size`, in which null is a source like
+    any other; `source_targets` says what follows from it. A source's taken words are exactly its
+    rounded target: whole epochs of every document, then one more epoch in key order up to the
+    budget, which cuts at most one document. A text without words has size 0. Repeated rows each
+    count; they tie in the order and are interchangeable. The texts are read twice.
     """
     keyed = docs.select(
         carried_row(docs, RESULTS),
         _source_key(),
-        _size().alias("size"),
+        F.size(words(text_or_empty())).cast("bigint").alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_or_empty()), 1).alias("key"),
     )
-    keys_per_range = (2**63 - 1) // (4 * shuffle_width(docs.sparkSession))
+    keys_per_range = (2**63 - 1) // shuffle_width(docs.sparkSession)
     keyed = keyed.withColumn("key_range", F.expr(f"key div {keys_per_range}"))
-    placed = totals_before(keyed, ["source_key"], ["key_range"], ["key"], ["size"])
-
-    budgets = targets.select(_source_key(), "source_size", "target")
-    budget, whole = F.round("target").cast("bigint"), F.nullif(F.col("source_size"), F.lit(0))
-    last_epoch = F.least(F.greatest(budget % whole - F.col("size_before"), F.lit(0)), F.col("size"))
-    taken = F.call_function("div", budget, whole) * F.col("size") + last_epoch
-    return placed.join(budgets, "source_key", "left").select(
-        "row.*", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).alias("taken")
-    )
+    place = ["key_range", "source_key"]
+    ranges = spool(keyed.groupBy(*place).agg(F.sum("size").alias("size")), "ranges")
+
+    sources = ranges.groupBy("source_key.source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(weigh(sources), share, max_epochs)
+    offsets = chunk_offsets(ranges, ["source_key"], ["key_range"], ["size"])
+    offsets = offsets.join(targets.select(_source_key(), "source_size", "target"), "source_key")
+
+    so_far = Window.partitionBy(*place).orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    size, whole = F.col("size"), F.greatest("source_size", F.lit(1))
+    budget = F.round("target").cast("bigint")
+    left = budget % whole - (F.col("size_offset") + F.sum(size).over(so_far) - size)
+    taken = F.call_function("div", budget, whole) * size + F.least(F.greatest(left, F.lit(0)), size)
+    return keyed.join(offsets, place).withColumn("taken", taken).select("row.*", *RESULTS)
 
 
 def expand_mix(planned: DataFrame) -> DataFrame:
     """The mixed corpus: a row per `epoch` of each planned row, counted from 0.
 
-    The copy that the budget cuts ends after its last taken word. Rows with nothing taken go.
+    The copy that `is_cut` by the budget ends after its last taken word. Rows with nothing taken go.
     """
     epochs = F.sequence(F.lit(0), F.expr("(taken - 1) div size"))
     copies = planned.where("taken > 0").withColumn("epoch", F.explode(epochs))
     left = F.col("taken") - F.col("epoch") * F.col("size")
     spaced_words = F.regexp_extract_all("text", F.lit(rf"\G\s*+{WORD}"), 0)
     cut = F.concat_ws("", F.slice(spaced_words, 1, left.cast("int")))
-    return copies.withColumn("text", F.when(left < F.col("size"), cut).otherwise(F.col("text")))
-
-
-def _size() -> Column:
-    return F.size(words(text_or_empty())).cast("bigint")
+    is_cut = left < F.col("size")
+    text = F.when(is_cut, cut).otherwise(F.col("text"))
+    return copies.withColumns({"text": text, "is_cut": is_cut})
 
 
 def _source_key() -> Column:

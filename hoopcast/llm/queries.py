@@ -1,6 +1,7 @@
 """Ready-made corpus jobs. Each takes a session and a folder of Parquet tables."""
 
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,5 +105,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_standard_mix(docs: DataFrame) -> DataFrame:
     """`mixing.plan_mix` with SOURCE_WEIGHTS dealt to the sources in turn, for up to 3 epochs."""
-    sources = mixing.with_cyclic_weights(mixing.source_sizes(docs), SOURCE_WEIGHTS)
-    return mixing.plan_mix(docs, mixing.source_targets(sources))
+    return mixing.plan_mix(docs, partial(mixing.with_cyclic_weights, cycle=SOURCE_WEIGHTS))

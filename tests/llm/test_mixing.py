@@ -57,11 +57,12 @@ def test_every_source_gives_exactly_its_rounded_target(spark):
 
 def test_the_choice_follows_the_seed_and_not_the_layout(spark, configure):
     docs = small_table(spark, corpus(), DOCUMENTS)
-    weights = mixing.source_sizes(docs).selectExpr("*", "if(source = 'hot', 1, null) as weight")
-    targets = mixing.source_targets(weights, share=0.1)
+
+    def only_hot(sources):
+        return sources.selectExpr("*", "if(source = 'hot', 1, null) as weight")
 
     def chosen(rows, seed: int) -> set:
-        return {row for row in mixing.plan_mix(rows, targets, seed).collect() if row.taken}
+        return set(mixing.plan_mix(rows, only_hot, 0.1, seed=seed).where("taken > 0").collect())
 
     first = chosen(docs, seed=0)
     assert {row.source for row in first} == {"hot"}
