@@ -17,7 +17,8 @@ from hoopcast.llm.tables import read_table, settle
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the current quality policy keeps. Null and empty texts go."""
-    return quality.apply_policy(quality.measure(_with_row(docs))).where("kept").select("row.*")
+    judged = quality.apply_policy(quality.measure(_packed(docs)))
+    return _unpacked(judged.where("kept"), docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +28,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no item of the table `benchmark`, null and empty ones included."""
-    flagged = flag_contaminated(_with_row(docs), read_table(spark, sf_dir, "benchmark"))
-    return flagged.where("not contaminated").select("row.*")
+    flagged = flag_contaminated(_packed(docs), read_table(spark, sf_dir, "benchmark"))
+    return _unpacked(flagged.where("not contaminated"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +37,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The one copy per source that its budget cuts gets a new `n_chars`. Texts without words go.
     """
-    mixed = mixing.expand_mix(plan_standard_mix(_with_row(docs, "source")))
-    row = F.col("row").withField("text", F.col("text"))
+    mixed = mixing.expand_mix(plan_standard_mix(_packed(docs, "source")))
     if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        is_cut = F.col("text") != F.col("row.text")
-        row = row.withField("n_chars", F.when(is_cut, n_chars).otherwise(F.col("row.n_chars")))
-    return mixed.select(row.alias("row")).select("row.*")
+        new_length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(F.col("is_cut"), new_length).otherwise(F.col("row.n_chars"))
+        mixed = mixed.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return _unpacked(mixed, docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +67,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _with_row(docs: DataFrame, *needed: str) -> DataFrame:
-    """What an operator reads, beside the whole `row`, so that no result replaces a given column."""
-    return docs.select(carried_row(docs, ()), "doc_id", "text", *needed)
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """What an operator reads, with all else in `row`, so that no result replaces a given column."""
+    return docs.select(carried_row(docs, ["text"]), "doc_id", "text", *needed)
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows that were `_packed`, with the columns of `docs` again."""
+    row = F.col("row").withField("text", F.col("text"))
+    return rows.select(*(row[name].alias(name) for name in docs.columns))
