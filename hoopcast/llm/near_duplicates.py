@@ -143,7 +143,8 @@ def _rare_shingle_pairs(sets: DataFrame, settings: MinHashSettings) -> DataFrame
         F.max("reach").alias("widest"),
     )
     listed = prefixes.join(settle(lists, "lists"), "shingle")
-    viable = listed.where("smallest <= reach and size <= widest")
+    # Stored, so that it is shuffled afresh and adaptive execution can split a long list.
+    viable = settle(listed.where("smallest <= reach and size <= widest"), "viable")
     # Nodes of a list's leading label, usually most of it, stand on one side of the join only.
     these = viable.where("label < lead").alias("these")
     can_link = (
