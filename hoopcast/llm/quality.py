@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.llm.columns import WORD, let, text_or_empty, with_fields, words
-from hoopcast.sources.parquet import publish
 
 REPEAT_WINDOW = 5
 
@@ -84,8 +83,10 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def write_ledger(docs: DataFrame, folder: str) -> DataFrame:
-    """Store `doc_id`, the measurements and `failures` as `<folder>/quality_ledger`; return it."""
-    return publish(measure(docs.select("doc_id", "text")).drop("text"), folder, "quality_ledger")
+    """Store `doc_id`, the measurements and `failures` as a new `<folder>/quality_ledger`."""
+    ledger, path = measure(docs.select("doc_id", "text")).drop("text"), f"{folder}/quality_ledger"
+    ledger.write.parquet(path)
+    return docs.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hoopcast.llm import minhash
+from hoopcast.llm import minhash, tables
 from hoopcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from hoopcast.scratch import spool
 from tests.llm import brute_force
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -63,7 +64,13 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, small_dir):
     assert sorted(map(tuple, found)) == sorted(brute_force.near_duplicate_groups(rows))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_although_shuffles_are_lost(spark, monkeypatch):
+    def spool_then_lose_shuffles(rows, label):
+        kept, cluster = spool(rows, label), spark._jvm.org.apache.spark.SparkEnv.get()
+        cluster.mapOutputTracker().removeOutputsOnExecutor(cluster.executorId())
+        return kept
+
+    monkeypatch.setattr(tables, "spool", spool_then_lose_shuffles)
     page, other = prose(1, 100), prose(2, 100)
     stay = [(1, page), (1, other), (None, page), (3, None), (4, None), (5, "")]
     go = [(1, page), (2, edited(page, 0, 1)), (6, other)]

@@ -1,5 +1,6 @@
 """Repeated passages: the suffix array by itself, and removal across buckets and tasks."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -85,6 +86,13 @@ def test_crowded_buckets_and_very_long_texts_are_cut_finer_with_the_same_result(
     assert_exact_cuts(remove_repeats(documents(spark, rows), tiny).collect(), rows)
 
 
+def test_short_windows_over_two_letters_nest_repeats_deeply(spark):
+    chance = random.Random(0)
+    rows = [(n // 2, "".join(chance.choices("ab", k=chance.randrange(200)))) for n in range(120)]
+    tiny = RepeatSettings(min_length=13, block_bytes=3000, bucket_bytes=300)
+    assert_exact_cuts(remove_repeats(documents(spark, rows), tiny).collect(), rows, length=13)
+
+
 def test_groups_list_all_occurrences_and_not_only_neighbours(spark):
     other = prose(5, 40)
     texts = {1: f"a{PASSAGE}b", 2: f"cc{PASSAGE}d{PASSAGE}", 3: PASSAGE, 4: PASSAGE}
