@@ -11,7 +11,6 @@ its `holder`. It stands for `copies` occurrences in documents from `first_doc` t
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,13 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.llm.arrays import bounds_of, by_text_size, changes, enumerate_parts, scramble
+from hoopcast.llm.arrays import bounds_of, changes, enumerate_parts, scramble
 
-# The most windows in one home, and how many are hashed at once so as to stay in the CPU's cache.
-HOME_WINDOWS = 1 << 16
+# So many windows are hashed at once, which keeps their hashes in the CPU's cache.
 HASH_CHUNK = 1 << 15
-RECUT_BATCH_BYTES = 1 << 17
 INHERITED = ("holder", "first_doc", "last_doc", "copies")
+PIECE = "start bigint, bucket bigint, piece binary, text binary"
 # Anchors are exchanged as 64-bit entries: 32 bits of the anchor's key, 31 of a home and this flag.
 # The rest of the key is the number of the `part` that counts it. Clashes only cost extra pieces.
 IN_SEVERAL_DOCUMENTS = np.uint64(1)
@@ -58,15 +56,19 @@ class Runs(NamedTuple):
         return parts._replace(start=start, end=np.minimum(start + longest, parts.end))
 
 
-def shared_pieces(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """Pieces that hold every window that is in two documents, and few others.
+def shared_pieces(
+    texts: DataFrame, window: int, anchor: int, home_windows: int, block_bytes: int
+) -> DataFrame:
+    """Pieces that hold every `window` bytes that are in two documents, and few others.
 
     `texts` has a binary `text` and the INHERITED columns. It is handled in blocks of about
     `block_bytes`, each of which reports an anchor once, however many of its documents hold it.
+    If an `anchor` is as long as a window, every piece is made of its home's own windows. A bucket's
+    distinct pieces are then bounded by `home_windows` alone, however many documents they are in.
     """
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     n_blocks = math.ceil(n_bytes / block_bytes)
-    exchange = _AnchorExchange(window, math.ceil(0.64 * window), math.ceil(n_blocks / 2))
+    exchange = _AnchorExchange(window, anchor, home_windows, math.ceil(n_blocks / 2))
 
     def report(block: pa.Table) -> pa.Table:
         return exchange.report(block)
@@ -74,27 +76,12 @@ def shared_pieces(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
         return exchange.cut(block, answers)
 
-    number = F.pmod(F.xxhash64("holder"), F.lit(n_blocks))
-    blocks = texts.withColumn("block", number).groupBy("block")
+    hashed = texts.select(*INHERITED, "text", F.xxhash64("holder").alias("hash"))
+    blocks = hashed.withColumn("block", F.pmod("hash", F.lit(n_blocks))).groupBy("block")
     reports = blocks.applyInArrow(report, ENTRIES)
     homes = reports.groupBy("part").applyInArrow(_choose_homes, ENTRIES)
-    return blocks.cogroup(homes.groupBy("block")).applyInArrow(cut, _piece_schema(texts))
-
-
-def recut(texts: DataFrame, window: int, anchor: int) -> DataFrame:
-    """All windows of `texts` as pieces with a bucket per anchor of `anchor` bytes.
-
-    With `anchor` equal to `window` every piece is one window, and a bucket one distinct piece.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, RECUT_BATCH_BYTES):
-            strings = batch["text"].to_pylist()
-            runs = anchor_runs(strings, window, anchor)
-            runs = runs.split(1 if anchor == window else HOME_WINDOWS)
-            yield from _pieces(pa.table(batch), strings, runs, window).to_batches()
-
-    return texts.mapInArrow(cut, _piece_schema(texts))
+    schema = f"{texts.select(*INHERITED).schema.toDDL()}, {PIECE}"
+    return blocks.cogroup(homes.groupBy("block")).applyInArrow(cut, schema)
 
 
 def anchor_runs(strings: list[bytes], window: int, anchor: int) -> Runs:
@@ -134,6 +121,7 @@ class _AnchorExchange:
 
     window: int
     anchor: int
+    home_windows: int
     n_parts: int
 
     def report(self, block: pa.Table) -> pa.Table:
@@ -141,9 +129,11 @@ class _AnchorExchange:
         runs = self._keyed_runs(block["text"].to_pylist())
         runs = runs.only(np.argsort(runs.label))
         firsts = np.flatnonzero(changes(runs.label))
-        doc = block["first_doc"].to_numpy().view(np.uint64)[runs.row]
-        home = scramble(scramble(doc) + (runs.start // HOME_WINDOWS).view(np.uint64)) >> 32
-        several = np.minimum.reduceat(doc, firsts) != np.maximum.reduceat(doc, firsts)
+        holder, first_doc, last_doc = (
+            block[name].to_numpy()[runs.row] for name in ("hash", "first_doc", "last_doc")
+        )
+        home = scramble((holder + runs.start // self.home_windows).view(np.uint64)) >> 32
+        several = np.minimum.reduceat(first_doc, firsts) < np.maximum.reduceat(last_doc, firsts)
         keys = runs.label[firsts]
         entries = keys << 32 | np.minimum.reduceat(home, firsts) & HOME_BITS | several
         return _pack(block["block"][0].as_py(), (keys >> 32).view(np.int64), entries)
@@ -157,7 +147,8 @@ class _AnchorExchange:
         place = np.searchsorted(keys, runs.label)
         has_home = keys[place] == runs.label
         runs = runs.only(has_home)._replace(label=entries[place[has_home]] & HOME_BITS)
-        return _pieces(block, strings, runs.merged(), self.window)
+        # Only text that repeats itself stays with one home for much longer than the home lasts.
+        return _pieces(block, strings, runs.merged().split(2 * self.home_windows), self.window)
 
     def _keyed_runs(self, strings: list[bytes]) -> Runs:
         runs = anchor_runs(strings, self.window, self.anchor)
@@ -204,8 +195,3 @@ def _pieces(rows: pa.Table, strings: list[bytes], runs: Runs, window: int) -> pa
             "text": pa.array(texts, pa.binary()),
         }
     )
-
-
-def _piece_schema(texts: DataFrame) -> str:
-    inherited = texts.select(*INHERITED).schema.toDDL()
-    return f"{inherited}, start bigint, bucket bigint, piece binary, text binary"

@@ -4,11 +4,11 @@ No suffix array of a whole corpus is needed, because suffixes only matter to eac
 first `min_length` bytes agree. `pieces` deals the texts into buckets that keep such suffixes
 together, identical pieces collapse to one, and `suffix_array` finds the maximal repeats of a few
 buckets at a time. A bucket that is measured to be too large, such as that of a much-copied page, is
-cut again by finer anchors, and in the end window by window, so no task ever holds a hot group.
+cut again into buckets whose size does not depend on the corpus, so no task holds a hot group.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from hoopcast.llm.arrays import bounds_of, by_text_size, enumerate_parts
 from hoopcast.llm.columns import carried_row, document_key, let, running, text_or_empty
-from hoopcast.llm.pieces import recut, shared_pieces
+from hoopcast.llm.pieces import shared_pieces
 from hoopcast.llm.suffix_array import NO_GROUP, RepeatTree, repeat_tree
 from hoopcast.llm.tables import settle
 
 RESULTS = ("removed", "kept_bytes", "kept_text")
 GROUP = ("group_id", "length", "n_occurrences", "first_doc_id")
+# The share of a window that an anchor covers, and the windows of a home in the two cuts.
+ANCHOR_SHARE = 0.64
+HOME_WINDOWS, FINE_HOME_WINDOWS = 1 << 16, 1 << 7
 
 
 @dataclass(frozen=True)
@@ -84,8 +87,9 @@ def _document_repeats(docs: DataFrame, settings: RepeatSettings, only_covering:
         F.lit(1).cast("bigint").alias("copies"),
         text_or_empty().cast("binary").alias("text"),
     )
-    pieces = shared_pieces(texts, window, settings.block_bytes)
-    return _BucketScan(settings, only_covering).repeats(pieces, (math.ceil(window / 2), window))
+    anchor = math.ceil(ANCHOR_SHARE * window)
+    pieces = shared_pieces(texts, window, anchor, HOME_WINDOWS, settings.block_bytes)
+    return _BucketScan(settings, only_covering).repeats(pieces, may_be_crowded=True)
 
 
 @dataclass(frozen=True)
@@ -95,7 +99,7 @@ class _BucketScan:
     settings: RepeatSettings
     only_covering: bool
 
-    def repeats(self, pieces: DataFrame, finer_anchors: Sequence[int]) -> DataFrame:
+    def repeats(self, pieces: DataFrame, may_be_crowded: bool) -> DataFrame:
         """The occurrences in `pieces`, as `holder`, `start` and the GROUP columns."""
         pieces = settle(pieces, "pieces")
         distinct = pieces.groupBy("bucket", "piece", "text").agg(
@@ -104,25 +108,25 @@ class _BucketScan:
             F.sum("copies").alias("copies"),
         )
         distinct = distinct.withColumnRenamed("piece", "holder")
-        found = self._scan_or_recut(distinct, finer_anchors)
+        found = self._scan_or_recut(distinct) if may_be_crowded else self._scan(distinct)
         found = found.withColumnsRenamed({"holder": "piece", "start": "offset"})
         placed = pieces.join(found, "piece")
         if self.only_covering:
             placed = placed.where("last_doc > first_doc_id")
         return placed.select("holder", F.expr("start + offset").alias("start"), *GROUP)
 
-    def _scan_or_recut(self, distinct: DataFrame, finer_anchors: Sequence[int]) -> DataFrame:
-        if not finer_anchors:
-            return self._scan(distinct)
+    def _scan_or_recut(self, distinct: DataFrame) -> DataFrame:
         distinct = settle(distinct, "distinct-pieces")
         sizes = distinct.groupBy("bucket").agg(F.sum(F.length("text")).alias("n_bytes"))
         crowded = settle(sizes.where(F.col("n_bytes") > self.settings.bucket_bytes), "crowded")
         if crowded.isEmpty():
             return self._scan(distinct)
-        too_many = distinct.join(crowded, "bucket", "semi")
-        finer = recut(too_many, self.settings.min_length, finer_anchors[0])
+        too_many, window = distinct.join(crowded, "bucket", "semi"), self.settings.min_length
+        # Every window is now an anchor, which is about ten times as many for a block to hold.
+        block_bytes = math.ceil(self.settings.block_bytes / 10)
+        finer = shared_pieces(too_many, window, window, FINE_HOME_WINDOWS, block_bytes)
         found = self._scan(distinct.join(crowded, "bucket", "anti"))
-        return found.unionByName(self.repeats(finer, finer_anchors[1:]))
+        return found.unionByName(self.repeats(finer, may_be_crowded=False))
 
     def _scan(self, distinct: DataFrame) -> DataFrame:
         schema = "holder binary, start bigint, " + ", ".join(f"{name} bigint" for name in GROUP)
