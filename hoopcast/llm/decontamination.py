@@ -81,7 +81,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings)
     items = benchmark.select("item_id", _word_hashes().alias("words")).distinct()
     items = items.where(F.size("words") >= settings.shingle_words)
     items = spool(items.withColumn("item", F.xxhash64("words")), "items")
-    wordings = items.select("item", "words").distinct()
+    wordings = spool(items.select("item", "words").distinct(), "wordings")
 
     windows = spool(_item_windows(wordings, settings), "item-windows")
     counts = dict(windows.groupBy("size").count().collect())
@@ -92,7 +92,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings)
         _passages(docs, windows.where(turn == number), sorted(counts), settings.radius)
         for number in range(n_passes)
     )
-    passages = stack(docs.sparkSession, passes, PASSAGES).distinct()
+    passages = _plausible(stack(docs.sparkSession, passes, PASSAGES), wordings, settings).distinct()
 
     similarity = let(_shingles(F.col("passage"), settings.shingle_words), _weighted_jaccard)
     best = (
@@ -152,6 +152,20 @@ def _passages(docs: DataFrame, windows: DataFrame, sizes: Sequence[int], radius:
     )
 
 
+def _plausible(passages: DataFrame, wordings: DataFrame, settings: OverlapSettings) -> DataFrame:
+    """Drop the passages with too many words that their item lacks, before they are shuffled.
+
+    Past the first few places, each such word ends a shingle of its own that the item lacks. More of
+    those than `1 - min_similarity` of all shingles rule a match out, so no match is lost here.
+    """
+    if (wordings.agg(F.sum(F.size("words"))).first()[0] or 0) <= settings.broadcast_rows:
+        wordings = F.broadcast(wordings)
+    lead_in = settings.shingle_words - 1
+    foreign = F.size(F.array_except("passage", "words")) - lead_in
+    allowed = F.ceil((1 - settings.min_similarity) * (F.size("passage") - lead_in))
+    return passages.join(wordings, "item").where(foreign <= allowed).drop("words")
+
+
 def _weighted_shingles(wordings: DataFrame, settings: OverlapSettings) -> DataFrame:
     """Per `item`, its `shingles` with their weights, which are 1 where no other item has them."""
     shingles = _shingles(F.col("words"), settings.shingle_words)
