@@ -34,12 +34,16 @@ class OverlapSettings:
     Every window within `radius` bits of an item's window is verified, so verbatim copies are always
     found, and edited ones the more surely, the larger it is. At most `broadcast_rows` index rows of
     about 60 bytes are broadcast at once; a larger benchmark is searched for in several passes.
+
+    An item of over `excerpt_words` is searched for as half-overlapping excerpts of that length,
+    which cover all of it. That bounds the work per hit, and finds a long item quoted only in part.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.75
     radius: int = 7
     broadcast_rows: int = 1_000_000
+    excerpt_words: int = 512
 
 
 def find_overlaps(
@@ -50,7 +54,8 @@ def find_overlaps(
     Words are lower-cased runs of letters and digits, and `start` counts them from 0. Similarity is
     the weighted Jaccard index of the distinct shingles. A shingle weighs the less, the more items
     hold it, so a template that many items share is weak evidence. Items with fewer words than one
-    shingle, null ones included, match nothing. Repeated rows on either side count once.
+    shingle, null ones included, match nothing. Repeated rows on either side count once, and of the
+    texts and excerpts of one item id, the one that matches best counts.
     """
     found = _overlaps(docs, benchmark, settings)
     return found.select("key.doc_id", "item_id", "start", "similarity")
@@ -78,7 +83,8 @@ def flag_contaminated(
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
-    items = benchmark.select("item_id", _word_hashes().alias("words")).distinct()
+    excerpts = let(_word_hashes(), lambda words: _excerpts(words, settings.excerpt_words))
+    items = benchmark.select("item_id", F.explode(excerpts).alias("words")).distinct()
     items = items.where(F.size("words") >= settings.shingle_words)
     items = spool(items.withColumn("item", F.xxhash64("words")), "items")
     wordings = spool(items.select("item", "words").distinct(), "wordings")
@@ -99,10 +105,21 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings)
         passages.join(spool(_weighted_shingles(wordings, settings), "item-shingles"), "item")
         .groupBy("key", "item")
         .agg(F.min(F.struct((-similarity).alias("loss"), "start")).alias("best"))
-        .select("key", "item", "best.start", (-F.col("best.loss")).alias("similarity"))
-        .where(F.col("similarity") >= settings.min_similarity)
+        .where(-F.col("best.loss") >= settings.min_similarity)
+    )
+    return (
+        best.join(items.select("item", "item_id"), "item")
+        .groupBy("key", "item_id")
+        .agg(F.min("best").alias("best"))
+        .select("key", "item_id", "best.start", (-F.col("best.loss")).alias("similarity"))
     )
-    return best.join(items.select("item", "item_id"), "item").drop("item")
+
+
+def _excerpts(words: Column, length: int) -> Column:
+    """Half-overlapping stretches of `length` up to the last word; all `words` if they are fewer."""
+    last = F.greatest(F.size(words) - length, F.lit(0))
+    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(math.ceil(length / 2))), F.array(last))
+    return F.transform(starts, lambda start: F.slice(words, start + 1, length))
 
 
 def _item_windows(wordings: DataFrame, settings: OverlapSettings) -> DataFrame:

@@ -108,6 +108,15 @@ def test_odd_rows_and_shared_templates(spark):
     assert found == dict(zip(leaks, ([20, 21], [4], [4], [])))
 
 
+def test_a_very_long_item_is_found_whole_and_by_any_long_quotation(spark):
+    item = prose(7, 10_000).split()
+    quotations = [item, item[3333:4101], item[-512:], item[5000:5100], []]
+    texts = [f"{prose(n, 20)} {' '.join(quoted)} end" for n, quoted in enumerate(quotations)]
+    items = benchmark(spark, [(9, " ".join(item))])
+    found = find_overlaps(documents(spark, enumerate(texts)), items)
+    assert sorted(found.collect()) == [(0, 9, 20, 1), (1, 9, 20 + 3584 - 3333, 1), (2, 9, 20, 1)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contaminated(documents(spark, [(1, "text")]), benchmark(spark, []))
     assert flagged.collect() == [(1, "text", False, [], None)]
