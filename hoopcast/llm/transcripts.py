@@ -8,7 +8,6 @@ A transcript is any number of fragments: rows of `conv_id`, `position` and `text
 whole lines. Lines are split and described in Spark SQL, and only their symbols go to Python.
 """
 
-from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -42,6 +41,7 @@ FEATURE_SIZES = (len(ROLES) + 2, len(LENGTHS) + 1, len(ENDINGS) + 1, len(LEADS)
 # A state is a role, whether the turn opens with a marker, and the line's part in its turn.
 OPENING, BODY, GAP = range(3)
 STATES = list(product(ROLES, (False, True), (OPENING, BODY, GAP)))
+CHUNK = ["transcript", "chunk"]
 CHUNK_FRAGMENTS = 4096
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -93,32 +93,24 @@ def parse_transcripts(
     path's score. Repeated rows count once, a null position comes first, and fragments that share a
     position follow the order of their texts. A null text is one empty line, so a transcript always
     has a turn. Rows without a `conv_id` form one transcript. Empty lines between turns go.
-    """
 
-    @F.pandas_udf("array<struct<state:int,turn:bigint>>")
-    def best_path(symbols: pd.Series, before: pd.Series, last: pd.Series) -> pd.Series:
-        paths = map(model.decode, symbols, before, last)
-        return pd.Series([list(_number_turns(path)) for path in paths], dtype=object)
-
-    chunks = spool(_chunks(fragments, chunk_fragments), "transcript-chunks")
-    linked = chunks.join(_link_chunks(chunks, model), ["transcript", "chunk"], "left")
-    linked = linked.fillna({"before": -1, "last": -1, "earlier_turns": 0})
-    decoded = linked.withColumn("path", best_path(F.col("lines.symbol"), "before", "last"))
-    lines = decoded.select(
-        "transcript", "chunk", "earlier_turns", F.posexplode(F.arrays_zip("lines", "path"))
-    ).select("transcript", "chunk", "earlier_turns", "pos", "col.lines.*", "col.path.*")
-
-    part = _of_state([part for _, _, part in STATES])
-    opening = F.when((F.col("marker") == "") | (F.col("content") != ""), F.col("content"))
-    whole_line = F.concat("marker", "content")
-    is_written = (part == BODY) | whole_line.rlike(r"\S")
-    text = F.when(part == OPENING, opening).when(is_written, whole_line)
-    ordered = F.sort_array(F.collect_list(F.struct("chunk", "pos", text.alias("text"))))
-    return lines.groupBy(
-        F.col("transcript.conv_id"),
-        (F.col("earlier_turns") + F.col("turn")).alias("turn"),
-        _of_state([role for role, _, _ in STATES]).alias("role"),
-    ).agg(F.array_join(ordered["text"], "\n").alias("text"))
+    The text of a transcript with one chunk is shuffled once and never stored. Only the chunks of
+    longer ones are stored and linked, and only their turns are put together by a second shuffle.
+    """
+    placed = _in_chunks(fragments, chunk_fragments)
+    places = placed.select(*CHUNK).distinct()
+    longer = places.groupBy("transcript").count().where("count > 1")
+    to_link = spool(places.join(longer, "transcript", "semi"), "chunks-to-link")
+
+    unlinked = {"before": F.lit(-1), "last": F.lit(-1), "earlier_turns": F.lit(0).cast("bigint")}
+    whole = _chunk_lines(placed.join(to_link, CHUNK, "anti")).withColumns(unlinked)
+    turns = _turns_by_chunk(whole, model).drop("chunk")
+    if not to_link.isEmpty():
+        chunks = spool(_chunk_lines(placed.join(to_link, CHUNK, "semi")), "transcript-chunks")
+        pieces = _turns_by_chunk(chunks.join(_link_chunks(chunks, model), CHUNK), model)
+        texts = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "texts")))["texts"])
+        turns = turns.union(pieces.groupBy("conv_id", "turn", "role").agg(texts.alias("texts")))
+    return turns.select("conv_id", "turn", "role", F.array_join("texts", "\n").alias("text"))
 
 
 def render_turns(turns: DataFrame) -> DataFrame:
@@ -187,19 +179,24 @@ def _turn_grammar() -> np.ndarray:
     return np.where(allowed, 0.0, -np.inf)
 
 
-def _chunks(fragments: DataFrame, chunk_fragments: int) -> DataFrame:
-    """The ordered `lines` of each `transcript` and `chunk`."""
+def _in_chunks(fragments: DataFrame, chunk_fragments: int) -> DataFrame:
+    """Each `fragment`, a position and a text, with its `transcript` and `chunk`."""
     position = F.col("position").cast("bigint")
-    chunk = F.coalesce(floor_div(position, chunk_fragments), F.lit(-(2**62)))
-    distinct = F.collect_set(F.struct(position.alias("position"), text_or_empty().alias("text")))
-    lines = F.flatten(F.transform(F.sort_array(distinct)["text"], _lines))
-    transcript = F.struct(F.col("conv_id").cast("bigint").alias("conv_id"))
-    grouped = fragments.groupBy(transcript.alias("transcript"), chunk.alias("chunk"))
-    return grouped.agg(lines.alias("lines"))
+    return fragments.select(
+        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("transcript"),
+        F.coalesce(floor_div(position, chunk_fragments), F.lit(-(2**62))).alias("chunk"),
+        F.struct(position.alias("position"), text_or_empty().alias("text")).alias("fragment"),
+    )
+
+
+def _chunk_lines(placed: DataFrame) -> DataFrame:
+    """The ordered `lines` of each `transcript` and `chunk`."""
+    texts = F.sort_array(F.collect_set("fragment"))["text"]
+    return placed.groupBy(*CHUNK).agg(F.flatten(F.transform(texts, _lines)).alias("lines"))
 
 
 def _link_chunks(chunks: DataFrame, model: HiddenMarkovModel) -> DataFrame:
-    """For the chunks of longer transcripts: the states `before` and `last`, and `earlier_turns`."""
+    """For each chunk: the states `before` and `last` on the best path, and its `earlier_turns`."""
 
     @F.pandas_udf("binary")
     def summary(symbols: pd.Series) -> pd.Series:
@@ -212,27 +209,52 @@ def _link_chunks(chunks: DataFrame, model: HiddenMarkovModel) -> DataFrame:
         places = ordered[["name", "chunk"]]
         return places.assign(before=before, last=last, earlier_turns=earlier_turns)
 
-    longer = chunks.groupBy("transcript").count().where("count > 1")
     # As text, because pandas would round a large id in a column that also holds null.
-    summaries = chunks.join(longer, "transcript", "semi").select(
-        F.col("transcript.conv_id").cast("string").alias("name"), "chunk", "lines.symbol"
-    )
-    summaries = summaries.repartition("name", "chunk").select(
-        "name", "chunk", summary("symbol").alias("summary")
-    )
+    name = F.col("transcript.conv_id").cast("string").alias("name")
+    summaries = chunks.select(name, "chunk", summary("lines.symbol").alias("summary"))
     schema = "name string, chunk bigint, before int, last int, earlier_turns bigint"
     links = summaries.groupBy("name").applyInPandas(link, schema)
     transcript = F.struct(F.col("name").cast("bigint").alias("conv_id"))
     return links.withColumn("transcript", transcript).drop("name")
 
 
-def _number_turns(path: list[int]) -> Iterator[dict]:
-    """Each state with its turn, which is -1 while a turn from the chunk before goes on."""
-    turn = -1
-    for state in path:
-        turn += STATES[state][2] == OPENING
-        yield {"state": state, "turn": turn}
+def _turns_by_chunk(linked: DataFrame, model: HiddenMarkovModel) -> DataFrame:
+    """What each `chunk` holds of each `turn`: its `role` and its lines' `texts`."""
+
+    @F.pandas_udf("array<int>")
+    def best_path(symbols: pd.Series, before: pd.Series, last: pd.Series) -> pd.Series:
+        return pd.Series(model.decode_all(symbols.tolist(), before.to_numpy(), last.to_numpy()))
+
+    path, roles = F.col("path"), F.lit([role for role, _, _ in STATES])
+    # A chunk may begin in the middle of the last of its earlier turns.
+    first_turn = F.col("earlier_turns") - (_part(path[0]) != OPENING).cast("int")
+
+    def turns(parts: Column) -> Column:
+        def turn(start: Column, i: Column) -> Column:
+            end = F.coalesce(F.get(parts["starts"], i + 1), F.size(path))
+            return F.struct(
+                (first_turn + i).alias("turn"),
+                roles[path[start]].alias("role"),
+                F.slice(parts["texts"], start + 1, end - start).alias("texts"),
+            )
+
+        return F.transform(parts["starts"], turn)
+
+    starts = F.transform(path, lambda state, i: F.when((i == 0) | (_part(state) == OPENING), i))
+    texts = F.zip_with("lines", path, _spoken_text)
+    parts = F.struct(F.array_compact(starts).alias("starts"), texts.alias("texts"))
+    decoded = linked.withColumn("path", best_path("lines.symbol", "before", "last"))
+    return decoded.select("transcript.conv_id", "chunk", F.inline(let(parts, turns)))
+
+
+def _spoken_text(line: Column, state: Column) -> Column:
+    """What a line adds to its turn; null for a bare marker and for a gap between turns."""
+    marker, content = line["marker"], line["content"]
+    opening = F.when((marker == "") | (content != ""), content)
+    whole_line = F.concat(marker, content)
+    is_written = (_part(state) == BODY) | whole_line.rlike(r"\S")
+    return F.when(_part(state) == OPENING, opening).when(is_written, whole_line)
 
 
-def _of_state(values: list) -> Column:
-    return F.lit(values)[F.col("state")]
+def _part(state: Column) -> Column:
+    return F.lit([part for _, _, part in STATES])[state]

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from hoopcast.llm.arrays import bounds_of
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -25,7 +27,34 @@ class HiddenMarkovModel:
 
     def decode(self, symbols: Sequence[int], before: int = -1, last: int = -1) -> list[int]:
         """The likeliest states (Viterbi), given the state `before` and the `last`; -1 for none."""
-        return _best_path((self.moves + self.emits[symbol] for symbol in symbols), before, last)
+        return self.decode_all([symbols], np.array([before]), np.array([last]))[0].tolist()
+
+    def decode_all(
+        self, sequences: Sequence[Sequence[int]], before: np.ndarray, last: np.ndarray
+    ) -> list[np.ndarray]:
+        """`decode` for many sequences, none of them empty, which take each step together."""
+        symbols, bounds = np.concatenate(sequences), bounds_of(map(len, sequences))
+        lengths = np.diff(bounds)
+        # Longest first, so that the sequences which reach a step are always the leading ones.
+        order = np.argsort(-lengths)
+        starts = bounds[order]
+        n_reaching = np.searchsorted(-lengths[order], -np.arange(lengths.max())).tolist()
+
+        arrivals = np.ascontiguousarray(self.moves[:-1].T)
+        scores = self.moves[before[order]] + self.emits[symbols[starts]]
+        came_from = np.zeros((len(symbols), len(arrivals)), np.min_scalar_type(len(arrivals)))
+        for step, n in enumerate(n_reaching[1:], 1):
+            places, options = starts[:n] + step, scores[:n, None, :] + arrivals
+            came_from[places] = options.argmax(axis=2)
+            scores[:n] = options.max(axis=2) + self.emits[symbols[places]]
+
+        states = np.where(last[order] < 0, scores.argmax(axis=1), last[order])
+        paths = np.empty(len(symbols), np.int32)
+        for step, n in reversed(list(enumerate(n_reaching))):
+            places = starts[:n] + step
+            paths[places] = states[:n]
+            states[:n] = came_from[places, states[:n]]
+        return np.split(paths, bounds[1:-1])
 
     def summarize(self, symbols: Sequence[int]) -> np.ndarray:
         """For each state before and each last state: the best score, and that path's count."""
@@ -56,15 +85,15 @@ def log_probabilities(counts: np.ndarray, axis: int, smoothing: float) -> np.nda
     return np.round(np.log(shares) * 1024) / 1024
 
 
-def _best_path(steps: Iterable[np.ndarray], before: int = -1, last: int = -1) -> list[int]:
-    """The states that maximise the sum of `step[from, to]`, for at least one step."""
+def _best_path(steps: Iterable[np.ndarray]) -> list[int]:
+    """The states that maximise the sum of `step[from, to]` from the start, for one step or more."""
     steps = iter(steps)
-    scores, came_from = next(steps)[before], []
+    scores, came_from = next(steps)[-1], []
     for step in steps:
         options = scores[:, None] + step[:-1]
         came_from.append(options.argmax(axis=0))
         scores = options.max(axis=0)
-    path = [int(scores.argmax()) if last < 0 else last]
+    path = [int(scores.argmax())]
     for pointers in reversed(came_from):
         path.append(int(pointers[path[-1]]))
     return path[::-1]

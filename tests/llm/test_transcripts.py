@@ -10,6 +10,7 @@ from hoopcast.llm.transcripts import fit_transcript_model, parse_transcripts, re
 from hoopcast.llm.viterbi import HiddenMarkovModel
 from hoopcast.session import small_table
 from tests.llm.corpora import prose
+from tests.support import final_plan
 
 TURNS = "conv_id bigint, position bigint, role string, text string"
 FRAGMENTS = "conv_id bigint, position bigint, text string"
@@ -61,6 +62,32 @@ def test_whole_and_chunked_decoding_find_the_best_of_all_paths(seed):
     assert score(hmm.decode(symbols)) == best and score(pieced) == best
 
 
+def test_sequences_that_are_decoded_together_each_get_their_own_best_path():
+    chance = np.random.default_rng(0)
+    hmm = HiddenMarkovModel(-chance.random((4, 3)), -chance.random((5, 3)), np.array([1, 0, 0]))
+    sequences = [chance.integers(5, size=length) for length in chance.integers(1, 6, size=60)]
+    befores, lasts = chance.integers(-1, 3, size=(2, len(sequences)))
+
+    def best(symbols, before: int, last: int) -> tuple:
+        def score(path) -> float:
+            steps = zip(pairwise([before, *path]), symbols)
+            return sum(hmm.moves[move] + hmm.emits[symbol, move[1]] for move, symbol in steps)
+
+        paths = product(range(3), repeat=len(symbols))
+        return score, max(score(path) for path in paths if last in (-1, path[-1]))
+
+    for path, *case in zip(hmm.decode_all(sequences, befores, lasts), sequences, befores, lasts):
+        score, highest = best(*case)
+        assert len(path) == len(case[0]) and case[2] in (-1, path[-1])
+        assert score(path) == pytest.approx(highest)
+
+
+def test_the_text_of_short_transcripts_is_shuffled_once(spark, model):
+    rows = [(n, position, "User: why?") for n in range(5) for position in range(3)]
+    plan = final_plan(parse_transcripts(small_table(spark, rows, FRAGMENTS), model))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_held_out_transcripts_come_back_as_their_turns(spark, model):
     held_out = {conv_id: conversation(conv_id) for conv_id in range(1000, 1100)}
     flat = [(n, 0, "\n".join(turn[3] for turn in raw)) for n, (_, raw) in held_out.items()]
