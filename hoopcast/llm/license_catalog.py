@@ -1,9 +1,10 @@
-"""The licence texts and one-line notices that are known out of the box."""
+"""The licence texts and one-line notices that are known out of the box, and a reader for more."""
 
 from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopcast.session import small_table
 
@@ -40,6 +41,23 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return small_table(spark, [*_full_texts(), *_notices()], "license string, text string")
 
 
+def long_license_digests(spark: SparkSession) -> DataFrame:
+    """`license` and `digest` of the licences that run to many pages, such as the GPL.
+
+    These are `licenses.license_digests` of the official texts: whole and, where there is an
+    appendix, cut after and before the line that ends the terms.
+    """
+    lines = Path(__file__).with_name("license_digests.tsv").read_text(encoding="utf-8").splitlines()
+    return small_table(spark, map(str.split, lines), "license string, digest string")
+
+
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder of `<license>.txt` files, as the SPDX licence list is published."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    name = F.regexp_replace("_metadata.file_name", r"\.txt\z", "")
+    return files.select(name.alias("license"), F.col("value").alias("text"))
+
+
 def _full_texts() -> Iterator[tuple[str, str]]:
     """Each file of `license_texts`, with and without the headings that usually come before it."""
     for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")):

@@ -1,15 +1,15 @@
 """Licence detection by looking up digests of canonical texts.
 
 A text is reduced to what matters legally, so that wordings which differ only in case, punctuation,
-wrapping, copyright lines or spelling share a digest. There is no fuzzy step: one changed word is
-another licence. Everything here runs as Spark SQL.
+wrapping, copyright lines, the owner's name or spelling share a digest. There is no fuzzy step: any
+other changed word makes another licence. Everything here runs as Spark SQL.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.llm.columns import let, text_or_empty
-from hoopcast.llm.license_catalog import known_licenses
+from hoopcast.llm.license_catalog import known_licenses, long_license_digests
 from hoopcast.scratch import spool
 
 SCOPES = ("text", "paragraph", "line")
@@ -21,7 +21,8 @@ COPYRIGHT_STATEMENT = (
     r"(?:copyright[ :]*+(?:\(c\)|©|[0-9]{4}|[\[<{])|©|\(c\) *+[0-9]{4})"
     r".*?(?=all rights reserved|(?:distributed|licen[cs]ed|published|released) under|$)"
 )
-LIST_MARKER = r"(?md)^[^\p{L}\p{N}\n]*+(?:[0-9]{1,2}|[a-z])[.)][ \t]"
+# The number or letter of a clause, at the start of a line or, in unwrapped text, of a sentence.
+LIST_MARKER = r"(?md)(?:^[^\p{L}\p{N}\n]*+|[.:;][ \t]++)(?:[0-9]{1,2}|[a-z])[.)][ \t]"
 # Spellings that count as the same, written without spaces, and the form that stands for both.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -36,6 +37,14 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# The words, without spaces, between which permissive licences have the owner fill in a name.
+OWNER_BLANKS = (
+    ("neitherthenameof", "northenamesof"),
+    ("softwareisprovidedby", "asisand"),
+    ("innoeventshall", "beliablefor"),
+)
+# A name is short and holds none of the words with which further terms are usually stated.
+OWNER_NAME = "(?:(?!commercial|except|forbid|maynot|must|only|prohibit|restrict|unless).){1,60}?"
 
 
 def scan_licenses(
@@ -47,10 +56,15 @@ def scan_licenses(
     notice inside prose is found. If the whole text is a known licence, that is the only answer.
     Without a match, as for a null or empty text, `licenses` is empty and `scope` is null. Rows that
     share an id, null included, count as one document. `catalog` has the columns `license` and
-    `text`, and defaults to the built-in one; its rows without a name or a letter are ignored.
+    `text`, as from `read_catalog`, and replaces the built-in one; its rows without a name or a
+    letter are ignored.
     """
-    catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    known = spool(license_digests(catalog), "licenses")
+    if catalog is None:
+        spark = docs.sparkSession
+        digests = license_digests(known_licenses(spark)).union(long_license_digests(spark))
+    else:
+        digests = license_digests(catalog)
+    known = spool(digests, "licenses")
     if known.count() <= broadcast_digests:
         known = F.broadcast(known)
     units = docs.select("doc_id", F.inline(let(_canonical_lines(text_or_empty()), _units)))
@@ -104,4 +118,6 @@ def _digest(lines: Column) -> Column:
     text = F.replace(lines, F.lit("\n"), F.lit(""))
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(standard))
+    for before, after in OWNER_BLANKS:
+        text = F.regexp_replace(text, before + OWNER_NAME + after, before + after)
     return F.sha2(text, 256)

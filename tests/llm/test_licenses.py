@@ -3,13 +3,18 @@
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
-from hoopcast.llm.license_catalog import ALL_RIGHTS_RESERVED
+import pytest
+
+from hoopcast.llm.license_catalog import ALL_RIGHTS_RESERVED, read_catalog
 from hoopcast.llm.licenses import scan_licenses
 from hoopcast.session import small_table
 from tests.llm.corpora import ODD_TEXTS, assert_runs_without_python, documents, prose, with_clashes
 
 CATALOG = "license string, text string"
+# Where Debian and its relatives keep the official texts of the long licences.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def full_text(spdx_id: str) -> str:
@@ -45,6 +50,36 @@ def test_wordings_match_exactly_up_to_form(spark):
     assert [row[1:] for row in scanned.orderBy("doc_id").collect()] == list(expected.values())
 
 
+def test_an_owner_may_fill_in_a_name_but_no_further_terms(spark):
+    bsd = " ".join(full_text("BSD-3-Clause").replace("\n\n", "|").split()).replace("|", "\n\n")
+    named = bsd.replace("name of the copyright holder", "name of Nobody & Co., Ltd.")
+    named = named.replace("SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS", "SHALL NOBODY")
+    assert "Nobody & Co." in named and "SHALL NOBODY" in named
+    smuggled = named.replace("Ltd.", "who also forbids any commercial use of this work by anyone,")
+    scanned = scan_licenses(documents(spark, [(1, named), (2, smuggled)]))
+    assert sorted(scanned.collect()) == [(1, ["BSD-3-Clause"], "text"), (2, [], None)]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_the_stored_digests_are_those_of_the_long_licences(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0", "MPL-2.0": "MPL-2.0"}
+    texts = {(SYSTEM_LICENSES / name).read_text(): [spdx_id] for name, spdx_id in names.items()}
+    apache = next(iter(texts))
+    texts[apache.partition("APPENDIX")[0].replace("\n", "\r\n")] = ["Apache-2.0"]
+    texts[apache.replace("[yyyy] [name of copyright owner]", "2021 Nobody")] = ["Apache-2.0"]
+    texts[apache.replace("irrevocable", "revocable")] = []
+    scanned = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.licenses for row in scanned.collect()] == list(texts.values())
+
+
+def test_a_catalogue_is_read_from_a_folder(spark, tmp_path):
+    (tmp_path / "House-1.0.txt").write_text("Use it well.\n\nShare it too.\n")
+    (tmp_path / "notes.md").write_text("Not a licence.")
+    docs = documents(spark, [(1, "use it well, share it too"), (2, "Not a licence.")])
+    scanned = scan_licenses(docs, read_catalog(spark, str(tmp_path)))
+    assert sorted(scanned.collect()) == [(1, ["House-1.0"], "text"), (2, [], None)]
+
+
 def test_an_own_catalogue_that_is_too_large_to_broadcast(spark):
     entries = [("House", "Use it well."), ("House", "use it, well"), (None, "x"), ("Blank", "...")]
     docs = documents(spark, [*[(1, "USE IT WELL")] * 2, (None, "x"), (None, ""), (2, "")])
