@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.llm.arrays import bounds_of, changes, enumerate_parts, scramble
+from hoopcast.session import shuffle_width
 
 # So many windows are hashed at once, which keeps their hashes in the CPU's cache.
 HASH_CHUNK = 1 << 15
+BLOCKS_PER_TASK = 32
 INHERITED = ("holder", "first_doc", "last_doc", "copies")
 PIECE = "start bigint, bucket bigint, piece binary, text binary"
 # Anchors are exchanged as 64-bit entries: 32 bits of the anchor's key, 31 of a home and this flag.
@@ -77,7 +79,12 @@ def shared_pieces(
         return exchange.cut(block, answers)
 
     hashed = texts.select(*INHERITED, "text", F.xxhash64("holder").alias("hash"))
-    blocks = hashed.withColumn("block", F.pmod("hash", F.lit(n_blocks))).groupBy("block")
+    dealt = hashed.withColumn("block", F.pmod("hash", F.lit(n_blocks)))
+    # This shuffle carries all texts, so it widens with them where the session's width is too low.
+    n_tasks = math.ceil(n_blocks / BLOCKS_PER_TASK)
+    if n_tasks > shuffle_width(texts.sparkSession):
+        dealt = dealt.repartition(n_tasks, "block")
+    blocks = dealt.groupBy("block")
     reports = blocks.applyInArrow(report, ENTRIES)
     homes = reports.groupBy("part").applyInArrow(_choose_homes, ENTRIES)
     schema = f"{texts.select(*INHERITED).schema.toDDL()}, {PIECE}"

@@ -1,13 +1,14 @@
 """Repeated passages: the suffix array by itself, and removal across buckets and tasks."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hoopcast.llm.pieces import anchor_runs
+from hoopcast.llm.pieces import BLOCKS_PER_TASK, anchor_runs, shared_pieces
 from hoopcast.llm.repeats import RESULTS, RepeatSettings, remove_repeats, repeat_groups
 from hoopcast.llm.suffix_array import repeat_tree
 from tests.llm import brute_force
@@ -115,5 +116,13 @@ def test_groups_list_all_occurrences_and_not_only_neighbours(spark):
         assert described == {(rows[0].group_id, len(expected), expected[0][0])}
 
 
+def test_the_shuffle_of_the_texts_widens_with_their_size(spark):
+    owner = ("id as holder", "id as first_doc", "id as last_doc", "1L as copies")
+    texts = spark.range(7 * BLOCKS_PER_TASK).selectExpr(*owner, "binary(repeat('a', 100)) as text")
+    pieces = shared_pieces(texts, window=50, anchor=32, home_windows=128, block_bytes=100)
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(block#\w+, (\d+)\)", plan)) == {"7"}
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
