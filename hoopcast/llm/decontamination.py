@@ -22,8 +22,11 @@ RESULTS = ("contaminated", "item_ids", "similarity")
 TOKEN = r"[\p{L}\p{N}]++"
 # Odd, so that no vote is tied. An item longer than the last is found by any of its windows.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47)
+# A copy is hit once per window, so a passage of more words is located first and cut out only once.
+LONG_PASSAGE = 128
 PASSAGES = (
-    "key struct<doc_id:bigint,text_hash:bigint>, item bigint, start int, passage array<bigint>"
+    "key struct<doc_id:bigint,text_hash:bigint>, item bigint, start int, length int, "
+    "passage array<bigint>"
 )
 
 
@@ -35,8 +38,8 @@ class OverlapSettings:
     found, and edited ones the more surely, the larger it is. At most `broadcast_rows` index rows of
     about 60 bytes are broadcast at once; a larger benchmark is searched for in several passes.
 
-    An item of over `excerpt_words` is searched for as half-overlapping excerpts of that length,
-    which cover all of it. That bounds the work per hit, and finds a long item quoted only in part.
+    Every item is verified whole. One of over `excerpt_words` is also searched for as
+    half-overlapping excerpts of that length, which finds it where it is quoted only in part.
     """
 
     shingle_words: int = 5
@@ -83,9 +86,10 @@ def flag_contaminated(
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
-    excerpts = let(_word_hashes(), lambda words: _excerpts(words, settings.excerpt_words))
-    items = benchmark.select("item_id", F.explode(excerpts).alias("words")).distinct()
-    items = items.where(F.size("words") >= settings.shingle_words)
+    whole = benchmark.select("item_id", _word_hashes().alias("words"))
+    whole = spool(whole.where(F.size("words") >= settings.shingle_words), "whole-items")
+    forms = F.array_append(_excerpts(F.col("words"), settings.excerpt_words), F.col("words"))
+    items = whole.select("item_id", F.explode(forms).alias("words")).distinct()
     items = spool(items.withColumn("item", F.xxhash64("words")), "items")
     wordings = spool(items.select("item", "words").distinct(), "wordings")
 
@@ -99,10 +103,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings)
         for number in range(n_passes)
     )
     passages = _plausible(stack(docs.sparkSession, passes, PASSAGES), wordings, settings).distinct()
+    if not wordings.where(F.size("words") > LONG_PASSAGE).isEmpty():
+        passages = _with_long_passages(spool(passages, "passages"), docs, wordings, settings)
 
+    shingles = spool(_weighted_shingles(wordings, whole, settings), "item-shingles")
     similarity = let(_shingles(F.col("passage"), settings.shingle_words), _weighted_jaccard)
     best = (
-        passages.join(spool(_weighted_shingles(wordings, settings), "item-shingles"), "item")
+        passages.join(shingles, "item")
         .groupBy("key", "item")
         .agg(F.min(F.struct((-similarity).alias("loss"), "start")).alias("best"))
         .where(-F.col("best.loss") >= settings.min_similarity)
@@ -144,7 +151,10 @@ def _item_windows(wordings: DataFrame, settings: OverlapSettings) -> DataFrame:
 
 
 def _passages(docs: DataFrame, windows: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
-    """The passages in which a window is within `radius` of one of the items' `windows`."""
+    """The passages in which a window is within `radius` of one of the items' `windows`.
+
+    Those of items of over LONG_PASSAGE words are only located: their `passage` is null.
+    """
     keys = simhash.index_keys(F.col("fingerprint"), F.col("size"), radius)
     index = windows.withColumn("probe", F.explode(keys))
     hashed = docs.select(document_key().alias("key"), _padded(_word_hashes()).alias("words"))
@@ -155,6 +165,7 @@ def _passages(docs: DataFrame, windows: DataFrame, sizes: Sequence[int], radius:
     distance = F.bit_count(_fingerprint_of_size(sizes).bitwiseXOR(F.col("fingerprint")))
     start = F.greatest(F.expr("position - offset"), F.lit(0))
     end = F.least(F.expr("position - offset + item_length"), F.size("words") - WINDOW_SIZES[-1])
+    is_short = F.col("item_length") <= LONG_PASSAGE
     return (
         simhash.with_fingerprints(hashed.withColumn("position", F.explode(positions)), sizes)
         .withColumn("probe", F.explode(F.array(*probes)))
@@ -164,11 +175,28 @@ def _passages(docs: DataFrame, windows: DataFrame, sizes: Sequence[int], radius:
             "key",
             "item",
             start.alias("start"),
-            F.slice("words", start + 1, end - start).alias("passage"),
+            (end - start).alias("length"),
+            F.when(is_short, F.slice("words", start + 1, end - start)).alias("passage"),
         )
     )
 
 
+def _with_long_passages(
+    passages: DataFrame, docs: DataFrame, wordings: DataFrame, settings: OverlapSettings
+) -> DataFrame:
+    """Cut out the distinct `passages` that were only located, once each."""
+    places = F.collect_list(F.struct("item", "start", "length")).alias("places")
+    located = passages.where(F.isnull("passage")).groupBy("key").agg(places)
+    texts = docs.select(document_key().alias("key"), "text").join(located, "key")
+    cut = (
+        texts.select("key", "places", _word_hashes().alias("words"))
+        .select("key", F.inline("places"), "words")
+        .withColumn("passage", F.slice("words", F.col("start") + 1, F.col("length")))
+        .drop("words")
+    )
+    return passages.where(F.isnotnull("passage")).unionByName(_plausible(cut, wordings, settings))
+
+
 def _plausible(passages: DataFrame, wordings: DataFrame, settings: OverlapSettings) -> DataFrame:
     """Drop the passages with too many words that their item lacks, before they are shuffled.
 
@@ -180,28 +208,41 @@ def _plausible(passages: DataFrame, wordings: DataFrame, settings: OverlapSettin
     lead_in = settings.shingle_words - 1
     foreign = F.size(F.array_except("passage", "words")) - lead_in
     allowed = F.ceil((1 - settings.min_similarity) * (F.size("passage") - lead_in))
-    return passages.join(wordings, "item").where(foreign <= allowed).drop("words")
+    may_match = F.isnull("passage") | (foreign <= allowed)
+    return passages.join(wordings, "item").where(may_match).drop("words")
 
 
-def _weighted_shingles(wordings: DataFrame, settings: OverlapSettings) -> DataFrame:
-    """Per `item`, its `shingles` with their weights, which are 1 where no other item has them."""
-    shingles = _shingles(F.col("words"), settings.shingle_words)
-    tokens = wordings.select("item", F.explode(shingles).alias("shingle"))
-    weights = tokens.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
-    return tokens.join(weights, "shingle").groupBy("item").agg(entries.alias("shingles"))
+def _weighted_shingles(
+    wordings: DataFrame, whole: DataFrame, settings: OverlapSettings
+) -> DataFrame:
+    """Per `item`, its `shingles` in groups of one weight, which is 1 where no other item has them.
+
+    Only the `whole` items are counted, since the excerpts of one item repeat each other.
+    """
+    shingle = F.explode(_shingles(F.col("words"), settings.shingle_words)).alias("shingle")
+    held = whole.select("words").distinct().select(shingle)
+    weights = held.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
+    tokens = wordings.select("item", shingle).join(weights, "shingle")
+    groups = tokens.groupBy("item", "weight").agg(F.collect_list("shingle").alias("members"))
+    entries = F.sort_array(F.collect_list(F.struct("weight", "members")))
+    return groups.groupBy("item").agg(entries.alias("shingles"))
 
 
 def _weighted_jaccard(found: Column) -> Column:
     """Of a passage's shingles with the item's `shingles`. Those that the item lacks weigh 1."""
 
-    def weight(entries: Column) -> Column:
-        return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["weight"])
+    def counted(group: Column) -> Column:
+        own, shared = F.size(group["members"]), F.size(F.array_intersect(found, group["members"]))
+        return F.struct(group["weight"].alias("weight"), own.alias("own"), shared.alias("shared"))
+
+    def weight(groups: Column, count: str) -> Column:
+        return F.aggregate(groups, F.lit(0.0), lambda total, g: total + g["weight"] * g[count])
 
-    def ratio(shared: Column) -> Column:
-        return weight(shared) / (weight(F.col("shingles")) + (F.size(found) - F.size(shared)))
+    def ratio(groups: Column) -> Column:
+        foreign = F.aggregate(groups, F.size(found), lambda left, group: left - group["shared"])
+        return weight(groups, "shared") / (weight(groups, "own") + foreign)
 
-    return let(F.filter("shingles", lambda entry: F.array_contains(found, entry["shingle"])), ratio)
+    return let(F.transform("shingles", counted), ratio)
 
 
 def _word_hashes() -> Column:
@@ -215,8 +256,8 @@ def _padded(words: Column) -> Column:
 
 
 def _shingles(words: Column, length: int) -> Column:
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
-    hashes = F.transform(first_words, lambda _, i: F.xxhash64(F.slice(words, i + 1, length)))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
+    hashes = F.transform(firsts, lambda _, i: F.xxhash64(*(words[i + n] for n in range(length))))
     return F.array_distinct(hashes)
 
 

@@ -117,6 +117,31 @@ def test_a_very_long_item_is_found_whole_and_by_any_long_quotation(spark):
     assert sorted(found.collect()) == [(0, 9, 20, 1), (1, 9, 20 + 3584 - 3333, 1), (2, 9, 20, 1)]
 
 
+def replaced(item: str, places) -> str:
+    return " ".join(f"new{n}" if n in places else word for n, word in enumerate(item.split()))
+
+
+def test_edited_copies_are_found_on_either_side_of_the_excerpt_length(spark):
+    items = {length: prose(length, length) for length in (512, 513, 600)}
+    # Edits that are made up for the test. With 17, only the whole 600 words are similar enough.
+    texts = [
+        f"{prose(1, 20)} {replaced(item, range(100, 100 + 20 * n_edits, 20))} {prose(2, 20)}"
+        for item in items.values()
+        for n_edits in (13, 14, 17, 18)
+    ]
+    expected = {}
+    for item_id, item in items.items():
+        forms = (item, " ".join(item.split()[:512]), " ".join(item.split()[-512:]))
+        for doc_id, text in enumerate(texts):
+            if (best := max(brute_force.best_overlap(text, form) for form in forms)) >= 0.75:
+                expected[doc_id, item_id] = best
+    assert [doc_id for doc_id, _ in expected] == [0, 1, 4, 5, 8, 9, 10]
+    overlaps = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items.items()))
+    assert_runs_without_python(overlaps)
+    found = {(row.doc_id, row.item_id): row.similarity for row in overlaps.collect()}
+    assert found == pytest.approx(expected)
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contaminated(documents(spark, [(1, "text")]), benchmark(spark, []))
     assert flagged.collect() == [(1, "text", False, [], None)]
