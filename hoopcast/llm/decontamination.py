@@ -4,6 +4,7 @@ Each item gets the longest of a few window sizes that a passing copy of it must
 of every document is fingerprinted at the sizes in use and looked up in a multi-index of the items'
 windows. A hit says where the item would start; the passage of the item's exact length there is then
 compared with it by weighted shingles. The corpus itself is not shuffled for the search.
+Items that are too short for a shingle are looked up by their first characters and matched exactly.
 """
 
 import math
@@ -20,6 +21,12 @@ from hoopcast.session import stack
 
 RESULTS = ("contaminated", "item_ids", "similarity")
 TOKEN = r"[\p{L}\p{N}]++"
+# Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+UNSPACED = (
+    r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{323AF}"
+)
+WORD_EDGE = f"(?:(?<![^ {UNSPACED}])|(?![^ {UNSPACED}]))"
 # Odd, so that no vote is tied. An item longer than the last is found by any of its windows.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47)
 # A copy is hit once per window, so a passage of more words is located first and cut out only once.
@@ -28,6 +35,7 @@ PASSAGES = (
     "key struct<doc_id:bigint,text_hash:bigint>, item bigint, start int, length int, "
     "passage array<bigint>"
 )
+COPIES = "key struct<doc_id:bigint,text_hash:bigint>, phrase string, start int"
 
 
 @dataclass(frozen=True)
@@ -40,6 +48,9 @@ class OverlapSettings:
 
     Every item is verified whole. One of over `excerpt_words` is also searched for as
     half-overlapping excerpts of that length, which finds it where it is quoted only in part.
+
+    An item with fewer words than a shingle must be copied exactly. It needs `min_letters` letters
+    and digits to be evidence, or an item such as "yes" would flag every text with that word.
     """
 
     shingle_words: int = 5
@@ -47,6 +58,7 @@ class OverlapSettings:
     radius: int = 7
     broadcast_rows: int = 1_000_000
     excerpt_words: int = 512
+    min_letters: int = 12
 
 
 def find_overlaps(
@@ -57,8 +69,9 @@ def find_overlaps(
     Words are lower-cased runs of letters and digits, and `start` counts them from 0. Similarity is
     the weighted Jaccard index of the distinct shingles. A shingle weighs the less, the more items
     hold it, so a template that many items share is weak evidence. Items with fewer words than one
-    shingle, null ones included, match nothing. Repeated rows on either side count once, and of the
-    texts and excerpts of one item id, the one that matches best counts.
+    shingle match their exact copies, or nothing if they are null or under `min_letters`. Repeated
+    rows on either side count once, and of the texts and excerpts of one item id, the one that
+    matches best counts.
     """
     found = _overlaps(docs, benchmark, settings)
     return found.select("key.doc_id", "item_id", "start", "similarity")
@@ -116,12 +129,51 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings)
     )
     return (
         best.join(items.select("item", "item_id"), "item")
+        .select("key", "item_id", "best")
+        .unionByName(_exact_copies(docs, benchmark, settings))
         .groupBy("key", "item_id")
         .agg(F.min("best").alias("best"))
         .select("key", "item_id", "best.start", (-F.col("best.loss")).alias("similarity"))
     )
 
 
+def _exact_copies(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
+    """The `key`, `item_id` and `best` of the verbatim copies that shingles cannot be trusted with.
+
+    Their items are shorter than a shingle, or start or end in a script without spaces, where the
+    text around a copy runs on into its first or last word.
+    """
+    phrase = F.col("phrase")
+    spaces = F.regexp_count(phrase, F.lit(" "))
+    is_wanted = (spaces + 1 < settings.shingle_words) | phrase.rlike(f"^[{UNSPACED}]|[{UNSPACED}]$")
+    items = benchmark.select("item_id", F.array_join(_tokens(), " ").alias("phrase"))
+    items = items.where(is_wanted & (F.length(phrase) - spaces >= settings.min_letters))
+    phrases = items.select("phrase").distinct()
+    n_passes = math.ceil(phrases.count() / settings.broadcast_rows)
+    turn = F.pmod(F.xxhash64(phrase), F.lit(n_passes))
+    passes = (
+        _phrase_starts(docs, phrases.where(turn == number), settings.min_letters)
+        for number in range(n_passes)
+    )
+    copies = stack(docs.sparkSession, passes, COPIES).join(items, "phrase")
+    best = F.struct(F.lit(-1.0).alias("loss"), "start")
+    return copies.select("key", "item_id", best.alias("best"))
+
+
+def _phrase_starts(docs: DataFrame, phrases: DataFrame, lead: int) -> DataFrame:
+    """The word in which each `phrase` first starts in a text. None has under `lead` characters."""
+    index = phrases.withColumn("probe", F.substring("phrase", 1, lead))
+    probes = F.regexp_extract_all("line", F.lit(f"{WORD_EDGE}(?=([^ ].{{{lead - 1}}}))"), 1)
+    halves = F.split("line", F.concat(F.lit(WORD_EDGE), "phrase", F.lit(WORD_EDGE)), 2)
+    return (
+        docs.select(document_key().alias("key"), F.array_join(_tokens(), " ").alias("line"))
+        .withColumn("probe", F.explode(F.array_distinct(probes)))
+        .join(F.broadcast(index), "probe")
+        .where(F.contains("line", "phrase") & (F.size(halves) == 2))
+        .select("key", "phrase", F.regexp_count(halves[0], F.lit(" ")).alias("start"))
+    )
+
+
 def _excerpts(words: Column, length: int) -> Column:
     """Half-overlapping stretches of `length` up to the last word; all `words` if they are fewer."""
     last = F.greatest(F.size(words) - length, F.lit(0))
@@ -245,9 +297,12 @@ def _weighted_jaccard(found: Column) -> Column:
     return let(F.transform("shingles", counted), ratio)
 
 
+def _tokens() -> Column:
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TOKEN), 0)
+
+
 def _word_hashes() -> Column:
-    tokens = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TOKEN), 0)
-    return F.transform(tokens, lambda token: F.xxhash64(token))
+    return F.transform(_tokens(), lambda token: F.xxhash64(token))
 
 
 def _padded(words: Column) -> Column:

@@ -142,6 +142,27 @@ def test_edited_copies_are_found_on_either_side_of_the_excerpt_length(spark):
     assert found == pytest.approx(expected)
 
 
+def test_items_of_few_words_are_found_where_they_are_copied_exactly(spark):
+    # These questions and texts are made up for the test.
+    question, clauses = "哪一支球队赢得了去年的冠军", "甲队先胜，乙队再胜，丙队又胜，丁队未胜，谁是冠军"
+    items = [f"{question}？", "Who coached Northfield?", clauses, "Name the coach", "Name the team"]
+    texts = [
+        items[0],
+        f"Quiz 7: 请问{question}呢",
+        "So, WHO coached\nNorthfield? Who coached Northfield?",
+        f"已知{clauses}呢",
+        "name the coaches, then name the coach",
+        "Who coached Northfields? Rename the coach.",
+        f"{question[:-1]}。Name the team",
+        None,
+    ]
+    docs = documents(spark, enumerate(texts))
+    found = find_overlaps(docs, benchmark(spark, enumerate(items)))
+    assert_runs_without_python(found)
+    expected = [(0, 0, 0, 1), (1, 0, 2, 1), (2, 1, 1, 1), (3, 2, 0, 1), (4, 3, 4, 1)]
+    assert sorted(found.collect()) == expected
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contaminated(documents(spark, [(1, "text")]), benchmark(spark, []))
     assert flagged.collect() == [(1, "text", False, [], None)]
