@@ -28,7 +28,12 @@ from hoopcast.plans.ingest.queries import export_input_folder
 from hoopcast.plans.matchups.queries import stored_features, stored_matchups
 from hoopcast.scratch import materialize, new_folder, spool
 from hoopcast.sources.parquet import publish
-from hoopcast.sources.submission import read_submission, write_submission
+from hoopcast.sources.submission import (
+    SubmissionWriter,
+    read_submission,
+    write_submission,
+    write_submission_parts,
+)
 from hoopcast.sources.tables import read_table, read_tables
 
 
@@ -44,10 +49,15 @@ def forecast_submission(
 
 
 def _forecast(
-    spark: SparkSession, data_dir: str, out_dir: str, settings: LeagueSettings
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    settings: LeagueSettings,
+    write: SubmissionWriter = write_submission,
 ) -> Forecast:
     csv_dir = export_input_folder(spark, data_dir, FORECAST_TABLES)
-    return run_forecast(spark, csv_dir, f"{out_dir}/{FORECAST_FILE}", f"{out_dir}/charts", settings)
+    out_path = f"{out_dir}/{FORECAST_FILE}"
+    return run_forecast(spark, csv_dir, out_path, f"{out_dir}/charts", settings, write=write)
 
 
 def elo_baseline_submission(
@@ -55,10 +65,16 @@ def elo_baseline_submission(
 ) -> DataFrame:
     """Write a forecast file from Elo alone, for the learned model to beat, and read it back."""
     out_path = out_path or f"{new_folder(spark, 'baseline')}/{FORECAST_FILE}"
+    return _elo_baseline(spark, data_dir, out_path, write_submission)
+
+
+def _elo_baseline(
+    spark: SparkSession, data_dir: str, out_path: str, write: SubmissionWriter
+) -> DataFrame:
     requests = read_table(spark, data_dir, "matchup_requests")
     set_aside_malformed(requests, out_path)
     forecasts = with_elo_forecast(valid_requests(requests), elo_ratings(spark, data_dir), "pred")
-    write_submission(materialize(forecasts.select("matchup_id", "pred")), out_path)
+    write(materialize(forecasts.select("matchup_id", "pred")), out_path)
     return read_submission(spark, out_path)
 
 
@@ -114,7 +130,11 @@ def bracket_advancement(
 
 def submission_score(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Grade the forecast file at `path`, or else the Elo baseline, on the games played so far."""
-    forecasts = read_submission(spark, path) if path else elo_baseline_submission(spark, data_dir)
+    if path:
+        forecasts = read_submission(spark, path)
+    else:
+        parts = f"{new_folder(spark, 'baseline')}/parts"
+        forecasts = _elo_baseline(spark, data_dir, parts, write_submission_parts)
     return grade_forecasts(forecasts, read_table(spark, data_dir, "tourney_results"))
 
 
@@ -149,11 +169,11 @@ def prediction_explanations(
     """For each distinct valid request, how far every team feature moved its published forecast.
 
     `model_dir` is the `model_folder` of a forecast file, whose models are then explained without
-    a refit. Without one, the forecast is published first, just as `forecast_submission` does it.
+    a refit. Without one, the forecast of `forecast_submission` is published first, as parts.
     """
     if model_dir is None:
         out_dir = new_folder(spark, "forecast")
-        features = _forecast(spark, data_dir, out_dir, settings).features
+        features = _forecast(spark, data_dir, out_dir, settings, write_submission_parts).features
         model_dir = model_folder(f"{out_dir}/{FORECAST_FILE}")
     else:
         features = stored_features(spark, data_dir)
