@@ -1,8 +1,8 @@
 """Elo ratings with home advantage and margin weighting.
 
 Each game reads the ratings that earlier games wrote, which no SQL window can express. A season
-that is measured to fit one task is played through there (`fold`). A larger one is cut into blocks
-that are played side by side until they agree (`blocks`).
+that is measured to fit one task is streamed through it in order (`fold`). A larger one is cut into
+blocks that are played side by side until they agree (`blocks`).
 """
 
 from hoopcast.operators.elo.ratings import (

@@ -2,6 +2,8 @@
 
 import csv
 import math
+import tracemalloc
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -122,3 +124,13 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was really run, after adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def peak_bytes(job: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy allocate at once while `job` runs."""
+    tracemalloc.start()
+    try:
+        job()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -6,15 +6,23 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hoopcast.operators.elo import EloSettings, carried_ratings, final_ratings, rate_games
-from hoopcast.operators.elo.fold import play
+from hoopcast.operators.elo import EloSettings, blocks, carried_ratings, final_ratings, rate_games
+from hoopcast.operators.elo.fold import play, stream_games, stream_ratings
 from hoopcast.plans.elo.queries import elo_carryover, elo_ratings
 from hoopcast.schemas import TEAM_SEASON
 from hoopcast.scratch import PassState
 from hoopcast.session import GAMES_PER_TASK
 from hoopcast.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_table, by_key, game, read_rows, table, values_by_team
+from tests.support import (
+    assert_same_table,
+    by_key,
+    game,
+    peak_bytes,
+    read_rows,
+    table,
+    values_by_team,
+)
 
 
 @pytest.mark.parametrize(
@@ -112,3 +120,31 @@ def test_points_only_change_hands(pairs):
 def test_an_absurd_step_size_is_reported():
     with pytest.raises(ValueError, match="smaller step size"):
         play(schedule([(1, 2), (1, 2)], stake=1e9), 1500.0)
+
+
+@pytest.mark.parametrize("stream", [stream_games, stream_ratings])
+def test_memory_does_not_grow_with_a_seasons_games(stream):
+    (batch,) = schedule([(1, 2), (2, 3), (3, 1)] * 300).to_batches()
+    for name, value in {"season": 2024, "margin": 5, "opening": None}.items():
+        batch = batch.append_column(name, pa.repeat(value, batch.num_rows))
+
+    def peak(batches: int) -> int:
+        return peak_bytes(lambda: sum(map(len, stream(["season"], 1500.0, [batch] * batches))))
+
+    assert 2 * min(peak(5), peak(5)) > peak(100)
+
+
+def test_ratings_and_openings_carry_over_from_batch_to_batch(spark, configure, awkward_dir):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    configure({"spark.sql.shuffle.partitions": 1})
+    games = read_rows(awkward_dir, "compact_results")
+    assert_carried_over(elo_carryover(spark, awkward_dir), games)
+
+
+def test_a_block_is_smaller_than_a_streamed_season(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MOST_GAMES_PER_BLOCK", 100)
+    games = spark.range(1000).selectExpr(
+        "2024 as season", "1 as day_num", "id as game_seq", "1101L w_team_id", "1000L l_team_id"
+    )
+    sizes = blocks._deal(games, ["season"]).groupBy(*blocks.BLOCK).count().toPandas()["count"]
+    assert sizes.sum() == 2000 and sizes.max() <= 100
