@@ -7,7 +7,8 @@ they are and only team values move, and the team table is written to the shared
 pass. A method's formulas use only arithmetic, which reads the same on arrays and on columns.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from typing import Any
 
@@ -27,6 +28,10 @@ Formulas = Callable[[Any], dict[str, Any]]
 
 # What the links are laid out by. A team with many opponents has several salts.
 LINK_PLACE = ["opp_team_id", *SEASON, "salt"]
+LINK_ENDS = ("team_id", "opp_team_id")
+
+# Inside a task, the teams of this many batches of links are told apart at a time.
+BATCHES_PER_MERGE = 16
 
 
 class JoinedGraph:
@@ -105,28 +110,43 @@ class _ColumnsByName:
 
 
 class TaskGraph:
-    """One season inside one task, with the methods of `JoinedGraph`."""
+    """One season inside one task, with the methods of `JoinedGraph`.
+
+    Links stay in the batches that they came in, with 32 bits for whatever fits them exactly.
+    Formulas see one batch at a time, so nothing else is ever as long as the season.
+    """
 
     abs, exp, log1p, at_least = np.abs, np.exp, np.log1p, np.maximum
 
-    def __init__(self, links: pa.Table):
-        self._links = {name: links[name].to_numpy() for name in links.drop(SEASON).column_names}
-        team_ids, self._own = np.unique(self._links["team_id"], return_inverse=True)
-        self._opponent = np.searchsorted(team_ids, self._links["opp_team_id"])
+    def __init__(self, batches: Iterable[pa.RecordBatch]):
+        self._links = [{x: _narrow(batch[x]) for x in batch.column_names} for batch in batches]
+        team_ids = np.empty(0, dtype=np.int64)
+        for first in range(0, len(self._links), BATCHES_PER_MERGE):
+            seen = (links["team_id"] for links in self._links[first : first + BATCHES_PER_MERGE])
+            team_ids = np.unique(np.concatenate([team_ids, *seen]))
+        self._ends = [
+            [team_ids.searchsorted(links.pop(end)).astype(np.int32) for end in LINK_ENDS]
+            for links in self._links
+        ]
         self.teams = {"team_id": team_ids}
 
     def update_teams(self, formulas: Formulas) -> None:
         self.teams |= {name: self._per_team(x) for name, x in formulas(self.teams).items()}
 
     def update_links(self, formulas: Formulas, using: str) -> None:
-        values = self.teams[using]
-        ends = {f"own_{using}": values[self._own], f"opp_{using}": values[self._opponent]}
-        self._links |= formulas(self._links | ends)
+        values = np.ascontiguousarray(self.teams[using])
+        for links, (own, opponent) in zip(self._links, self._ends):
+            ends = {f"own_{using}": values.take(own), f"opp_{using}": values.take(opponent)}
+            links.update(formulas(_widen(links) | ends))
 
     def sum_links(self, formulas: Formulas, using: Sequence[str] = ()) -> None:
-        opponents = {f"opp_{name}": self.teams[name][self._opponent] for name in using}
-        amounts = formulas(self._links | opponents)
-        self.teams |= {name: np.bincount(self._own, weights=x) for name, x in amounts.items()}
+        values = {f"opp_{name}": np.ascontiguousarray(self.teams[name]) for name in using}
+        sums = defaultdict(lambda: np.zeros(len(self.teams["team_id"])))
+        for links, (own, opponent) in zip(self._links, self._ends):
+            opponents = {name: x.take(opponent) for name, x in values.items()}
+            for name, amounts in formulas(_widen(links) | opponents).items():
+                np.add.at(sums[name], own, amounts)
+        self.teams |= sums
 
     def over_seasons(self, name: str, how: str, formula: Callable) -> np.ndarray:
         total = getattr(np, how)(self._per_team(formula(self.teams)))
@@ -137,6 +157,18 @@ class TaskGraph:
         return np.broadcast_to(value, self.teams["team_id"].shape)
 
 
+def _narrow(column: pa.Array) -> np.ndarray:
+    """A copy of `column`, as 32-bit integers if that changes no value."""
+    values = column.to_numpy(zero_copy_only=False)
+    with np.errstate(invalid="ignore"):
+        whole = values.astype(np.int32)
+    return whole if np.array_equal(whole, values) else values.copy()
+
+
+def _widen(links: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {name: np.asarray(values, dtype=float) for name, values in links.items()}
+
+
 SeasonGraph = JoinedGraph | TaskGraph
 
 
@@ -149,14 +181,16 @@ def rate_seasons(
     """Run `method` on every season of `schedule_links` and return the team values `outputs`."""
     keys = {"league": "string", "season": "int", "team_id": "bigint"}
     schema = ddl(keys | dict.fromkeys(outputs, "double"))
+    values = [name for name in links.columns if name not in SEASON]
 
-    def rate_season(season: pa.Table) -> pa.Table:
-        graph = TaskGraph(season)
+    def rate_season(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        graph = TaskGraph(batch.select(values) for batch in batches)
         method(graph)
-        rated = season.select(SEASON).take(np.zeros_like(graph.teams["team_id"]))
-        for name in ("team_id", *outputs):
-            rated = rated.append_column(name, pa.array(graph.teams[name]))
-        return rated
+        season, league = (pa.repeat(label, len(graph.teams["team_id"])) for label in key[:2])
+        rated = {name: graph.teams[name] for name in ("team_id", *outputs)}
+        yield pa.record_batch({"league": league, "season": season, **rated})
 
     def across_tasks(rows: DataFrame) -> DataFrame:
         with closing(JoinedGraph(rows)) as graph:

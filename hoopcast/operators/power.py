@@ -81,7 +81,7 @@ def margin_ratings(results: DataFrame, home_points: float = 3, average: float =
     neutral = victory_margin() - home_points * venue_sign(F.col("w_loc"))
     games = between_two_teams(results).withColumn("neutral", neutral).where("neutral is not null")
     own_margin = F.col("neutral") * (2.0 * F.col("win") - 1)
-    links = schedule_links(both_sides(games), margin=F.sum(own_margin))
+    links = schedule_links(both_sides(games), margin=F.sum(own_margin)).drop("wins")
     outputs = {"games": "bigint", "step": "double"}
     rated = rate_seasons(links, oversized_seasons(results), _fit_margins, outputs)
     return rated.select(*TEAM_SEASON, "games", (average + F.col("step")).alias("rating"))

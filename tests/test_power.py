@@ -4,10 +4,12 @@ import math
 from collections import Counter
 from contextlib import closing
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hoopcast.distributed.convergence import Progress
-from hoopcast.distributed.season_graph import JoinedGraph
+from hoopcast.distributed.season_graph import JoinedGraph, TaskGraph
 from hoopcast.operators import power
 from hoopcast.operators.games import both_sides, schedule_links
 from hoopcast.plans.definitions import sql_definition
@@ -21,6 +23,7 @@ from tests.support import (
     by_key,
     final_plan,
     game,
+    peak_bytes,
     read_rows,
     run_sql,
     table,
@@ -127,3 +130,24 @@ def test_components_by_contraction_match_their_definition(spark, configure, awkw
     configure({GAMES_PER_TASK: 3})
     components = power.schedule_components(read_table(spark, awkward_dir, "compact_results"))
     assert_same_table(components, run_sql(sql_definition("schedule_components"), awkward_dir))
+
+
+def test_a_task_needs_few_bytes_per_link():
+    teams = np.arange(1000)
+
+    def links_of(team: int) -> pa.RecordBatch:
+        others = np.delete(teams, team)
+        ends = {"team_id": np.full_like(others, team), "opp_team_id": others}
+        values = {"games": np.ones_like(others), "margin": float(team) - others}
+        return pa.record_batch(ends | values)
+
+    batches = list(map(links_of, teams))
+    assert peak_bytes(lambda: power._fit_margins(TaskGraph(batches))) < 20 * sum(map(len, batches))
+
+
+def test_a_task_keeps_large_ids_and_fractions():
+    links = ((1, 2**40, 0.1), (2**40, 1, 3.0))
+    names = ["team_id", "opp_team_id", "margin"]
+    graph = TaskGraph(pa.record_batch([[x] for x in link], names) for link in links)
+    graph.sum_links(lambda link: {"margin": link["margin"]})
+    assert dict(zip(graph.teams["team_id"], graph.teams["margin"])) == {1: 0.1, 2**40: 3.0}
