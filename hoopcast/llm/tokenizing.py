@@ -3,12 +3,14 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from hoopcast.llm.arrays import bounds_of
 
@@ -17,6 +19,9 @@ CACHED_WORDS = 500_000
 WORDS_PER_CALL = 256
 # A character that some regular expression engine counts as white space, in RE2 syntax.
 ANY_SPACE = r"[\x09-\x0D\x1C-\x20\x85\pZ\x{180E}]"
+# Words that a byte-level tokenizer never cuts, and the character that it writes for their space.
+PLAIN_WORD = r"\A ?[A-Za-z]+\z"
+SPACE_MARK = "\u0120"
 
 
 class TextEncoder:
@@ -45,6 +50,8 @@ class TextEncoder:
         )
         added = (re.escape(token["content"]) for token in settings["added_tokens"])
         self._in_doubt = "|".join([rf" (?:{ANY_SPACE}|\z)", *added])
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = CharDelimiterSplit("\n")
         self._known: dict[bytes, bytes] = {}
         # A byte-level token is written with one character for each byte of text.
         vocabulary = self._tokenizer.get_vocab()
@@ -64,29 +71,67 @@ class TextEncoder:
         return [np.array(self._ids(text), TOKEN_TYPE).tobytes() for text in texts]
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        """Every space is followed by a word here, and only a first word has none before it."""
-        split = pc.split_pattern(texts, " ")
-        openings = self._encode_whole(pc.list_element(split, 0).to_pylist())
-        later = pc.list_slice(split, 1)
-        words = later.flatten().cast(pa.binary()).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        by_text = pa.ListArray.from_arrays(later.offsets, encoded.take(words.indices))
-        return [a + b for a, b in zip(openings, pc.binary_join(by_text, b"").to_pylist())]
-
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        """The ids of distinct words that each follow a space."""
+        split = _split_words(texts)
+        words = split.values.dictionary_encode()
+        encoded = self._encode_words(words.dictionary)
+        by_text = pa.ListArray.from_arrays(split.offsets, encoded.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
         if len(self._known) > CACHED_WORDS:
             # Frequent words turn up early, so the older half is the half worth keeping.
             self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        new = [word for word in words if word not in self._known]
-        calls = (new[i : i + WORDS_PER_CALL] for i in range(0, len(new), WORDS_PER_CALL))
-        ids = chain.from_iterable(self._ids(b" ".join([b"", *call]).decode()) for call in calls)
-        ids = np.fromiter(ids, TOKEN_TYPE)
+        keys = words.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, keys), object, len(keys))
+        new = np.flatnonzero(~encoded.astype(bool))
+        is_plain = np.array(pc.match_substring_regex(words.take(new), PLAIN_WORD), bool)
+        for places, ids_of in ((new[is_plain], self._plain_ids), (new[~is_plain], self._word_ids)):
+            encoded[places] = self._learn(keys[places].tolist(), ids_of)
+        return pa.array(encoded, pa.binary())
+
+    def _learn(self, words: list[bytes], ids_of: Callable[[list[bytes]], list[int]]) -> np.ndarray:
+        """Encode `words` many at a time, and remember and return the ids of each."""
+        calls = (words[i : i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(ids_of, calls)), TOKEN_TYPE)
         token_ends = np.append(0, np.cumsum(self._token_bytes[ids]))
-        cuts = np.searchsorted(token_ends, bounds_of(len(word) + 1 for word in new))
+        cuts = np.searchsorted(token_ends, bounds_of(map(len, words)))
         cuts, packed = (cuts * TOKEN_TYPE.itemsize).tolist(), ids.tobytes()
-        self._known.update(zip(new, map(packed.__getitem__, map(slice, cuts, cuts[1:]))))
-        return pa.array(list(map(self._known.__getitem__, words)), pa.binary())
+        encoded = np.fromiter(map(packed.__getitem__, map(slice, cuts, cuts[1:])), object)
+        self._known.update(zip(words, encoded))
+        return encoded
+
+    def _plain_ids(self, words: list[bytes]) -> list[int]:
+        """Plain words need only the tokenizer's merges, not its search for places to cut."""
+        lines = b"\n".join(words).decode().replace(" ", SPACE_MARK)
+        return self._merger.encode_batch_fast([lines], add_special_tokens=False)[0].ids
+
+    def _word_ids(self, words: list[bytes]) -> list[int]:
+        """Words are run together wherever a space keeps them apart. UTF-8 never holds 0xFF."""
+        phrases = b"\xff".join(words).replace(b"\xff ", b" ").split(b"\xff")
+        return self._ids(list(map(bytes.decode, phrases)), is_pretokenized=True)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, text: str | list[str], **options: bool) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False, **options)[0].ids
+
+
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's bytes, cut only where a byte-level tokenizer always cuts as well.
+
+    That is before a space, all of which must be followed by a word; between an ASCII letter and
+    any other ASCII character; and between a lone line break and a letter. So a word is the same
+    word whatever punctuation or line follows it.
+    """
+    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    content = b"".join(texts.cast(pa.large_binary()).to_pylist())
+    codes = np.frombuffer(content, np.uint8)
+    is_letter = (codes | 0x20) - np.uint8(ord("a")) < 26
+    is_visible = codes - np.uint8(ord("!")) <= ord("~") - ord("!")
+    is_cut = np.append(codes == ord(" "), True)
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (codes[1:] < 0x80)
+    is_cut[2:-1] |= is_visible[:-2] & (codes[1:-1] == ord("\n")) & is_letter[2:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return pa.ListArray.from_arrays(cuts.searchsorted(bounds).astype(np.int32), words)

@@ -1,6 +1,7 @@
 """Tokenizing, the wavelet matrix, and shard folders."""
 
 import os
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -97,3 +98,17 @@ def test_a_folder_holds_all_ids_in_order_and_answers_queries(
         for offset, token in enumerate(ids)
         if token == END_ID
     ]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    encoder, tokenizer = tokenizing.TextEncoder(definition), Tokenizer.from_str(definition)
+    words, marks = ["court", "basket", "guard", "foul"], ".,!?"
+    texts = [f" {one}{mark}\n{other}" for one in words for other in words for mark in marks]
+    encoder.encode(pa.array(texts))
+    assert len(encoder._known) == 2 * len(words) + len(marks)
+
+    parts = ["a", "Z", "é", "'", "re", "7", ".", "\n", "\r", "\xa0", " x", "`", "["]
+    texts = list(map("".join, product(parts, repeat=4)))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert list(map(ids_of, encoder.encode(pa.array(texts)))) == expected
