@@ -1,5 +1,8 @@
 """Boosting by histograms gives MLlib's trees, with less work."""
 
+from threading import Event
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +10,9 @@ from pyspark.ml.functions import array_to_vector
 
 from hoopcast.models import boosting
 from hoopcast.models.training import MatchupModel, TrainingSet, TreeSettings, input_array
+from hoopcast.models.validation import tune
+from hoopcast.operators.matchups import Holdout
+from hoopcast.plans.forecast import release
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +68,38 @@ def test_the_bins_of_a_large_table_are_of_like_size(spark):
     spread, constant = boosting._bin_edges(examples, 100_000, 10)
     assert spread**2 == pytest.approx(np.arange(1, 10) * 10_000, abs=100)
     assert not len(constant)
+
+
+def test_tuning_bins_the_rows_once_for_all_candidates(training, monkeypatch):
+    monkeypatch.setattr(boosting, "_bin_edges", bin_edges := Mock(wraps=boosting._bin_edges))
+    matchups = training.rows.selectExpr("*", "'M' as league", "explode(array(2020, 2024)) season")
+    scores = tune(matchups, (1, 2), (10,), TreeSettings(trees=2)).orderBy("max_depth").collect()
+    assert bin_edges.call_count == 1
+    alone = training.fit(TreeSettings(trees=2, max_depth=2, learning_rate=0.1).estimator())
+    (brier,) = alone.predict(training.rows).selectExpr("avg(pow(pred - target, 2))").first()
+    assert scores[0].brier > scores[1].brier == pytest.approx(brier, abs=1e-12)
+
+
+def test_a_pass_does_not_carry_the_plan_of_its_rows(training):
+    with boosting._stored_blocks(examples_of(training), training.games, 32) as (blocks, *_):
+        assert b"ReliableCheckpointRDD" in blocks.toDebugString()
+        assert blocks.map(lambda block: len(block.labels)).sum() == training.games
+
+
+@pytest.mark.parametrize("is_tuned", [False, True])
+def test_a_release_refits_while_it_still_scores(training, monkeypatch, is_tuned):
+    default, refitting = TreeSettings(trees=2), Event()
+    chosen = release.Choice(TreeSettings(trees=3) if is_tuned else default, is_tuned)
+
+    def fit(rows, estimator):
+        refitting.set()
+        return rows.games, estimator.getMaxIter()
+
+    def choose_settings(*_):
+        assert refitting.wait(120)
+        return chosen
+
+    monkeypatch.setattr(TrainingSet, "fit", fit)
+    monkeypatch.setattr(release, "choose_settings", choose_settings)
+    found = release.choose_and_refit(training.rows, default, 3, Holdout())
+    assert found == (chosen, (training.games, chosen.settings.trees))
