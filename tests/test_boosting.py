@@ -1,5 +1,7 @@
 """Boosting by histograms gives MLlib's trees, with less work."""
 
+import pickle
+from pathlib import Path
 from threading import Event
 from unittest.mock import Mock
 
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 
+from hoopcast.filesystem import SharedPath
 from hoopcast.models import boosting
 from hoopcast.models.training import MatchupModel, TrainingSet, TreeSettings, input_array
 from hoopcast.models.validation import tune
@@ -103,3 +106,20 @@ def test_a_release_refits_while_it_still_scores(training, monkeypatch, is_tuned)
     monkeypatch.setattr(release, "choose_settings", choose_settings)
     found = release.choose_and_refit(training.rows, default, 3, Holdout())
     assert found == (chosen, (training.games, chosen.settings.trees))
+
+
+def test_a_pass_is_handed_only_labels_and_margins_and_sums_every_input(spark):
+    wide = "transform(sequence(1, 300), i -> sin(i * id)) as features"
+    examples = spark.range(3000, numPartitions=2).selectExpr(wide, "double(id % 3 > 0) as label")
+    with boosting._stored_blocks(examples, 3000, 255) as (cached, *_):
+        blocks = cached.collect()
+        (root,) = boosting._histograms(cached, (300, 256), [], True, boosting.Tree(), [0])
+    assert root.sum(axis=1).tolist() == [1000 + 3000j] * 300
+    assert len(pickle.dumps(blocks)) < 10 * 3000
+    assert not any(Path(block.codes).exists() for block in blocks)
+
+
+def test_the_trees_are_the_same_without_a_mounted_folder(training, monkeypatch):
+    monkeypatch.setattr(SharedPath, "mounted_at", lambda _: None)
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
+    assert_as_mllib(training, TreeSettings(trees=3))
